@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is reachable by every task.
+        local = tempfile.mkdtemp(prefix="geofeed-")
+        spark.conf.set("spark.checkpoint.dir", local)
+        return local
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
 
 
