@@ -53,9 +53,18 @@ def parse_payload(value, schema: T.StructType) -> Column:
 
 
 def is_post(value, parsed) -> Column:
-    """True for a valid UTF-8 payload whose parsed ``id`` is an integer."""
+    """True for a valid UTF-8 payload holding complete JSON whose parsed ``id`` is an integer.
+
+    A badly typed field elsewhere in the document keeps the post: the parser
+    then nulls that field and flags the payload, and the payload is accepted
+    when it is still well-formed JSON. That second check only runs on flagged
+    payloads, because a document cut short inside a nested object can also
+    leave ``id`` filled in.
+    """
     parsed = _col(parsed)
-    return F.coalesce(F.is_valid_utf8(raw_text(value)) & parsed["id"].isNotNull(), F.lit(False))
+    text = raw_text(value)
+    well_formed = parsed[CORRUPT_COLUMN].isNull() | F.try_parse_json(text).isNotNull()
+    return F.coalesce(F.is_valid_utf8(text) & parsed["id"].isNotNull() & well_formed, F.lit(False))
 
 
 def _id_is_bad(value) -> Column:
@@ -72,7 +81,7 @@ def payload_status(value, parsed) -> Column:
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("corrupt"))
-        .when(parsed["id"].isNotNull(), F.lit("post"))
+        .when(is_post(value, parsed), F.lit("post"))
         .when(parsed.isNull(), F.lit("corrupt"))
         .when(parsed[CORRUPT_COLUMN].isNull(), F.lit("other"))
         .when(_id_is_bad(value), F.lit("corrupt"))
@@ -94,7 +103,7 @@ def quarantine_reason(value, parsed) -> Column:
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(parsed["id"].isNotNull(), F.lit(None).cast("string"))
+        .when(is_post(value, parsed), F.lit(None).cast("string"))
         .when(F.try_parse_json(text).isNull(), F.lit("malformed_json"))
         .when(~F.ltrim(text).startswith("{"), F.lit("not_object"))
         .when(_id_is_bad(value), F.lit("bad_id"))

@@ -130,3 +130,62 @@ def shaped(obj, cut: bool):
 
 def nfc_lower(s):
     return unicodedata.normalize("NFC", s).lower()
+
+
+def distinct_records(records: list[dict]) -> dict[tuple, dict]:
+    out = {}
+    for r in records:
+        out.setdefault((r["partition"], r["offset"]), r)
+    return out
+
+
+def reason(value):
+    """Why a payload is not a post, or None for a post."""
+    if value is None:
+        return "null"
+    if len(value) == 0:
+        return "empty"
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(obj, dict):
+        return "not_object"
+    if "id" not in obj or obj["id"] is None:
+        return "no_id"
+    if isinstance(obj["id"], bool) or not isinstance(obj["id"], int):
+        return "bad_id"
+    return None
+
+
+def first_records(records: list[dict]) -> dict[int, tuple]:
+    """id -> ((timestamp, partition, offset), copies, obj)."""
+    firsts, keys = {}, {}
+    for r in distinct_records(records).values():
+        status, obj = parse(r["value"])
+        if status != "post":
+            continue
+        k = (r["timestamp"], r["partition"], r["offset"])
+        keys.setdefault(obj["id"], set()).add((r["partition"], r["offset"]))
+        if obj["id"] not in firsts or k < firsts[obj["id"]][0]:
+            firsts[obj["id"]] = (k, obj)
+    return {i: (k, len(keys[i]), o) for i, (k, o) in firsts.items()}
+
+
+def day(ts):
+    return ts.astimezone(UTC).date()
+
+
+def hour(ts):
+    return ts.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+
+
+def norm_tags(obj):
+    tags = get(obj, "entities.hashtags")
+    if not isinstance(tags, list):
+        return set()
+    return {nfc_lower(t["text"]) for t in tags if isinstance(t, dict) and isinstance(t.get("text"), str)}
