@@ -189,3 +189,35 @@ def norm_tags(obj):
     if not isinstance(tags, list):
         return set()
     return {nfc_lower(t["text"]) for t in tags if isinstance(t, dict) and isinstance(t.get("text"), str)}
+
+
+def serving_rows(posts: dict, keep, served_times=frozenset()):
+    """Serving rows for posts passing ``keep``: one per new event_time, lowest id, values cut."""
+    by_time = {}
+    for i, o in posts.items():
+        if not keep(o):
+            continue
+        t = event_time(o.get("created_at"))
+        if t is None or t in served_times:
+            continue
+        if t not in by_time or i < by_time[t][0]:
+            by_time[t] = (i, o)
+    return {t: tuple(shaped(o, cut=True).values()) for t, (i, o) in by_time.items()}
+
+
+def served_table(data_dir: str) -> dict:
+    out = {}
+    for r in table(data_dir, "served_posts"):
+        t = r["event_time"].astimezone(UTC)
+        out[t] = (t, r["screen_name"], r["text"], r["hashtags"], r["coordinates"], r["country"], r["country_code"], r["location"])
+    return out
+
+
+def landed_post(line: str):
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return None
+    if isinstance(obj, dict) and isinstance(obj.get("id"), int) and not isinstance(obj.get("id"), bool):
+        return obj
+    return None
