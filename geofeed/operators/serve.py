@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geofeed.operators import filters, serving
 from geofeed.operators.posts import SERVING_PATHS, posts
 from geofeed.sinks.serving import new_keys_only, read_served, write_served
+from geofeed.sources.topic import spread
 
 
 def select_posts(records: DataFrame, match: str = "place", code: str = "UA") -> DataFrame:
@@ -48,7 +49,7 @@ def serve_batch(
     to ``collided_path`` when given. Replaying a batch appends nothing new.
     """
     spark = records.sparkSession
-    shaped = select_posts(records, match, code).where(F.col("event_time").isNotNull()).dropDuplicates(["id"])
+    shaped = select_posts(spread(records), match, code).where(F.col("event_time").isNotNull()).dropDuplicates(["id"])
     shaped = shaped.persist()
     try:
         if collided_path:
@@ -69,7 +70,7 @@ def serve_by_id_batch(records: DataFrame, table_path: str, code: str = "UA") ->
     event_time may be null here; posts sharing an event_time are all kept.
     """
     spark = records.sparkSession
-    shaped = serving.fit_column_widths(select_posts(records, "place", code).dropDuplicates(["id"]))
+    shaped = serving.fit_column_widths(select_posts(spread(records), "place", code).dropDuplicates(["id"]))
     try:
         stored = spark.read.parquet(table_path).select("id")
         shaped = shaped.join(stored, "id", "left_anti")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import graph, timelines
 from geofeed.operators.posts import posts
-from geofeed.session import read_table
+from geofeed.session import read_records
 
 
 def _authored(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     """Distinct posts with a non-null author id and event_time."""
-    rows = posts(read_table(spark, data_dir, "topic_records"), "created_at", "user.id", *paths)
+    rows = posts(read_records(spark, data_dir), "created_at", "user.id", *paths)
     rows = rows.select(
         "id", F.col("user.id").alias("user_id"), parse_event_time("created_at").alias("event_time"),
         *[F.col(p).alias(p.split(".")[-1]) for p in paths],
@@ -34,13 +34,13 @@ def account_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's thread root (earliest ancestor present) and its depth below it."""
-    rows = posts(read_table(spark, data_dir, "topic_records"), "in_reply_to_status_id")
+    rows = posts(read_records(spark, data_dir), "in_reply_to_status_id")
     return graph.thread_roots(rows)
 
 
 def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence score of accounts: iterated ranking over the mention graph."""
-    rows = posts(read_table(spark, data_dir, "topic_records"), "user.screen_name", "entities.user_mentions")
+    rows = posts(read_records(spark, data_dir), "user.screen_name", "entities.user_mentions")
     rows = rows.dropDuplicates(["id"])
     edges = graph.mention_edges(rows).withColumnRenamed("posts", "weight")
     return graph.rank_nodes(graph.author_nodes(rows), edges)

@@ -15,13 +15,13 @@ from geofeed.functions.text import text_key
 from geofeed.functions.time import parse_event_time, utc_day, utc_hour
 from geofeed.operators import hashtags as H
 from geofeed.operators.posts import distinct_posts, posts
-from geofeed.session import read_table
+from geofeed.session import read_records
 
 POINT = "coordinates.coordinates"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records")
+    return read_records(spark, data_dir)
 
 
 def _timed_posts(spark, data_dir, *paths) -> DataFrame:

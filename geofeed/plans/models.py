@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geofeed.functions.geo import in_box
 from geofeed.operators import models as M
 from geofeed.operators.posts import distinct_posts
-from geofeed.session import read_table, run_dir
+from geofeed.session import read_records, read_table, run_dir
 
 POINT = "coordinates.coordinates"
 
@@ -29,7 +29,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     written below the shared folder; the predictions are read back.
     """
     base = run_dir(spark, "sentiment_classifier")
-    posts = distinct_posts(read_table(spark, data_dir, "topic_records"), "text").select("id", "text")
+    posts = distinct_posts(read_records(spark, data_dir), "text").select("id", "text")
     labels = M.label_consensus(read_table(spark, data_dir, "rated_posts")).where(F.col("label").isNotNull())
     labelled = posts.join(labels.select(F.col("post_id").alias("id"), "label"), "id")
     model = M.train_sentiment(labelled.where(~M.held_out("id")))
@@ -47,7 +47,7 @@ def profile_country_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     text, then per location word, then overall. The model tables are stored.
     """
     base = run_dir(spark, "profile_country_inference")
-    rows = distinct_posts(read_table(spark, data_dir, "topic_records"), "user.location", "place.country_code")
+    rows = distinct_posts(read_records(spark, data_dir), "user.location", "place.country_code")
     rows = rows.select(
         "id",
         F.lower(F.regexp_replace("user.location", r"^(?U)\s+|(?U)\s+$", "")).alias("loc"),
@@ -66,7 +66,7 @@ def profile_country_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Population hotspots: k-means centres of the points inside the watched box, with post counts."""
     base = run_dir(spark, "point_hotspot_clusters")
-    rows = distinct_posts(read_table(spark, data_dir, "topic_records"), POINT).where(in_box(POINT))
+    rows = distinct_posts(read_records(spark, data_dir), POINT).where(in_box(POINT))
     points = rows.select("id", F.get(POINT, 0).cast("double").alias("lon"), F.get(POINT, 1).cast("double").alias("lat"))
     assigned, model = M.hotspots(points, k=k)
     model.write().overwrite().save(os.path.join(base, "model"))

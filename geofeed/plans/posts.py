@@ -12,13 +12,13 @@ from geofeed.functions.text import DEFAULT_TERMS, matched_terms
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import filters, serving
 from geofeed.operators.posts import SERVING_PATHS, distinct_posts, flatten_preview, flatten_serving, posts
-from geofeed.session import read_table
+from geofeed.session import read_records, read_table
 
 POINT = "coordinates.coordinates"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records")
+    return read_records(spark, data_dir)
 
 
 def box_country_posts(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:

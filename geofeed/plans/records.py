@@ -11,7 +11,7 @@ from geofeed.functions.time import parse_event_time, seconds_between, utc_day, u
 from geofeed.operators import offsets
 from geofeed.operators.posts import classify_records, first_records
 from geofeed.schemas import post_schema
-from geofeed.session import read_table
+from geofeed.session import read_records, read_table
 
 RECORD_KEY = ["partition", "offset"]
 
@@ -23,7 +23,7 @@ ONE_DAY = 86_400
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records")
+    return read_records(spark, data_dir)
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.functions.time import parse_event_time, utc_day
-from geofeed.operators import filters, offsets, serving
-from geofeed.operators.posts import SERVING_PATHS, posts
+from geofeed.functions.time import utc_day
+from geofeed.operators import offsets, serving
 from geofeed.operators.serve import select_posts, serve_batch, serve_by_id_batch
 from geofeed.schemas import SERVING_COLUMNS, SERVING_WIDTHS
-from geofeed.session import read_table, run_dir, table_path
-from geofeed.sinks.serving import read_served, reset_table, store_copy, with_day, write_served
+from geofeed.session import read_records, read_table, run_dir, table_path
+from geofeed.sinks.serving import read_served, reset_table, store_copy
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end
 
@@ -80,7 +79,7 @@ def serve_resume_from_commits(spark: SparkSession, data_dir: str, group: str = "
     The positions used are kept beside the table for the next restart.
     """
     base, stored = _fresh_table(spark, data_dir, "serve_resume_from_commits")
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_records(spark, data_dir)
     commits = read_table(spark, data_dir, "consumer_offsets")
     positions = offsets.resume_positions(commits, records, group, as_of)
     positions.write.mode("overwrite").parquet(os.path.join(base, "positions"))
@@ -93,7 +92,7 @@ def append_served_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole serving table after appending the main job's new rows to what was stored."""
     base, _ = _fresh_table(spark, data_dir, "append_served_rows")
     served = os.path.join(base, "served")
-    serve_batch(read_table(spark, data_dir, "topic_records"), served)
+    serve_batch(read_records(spark, data_dir), served)
     return read_served(spark, served).select(*SERVING_COLUMNS)
 
 
@@ -106,7 +105,7 @@ def backfill_served_table(spark: SparkSession, data_dir: str, day: str = BACKFIL
     base, _ = _fresh_table(spark, data_dir, "backfill_served_table")
     served = os.path.join(base, "served")
     target = dt.date.fromisoformat(day)
-    rows = select_posts(read_table(spark, data_dir, "topic_records"))
+    rows = select_posts(read_records(spark, data_dir))
     rows = rows.where(F.col("event_time").isNotNull() & (utc_day("event_time") == F.lit(target)))
     winners = serving.unique_by_key(rows.dropDuplicates(["id"])).drop("candidates", "id")
     fitted = serving.fit_column_widths(winners).select(*SERVING_COLUMNS)

@@ -16,7 +16,7 @@ from geofeed.functions.time import parse_event_time
 from geofeed.operators import filters, offsets
 from geofeed.operators.posts import SERVING_PATHS, flatten_preview, posts
 from geofeed.schemas import ENVELOPE
-from geofeed.session import read_table, run_dir, table_path
+from geofeed.session import read_records, run_dir, table_path
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end, write_files
 from geofeed.streaming.stateful import append_unseen, hourly_counts
@@ -91,7 +91,7 @@ def read_topic_records(spark: SparkSession, data_dir: str, starting: str = "earl
     base = run_dir(spark, "read_topic_records")
     stream = _archive(spark, data_dir)
     if starting == "latest":
-        ends = offsets.partition_ends(read_table(spark, data_dir, "topic_records"))
+        ends = offsets.partition_ends(read_records(spark, data_dir))
         stream = stream.join(F.broadcast(ends), "partition", "left").where(
             F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset"))
         ).drop("end_offset")

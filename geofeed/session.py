@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived topic ``topic_records`` in ``data_dir``, spread over the cluster's slots."""
+    from geofeed.sources.topic import read_topic_archive
+
+    return read_topic_archive(spark, table_path(data_dir, "topic_records"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 

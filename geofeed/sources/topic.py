@@ -61,9 +61,25 @@ def _split(path: str) -> tuple[str, str | None]:
     return os.path.dirname(path) or ".", os.path.basename(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has task slots.
+
+    Parsing payloads is the costly step, and a small archive stored as one
+    row group would otherwise parse in a single task. A large archive has far
+    more splits than slots and passes through untouched, so no shuffle is
+    added where the data is big.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots * 2)
+
+
 def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of an archived topic (parquet files with the envelope columns)."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spread(spark.read.schema(ENVELOPE).parquet(path))
 
 
 def archive_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELOPE, max_files: int | None = None) -> DataFrame:
