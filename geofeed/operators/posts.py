@@ -32,6 +32,16 @@ def decode_payload(records: DataFrame, keep: Iterable[str] = ("partition", "offs
     return records.select(*keep, decode_text("value").alias("value"))
 
 
+def with_parsed(df: DataFrame, schema, value: str = "value", name: str = "post") -> DataFrame:
+    """Adds the struct parsed from ``value`` as column ``name``, parsing each payload once.
+
+    The parse sits in a one-element explode. Filters on parsed fields then
+    stay above it instead of being pushed below with copies of the parse,
+    and the parse runs after any rebalancing of the scan.
+    """
+    return df.select("*", F.explode(F.array(parse_payload(value, schema))).alias(name))
+
+
 def parse_records(records: DataFrame, *paths: str) -> DataFrame:
     """Records with a ``post`` struct parsed from the value and a ``status`` column.
 
@@ -39,7 +49,7 @@ def parse_records(records: DataFrame, *paths: str) -> DataFrame:
     'empty'. The struct holds only ``paths`` (plus ``id``) and the corrupt
     text of rejected payloads.
     """
-    parsed = records.withColumn("post", parse_payload("value", post_schema(*paths)))
+    parsed = with_parsed(records, post_schema(*paths))
     return parsed.withColumn("status", payload_status("value", "post"))
 
 
@@ -51,8 +61,7 @@ def posts(records: DataFrame, *paths: str, envelope: Iterable[str] = ()) -> Data
     at another offset appears once per record; see :func:`distinct_posts`.
     """
     schema = post_schema(*paths)
-    post = parse_payload("value", schema)
-    rows = records.select(*envelope, "value", post.alias("post"))
+    rows = with_parsed(records.select(*envelope, "value"), schema)
     rows = rows.where(is_post("value", "post"))
     return rows.select(*envelope, *[F.col("post")[f.name].alias(f.name) for f in schema.fields])
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofeed.functions.geo import in_box
-from geofeed.functions.payload import is_post, parse_payload
+from geofeed.functions.payload import is_post
+from geofeed.operators.posts import with_parsed
 from geofeed.functions.text import DEFAULT_TERMS
 from geofeed.operators import delimited, filters, serving
 from geofeed.schemas import SERVING_COLUMNS, post_schema
@@ -22,8 +23,7 @@ POINT = "coordinates.coordinates"
 
 def _landed_posts(lines: DataFrame, *paths: str) -> DataFrame:
     """Landed lines that hold a post, with the requested post fields in ``post``."""
-    parsed = lines.withColumn("post", parse_payload("value", post_schema(*paths)))
-    return parsed.where(is_post("value", "post"))
+    return with_parsed(lines, post_schema(*paths)).where(is_post("value", "post"))
 
 
 def box_feed(lines: DataFrame, fraction: float | None = None, terms=None) -> DataFrame:
@@ -102,7 +102,7 @@ def read_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines, blank keep-alives, posts, other JSON, broken lines, distinct posts."""
     lines = read_table(spark, data_dir, "landed_feed")
-    parsed = lines.select("landed_file", "value", parse_payload("value", post_schema("id")).alias("post"))
+    parsed = with_parsed(lines.select("landed_file", "value"), post_schema("id"))
     kind = (
         F.when(F.col("value").rlike(r"^(?U)\s*$"), F.lit("blank"))
         .when(is_post("value", "post"), F.lit("post"))

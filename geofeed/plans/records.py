@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.functions.payload import decode_text, parse_payload, quarantine_reason
+from geofeed.functions.payload import decode_text, quarantine_reason
 from geofeed.functions.render import format_envelope as envelope_line
 from geofeed.functions.time import parse_event_time, seconds_between, utc_day, utc_hour
 from geofeed.operators import offsets
-from geofeed.operators.posts import classify_records, first_records
+from geofeed.operators.posts import classify_records, first_records, with_parsed
 from geofeed.schemas import post_schema
 from geofeed.session import read_records, read_table
 
@@ -49,10 +49,7 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that is not a usable post, with the first reason that applies."""
     records = _records(spark, data_dir)
-    parsed = records.select(
-        "partition", "offset", "timestamp", "value",
-        parse_payload("value", post_schema("id")).alias("post"),
-    )
+    parsed = with_parsed(records.select("partition", "offset", "timestamp", "value"), post_schema("id"))
     flagged = parsed.select(
         "partition", "offset", "timestamp", quarantine_reason("value", "post").alias("reason"), "value"
     ).where(F.col("reason").isNotNull())
