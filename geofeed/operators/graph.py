@@ -69,8 +69,10 @@ def rank_nodes(
         "name", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")
     ))
     base = (1.0 - damping) / n
+    # The mass held by nodes without out-edges feeds every node; it is taken
+    # in the same action that checks convergence, one job per round.
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for i in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         inflow = norm.join(ranks.select(F.col("name").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("share")).alias("inflow")
         )
@@ -79,14 +81,18 @@ def rank_nodes(
             .join(inflow.withColumnRenamed("dst", "name"), "name", "left")
             .select(
                 "name", "has_out", "prev",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("score"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
             )
         )
         nxt = cut_lineage(nxt) if i % cut_every == 0 else nxt.persist()
-        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("prev")))).first()[0]
+        stats = nxt.agg(
+            F.max(F.abs(F.col("score") - F.col("prev"))).alias("delta"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         ranks.unpersist()
         ranks = nxt.drop("prev")
-        if delta is None or delta <= tolerance:
+        dangling = stats["dangling"]
+        if stats["delta"] is None or stats["delta"] <= tolerance:
             break
     return ranks.select("name", "score")
 

@@ -56,7 +56,7 @@ def held_out(id_col: str = "id", share: float = 0.2) -> F.Column:
     return hash_bucket(id_col) < F.lit(int(round(share * 10_000)))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.02, tol: float = 1e-4, max_iter: int = 100) -> Pipeline:
     """Word presence in the lower-cased text into an L1-regularised multinomial logistic regression.
 
     Posts carry at most a few sentiment words among common ones; the L1
@@ -69,7 +69,7 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeli
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]+", gaps=False, toLowercase=True),
         HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                           regParam=reg, elasticNetParam=1.0),
+                           regParam=reg, elasticNetParam=1.0, tol=tol, maxIter=max_iter),
     ])
 
 
