@@ -146,3 +146,27 @@ def delimited_to_served(spark: SparkSession, data_dir: str, code: str = "UA") ->
     )
     best = kept.groupBy("event_time").agg(F.min(order).alias("b")).select("event_time", "b.*")
     return serving.fit_column_widths(best.select(*SERVING_COLUMNS))
+
+
+# DuckDB statements of the delimited-export jobs, used to check them.
+DELIMITED_FIELD_CHECK_SQL = """
+WITH f AS (
+  SELECT landed_file, line_number, string_split(regexp_replace(value, '\\r$', ''), ',') AS parts
+  FROM delimited_feed)
+SELECT landed_file, line_number, len(parts)::INT AS fields,
+  CASE WHEN parts[1] = 'created_at' THEN 'header'
+       WHEN len(parts) > 56 THEN 'too_many' ELSE 'too_few' END AS problem
+FROM f
+WHERE parts[1] = 'created_at' OR len(parts) <> 56
+"""
+
+PARSE_DELIMITED_RECORDS_SQL = """
+WITH f AS (
+  SELECT landed_file, line_number, string_split(regexp_replace(value, '\\r$', ''), ',') AS parts
+  FROM delimited_feed)
+SELECT landed_file, line_number,
+  nullif(parts[1], '') AS created_at, nullif(parts[4], '') AS text, nullif(parts[16], '') AS screen_name,
+  nullif(parts[19], '') AS location, nullif(parts[37], '') AS coordinates, nullif(parts[41], '') AS country,
+  nullif(parts[42], '') AS country_code, nullif(parts[56], '') AS hashtags
+FROM f
+"""

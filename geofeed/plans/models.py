@@ -73,3 +73,20 @@ def point_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> Da
     return assigned.groupBy("cluster").agg(
         F.avg("lon").alias("center_lon"), F.avg("lat").alias("center_lat"), F.count("*").alias("posts")
     )
+
+
+# DuckDB statement of the label consensus, used to check the Spark job.
+SENTIMENT_LABEL_CONSENSUS_SQL = """
+WITH norm AS (SELECT post_id, lower(trim(sentiment)) AS label FROM rated_posts),
+counts AS (SELECT post_id, label, count(*) AS n FROM norm WHERE label IS NOT NULL GROUP BY post_id, label),
+top AS (SELECT post_id, max(n) AS top_n, sum(n) AS ratings FROM counts GROUP BY post_id),
+winners AS (
+  SELECT c.post_id, min(c.label) AS label, count(*) AS k
+  FROM counts c JOIN top t ON c.post_id = t.post_id AND c.n = t.top_n GROUP BY c.post_id)
+SELECT p.post_id,
+  CASE WHEN w.k = 1 THEN w.label END AS label,
+  coalesce(t.ratings, 0)::BIGINT AS ratings,
+  (CASE WHEN w.k = 1 THEN t.top_n ELSE 0 END)::BIGINT AS agree
+FROM (SELECT DISTINCT post_id FROM rated_posts) p
+LEFT JOIN top t USING (post_id) LEFT JOIN winners w USING (post_id)
+"""

@@ -173,3 +173,38 @@ def collided_event_times(spark: SparkSession, data_dir: str, code: str = "UA") -
     rows = filters.filter_place_country(posts(_records(spark, data_dir), "created_at", "place.country_code"), code)
     keyed = rows.select("id", parse_event_time("created_at").alias("event_time"))
     return serving.collided_keys(keyed)
+
+
+# DuckDB statements of some filters, used to check the Spark jobs. A post is
+# valid UTF-8 holding a JSON object whose id is an integer.
+_DUCKDB_POSTS = """
+r AS (SELECT try(decode(value)) AS s FROM topic_records),
+p AS (
+  SELECT json_extract(s, '$.id')::BIGINT AS id, any_value(s) AS s FROM r
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.id') IN ('UBIGINT', 'BIGINT')
+  GROUP BY 1)
+"""
+
+FILTER_PLACE_COUNTRY_SQL = f"""
+WITH {_DUCKDB_POSTS}
+SELECT id, json_extract_string(s, '$.place.country_code') AS country_code,
+  json_extract_string(s, '$.place.country') AS country
+FROM p WHERE json_extract_string(s, '$.place.country_code') = 'UA'
+"""
+
+FILTER_PROFILE_LOCATION_SQL = f"""
+WITH {_DUCKDB_POSTS}
+SELECT id, json_extract(s, '$.user.id')::BIGINT AS user_id, json_extract_string(s, '$.user.location') AS location
+FROM p WHERE json_extract_string(s, '$.user.location') = 'UA'
+"""
+
+PLACE_PROFILE_RULE_DIFF_SQL = f"""
+WITH {_DUCKDB_POSTS},
+m AS (
+  SELECT id,
+    coalesce(json_extract_string(s, '$.place.country_code') = 'UA', false) AS place_match,
+    coalesce(json_extract_string(s, '$.user.location') = 'UA', false) AS profile_match
+  FROM p)
+SELECT id, place_match, profile_match FROM m WHERE place_match OR profile_match
+"""

@@ -129,3 +129,62 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_committed_offsets(spark: SparkSession, data_dir: str, as_of: str = RESTART_TIME) -> DataFrame:
     """Each group's last committed offset per partition at or before ``as_of``."""
     return offsets.latest_commits(read_table(spark, data_dir, "consumer_offsets"), as_of)
+
+
+# DuckDB statements stating what some of the jobs above return, over views
+# named after the tables. Used to check the Spark jobs.
+
+PARSE_POSTS_SQL = """
+WITH r AS (SELECT "partition", "offset", value, try(decode(value)) AS s FROM topic_records),
+k AS (
+  SELECT "partition", "offset",
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+         WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'corrupt'
+         WHEN json_type(s, '$.id') IS NULL OR json_type(s, '$.id') = 'NULL' THEN 'other'
+         WHEN json_type(s, '$.id') IN ('UBIGINT', 'BIGINT') THEN 'post'
+         ELSE 'corrupt' END AS status,
+    s
+  FROM r)
+SELECT DISTINCT "partition", "offset", status,
+  CASE WHEN status = 'post' THEN json_extract(s, '$.id')::BIGINT END AS id
+FROM k
+"""
+
+READ_FOR_DURATION_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", value
+FROM topic_records
+WHERE "timestamp" >= TIMESTAMPTZ '2026-02-15 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2026-02-15 00:00:00+00' + INTERVAL 86400 SECOND
+"""
+
+START_FROM_LATEST_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM topic_records),
+ends AS (
+  SELECT "partition", max("offset") + 1 AS end_offset FROM r
+  WHERE "timestamp" < TIMESTAMPTZ '2026-02-09 00:00:00+00' GROUP BY "partition")
+SELECT r."partition", r."offset", r."timestamp", r.value
+FROM r LEFT JOIN ends USING ("partition")
+WHERE ends.end_offset IS NULL OR r."offset" >= ends.end_offset
+"""
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH ranked AS (
+  SELECT group_id, "partition", committed_offset,
+    row_number() OVER (PARTITION BY group_id, "partition" ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets),
+ends AS (SELECT "partition", max("offset") + 1 AS end_offset FROM topic_records GROUP BY "partition")
+SELECT l.group_id, l."partition", l.committed_offset, ends.end_offset,
+  CASE WHEN l.committed_offset <> -1 AND ends.end_offset IS NOT NULL
+       THEN ends.end_offset - l.committed_offset END AS lag
+FROM ranked l LEFT JOIN ends USING ("partition")
+WHERE l.rn = 1
+"""
+
+LATEST_COMMITTED_OFFSETS_SQL = """
+WITH ranked AS (
+  SELECT group_id, "partition", committed_offset, committed_at,
+    row_number() OVER (PARTITION BY group_id, "partition" ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets
+  WHERE committed_at <= TIMESTAMPTZ '2026-02-09 00:00:00+00')
+SELECT group_id, "partition", committed_offset, committed_at FROM ranked WHERE rn = 1
+"""

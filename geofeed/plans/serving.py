@@ -153,3 +153,11 @@ def audit_served_table(spark: SparkSession, data_dir: str, code: str = "UA") ->
     ]
     flagged = stored.select("event_time", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
     return flagged.distinct()
+
+
+# DuckDB statement of the day-partitioned copy, used to check the Spark job.
+SERVED_PARTITIONED_BY_DAY_SQL = """
+SELECT event_time, screen_name, text, hashtags, coordinates, country, country_code, location,
+  CAST(timezone('UTC', event_time) AS DATE) AS day
+FROM served_posts
+"""
