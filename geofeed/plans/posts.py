@@ -208,3 +208,33 @@ m AS (
   FROM p)
 SELECT id, place_match, profile_match FROM m WHERE place_match OR profile_match
 """
+
+BOX_COUNTRY_POSTS_SQL = f"""
+WITH {_DUCKDB_POSTS},
+f AS (
+  SELECT id, s,
+    json_extract_string(s, '$.created_at') AS created_at,
+    CASE WHEN json_type(s, '$.coordinates.coordinates') = 'ARRAY'
+         THEN CAST(json_extract(s, '$.coordinates.coordinates') AS FLOAT[]) END AS pt
+  FROM p),
+b AS (
+  SELECT * FROM f
+  WHERE len(pt) >= 2
+    AND pt[1] BETWEEN CAST(22.0856083513 AS FLOAT) AND CAST(40.0807890155 AS FLOAT)
+    AND pt[2] BETWEEN CAST(44.3614785833 AS FLOAT) AND CAST(52.3350745713 AS FLOAT)
+    AND json_extract_string(s, '$.place.country_code') = 'UA')
+SELECT id,
+  coalesce(
+    timezone('UTC', try_strptime(created_at, '%Y-%m-%d %H:%M:%S')),
+    CASE WHEN regexp_matches(created_at, '^[A-Za-z]{{3}} ')
+         THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') END) AS event_time,
+  json_extract_string(s, '$.user.screen_name') AS screen_name,
+  json_extract_string(s, '$.text') AS text,
+  CASE WHEN json_type(s, '$.entities.hashtags') = 'ARRAY'
+       THEN array_to_string(json_extract_string(s, '$.entities.hashtags[*].text'), ',') END AS hashtags,
+  array_to_string(CAST(pt AS VARCHAR[]), ',') AS coordinates,
+  json_extract_string(s, '$.place.country') AS country,
+  json_extract_string(s, '$.place.country_code') AS country_code,
+  json_extract_string(s, '$.user.location') AS location
+FROM b
+"""

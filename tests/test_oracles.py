@@ -26,6 +26,7 @@ CHECKS = {
     "filter_place_country": (posts.filter_place_country, posts.FILTER_PLACE_COUNTRY_SQL),
     "filter_profile_location": (posts.filter_profile_location, posts.FILTER_PROFILE_LOCATION_SQL),
     "place_profile_rule_diff": (posts.place_profile_rule_diff, posts.PLACE_PROFILE_RULE_DIFF_SQL),
+    "box_country_posts": (posts.box_country_posts, posts.BOX_COUNTRY_POSTS_SQL),
 }
 
 
