@@ -39,22 +39,41 @@ def _new_rows(spark: SparkSession, base: str, stored: DataFrame) -> DataFrame:
     return table.join(stored.select("event_time"), "event_time", "left_anti")
 
 
-def stream_serving(spark: SparkSession, data_dir: str, match: str, job: str) -> DataFrame:
-    """Run the serving stream over the archived topic from its earliest record.
+def start_serving_stream(
+    spark: SparkSession,
+    archive: str,
+    served: str,
+    checkpoint: str,
+    match: str = "place",
+    collided: str | None = None,
+    max_files: int | None = None,
+    available_now: bool = True,
+):
+    """Start the serving stream over an archived topic folder (or file).
 
     Each micro-batch goes through :func:`serve_batch`; the checkpoint makes a
     restart resume after the last finished batch, and a replayed batch
-    appends nothing twice. Posts dropped for a repeated event_time land in
-    ``collided`` beside the table. Returns the rows this run added.
+    appends nothing twice. Returns the streaming query.
     """
-    base, stored = _fresh_table(spark, data_dir, job)
-    served = os.path.join(base, "served")
-    collided = os.path.join(base, "collided")
-    source = archive_stream(spark, table_path(data_dir, "topic_records"))
-    query = for_each_batch(
+    source = archive_stream(spark, archive, max_files=max_files)
+    return for_each_batch(
         source,
         lambda batch, _epoch: serve_batch(batch, served, match=match, collided_path=collided),
-        os.path.join(base, "checkpoint"),
+        checkpoint,
+        available_now=available_now,
+    )
+
+
+def stream_serving(spark: SparkSession, data_dir: str, match: str, job: str) -> DataFrame:
+    """Run the serving stream over the archived topic from its earliest record.
+
+    Posts dropped for a repeated event_time land in ``collided`` beside the
+    table. Returns the rows this run added.
+    """
+    base, stored = _fresh_table(spark, data_dir, job)
+    query = start_serving_stream(
+        spark, table_path(data_dir, "topic_records"), os.path.join(base, "served"),
+        os.path.join(base, "checkpoint"), match=match, collided=os.path.join(base, "collided"),
     )
     run_to_end(query)
     return _new_rows(spark, base, stored)
