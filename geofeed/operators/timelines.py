@@ -5,7 +5,8 @@ task. Instead rows are cut into time chunks (UTC hours by default): each
 (key, chunk) is ordered on its own, and the only cross-chunk facts needed -
 the previous row before a chunk, the latest run start before it - come from
 one summary row per (key, chunk), whose count is bounded by the time span,
-not by the number of posts.
+not by the number of posts. Intermediate rows that are read more than once
+are written as reliable checkpoints in the shared folder.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geofeed.session import cut_lineage
+
 
 def _chunked(df: DataFrame, key: str, time_col: str, chunk_seconds: int) -> DataFrame:
     secs = F.unix_seconds(F.col(time_col))
@@ -81,7 +84,7 @@ def sessions(df: DataFrame, key: str = "user_id", time_col: str = "event_time",
     Returns ``key, session_start, session_end, posts``. Rows at the same
     instant join one session.
     """
-    rows = with_previous(df.select(key, time_col), key, [time_col], [time_col], time_col)
+    rows = cut_lineage(with_previous(df.select(key, time_col), key, [time_col], [time_col], time_col))
     gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"prev_{time_col}"))
     is_start = ~F.col("_has_prev") | (gap >= F.lit(gap_seconds * 1_000_000))
     rows = run_starts(rows, key, [time_col], is_start, F.col(time_col))
@@ -100,15 +103,15 @@ def value_periods(
     null for the last one.
     """
     order = [time_col, tiebreak]
-    rows = with_previous(df.select(key, value, *order), key, order, [value], time_col)
+    rows = cut_lineage(with_previous(df.select(key, value, *order), key, order, [value], time_col))
     is_start = ~F.col("_has_prev") | ~F.col(value).eqNullSafe(F.col(f"prev_{value}"))
     rows = run_starts(rows, key, order, is_start, F.struct(*order))
-    periods = rows.groupBy(key, "run_start").agg(
+    periods = cut_lineage(rows.groupBy(key, "run_start").agg(
         F.first(value).alias(value), F.count("*").alias("posts")
     ).select(
         key, value, "posts",
         F.col("run_start")[time_col].alias("valid_from"), F.col("run_start")[tiebreak].alias("_tb"),
-    )
+    ))
     # The next period of the same key: the same chunked lookup, run backwards.
     nxt = with_previous(periods, key, ["valid_from", "_tb"], ["valid_from"], "valid_from", descending=True)
     return nxt.select(key, value, "valid_from", F.col("prev_valid_from").alias("valid_to"), "posts")

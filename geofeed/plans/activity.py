@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import graph, timelines
 from geofeed.operators.posts import posts
-from geofeed.session import read_records
+from geofeed.session import cut_lineage, read_records
 
 
 def _authored(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
@@ -22,25 +22,30 @@ def _authored(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
 
 
 def author_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Per author, runs of posts separated by less than ``gap_minutes`` of silence."""
-    return timelines.sessions(_authored(spark, data_dir), "user_id", "event_time", gap_minutes * 60)
+    """Per author, runs of posts separated by less than ``gap_minutes`` of silence.
+
+    The narrow (author, time) rows are written once to the shared folder;
+    the chunked ordering reads them several times without parsing again.
+    """
+    rows = cut_lineage(_authored(spark, data_dir).select("user_id", "event_time"))
+    return timelines.sessions(rows, "user_id", "event_time", gap_minutes * 60)
 
 
 def account_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's profile location as validity periods, ordered by (event_time, id)."""
-    rows = _authored(spark, data_dir, "user.location")
+    rows = cut_lineage(_authored(spark, data_dir, "user.location").select("user_id", "location", "event_time", "id"))
     return timelines.value_periods(rows, "user_id", "location")
 
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's thread root (earliest ancestor present) and its depth below it."""
-    rows = posts(read_records(spark, data_dir), "in_reply_to_status_id")
-    return graph.thread_roots(rows)
+    rows = posts(read_records(spark, data_dir), "in_reply_to_status_id").select("id", "in_reply_to_status_id")
+    return graph.thread_roots(cut_lineage(rows.dropDuplicates(["id"])))
 
 
 def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence score of accounts: iterated ranking over the mention graph."""
     rows = posts(read_records(spark, data_dir), "user.screen_name", "entities.user_mentions")
-    rows = rows.dropDuplicates(["id"])
+    rows = cut_lineage(rows.dropDuplicates(["id"]))
     edges = graph.mention_edges(rows).withColumnRenamed("posts", "weight")
     return graph.rank_nodes(graph.author_nodes(rows), edges)

@@ -15,7 +15,7 @@ from geofeed.functions.text import text_key
 from geofeed.functions.time import parse_event_time, utc_day, utc_hour
 from geofeed.operators import hashtags as H
 from geofeed.operators.posts import distinct_posts, posts
-from geofeed.session import read_records
+from geofeed.session import cut_lineage, read_records
 
 POINT = "coordinates.coordinates"
 
@@ -81,12 +81,13 @@ def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hashtags_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Heavy-hitter hashtags: every hashtag holding at least ``share`` of all occurrences.
 
-    Counts are combined map-side and shuffled once by hashtag; the total is a
-    scalar subquery over the same counts, so nothing gathers on the driver.
+    Counts are combined map-side and shuffled once by hashtag, then written
+    once to the shared folder; the total is a scalar subquery over those
+    counts, so the archive is parsed once and nothing gathers on the driver.
     The reported counts are exact, which is within any approximate bound.
     """
     rows = posts(_records(spark, data_dir), "entities.hashtags").select("id", "entities")
-    counts = H.occurrences(rows).groupBy("hashtag").agg(F.count("*").alias("occurrences"))
+    counts = cut_lineage(H.occurrences(rows).groupBy("hashtag").agg(F.count("*").alias("occurrences")))
     total = counts.agg(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= F.lit(share) * total)
 

@@ -9,7 +9,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from geofeed.functions.geo import in_box
