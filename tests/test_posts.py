@@ -156,3 +156,33 @@ def test_time_keys(spark, dataset):
     want = {(i, t, min(ids)) for t, ids in ua.items() for i in ids if i != min(ids)}
     got = {(r.id, _utc(r.event_time), r.kept_id) for r in P.collided_event_times(spark, d).collect()}
     assert got == want
+
+
+def test_flattenings(spark, dataset):
+    d, posts = dataset
+
+    def tags(o):
+        h = brute.get(o, "entities.hashtags")
+        return None if not isinstance(h, list) else [x.get("text") if isinstance(x, dict) else None for x in h]
+
+    def point(o):
+        p = brute.point(o)
+        return None if p is None else [brute.f32(x) for x in p]
+
+    def flat(o, with_text):
+        row = [o.get("created_at"), brute.get(o, "user.screen_name")]
+        if with_text:
+            row.append(o.get("text"))
+        row += [tags(o), point(o), brute.get(o, "place.country"), brute.get(o, "place.country_code"), brute.get(o, "user.location")]
+        return tuple(row)
+
+    def got_rows(df):
+        out = {}
+        for r in df.collect():
+            vals = list(r)[1:]
+            vals = [([h.text for h in v] if k == "hashtags" and v is not None else v) for k, v in zip(df.columns[1:], vals)]
+            out[r.id] = tuple(vals)
+        return out
+
+    assert got_rows(P.flatten_serving_posts(spark, d)) == {i: flat(o, True) for i, o in posts.items()}
+    assert got_rows(P.flatten_preview_posts(spark, d)) == {i: flat(o, False) for i, o in posts.items()}
