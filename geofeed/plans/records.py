@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from geofeed.functions.time import parse_event_time, seconds_between, utc_day, u
 from geofeed.operators import offsets
 from geofeed.operators.posts import classify_records, first_records, with_parsed
 from geofeed.schemas import post_schema
-from geofeed.session import read_records, read_table
+from geofeed.session import read_records, read_table, run_dir
 
 RECORD_KEY = ["partition", "offset"]
 
@@ -47,8 +49,18 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that is not a usable post, with the first reason that applies."""
-    records = _records(spark, data_dir)
+    """Every record that is not a usable post, with the first reason that applies.
+
+    The records are written to their own quarantine table (read back here);
+    the jobs that read posts simply skip them, so bad input never stops them.
+    """
+    path = os.path.join(run_dir(spark, "quarantine_bad_payloads"), "quarantine")
+    quarantined(_records(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantined(records: DataFrame) -> DataFrame:
+    """Records that are not usable posts, one per (partition, offset), with the reason."""
     parsed = with_parsed(records.select("partition", "offset", "timestamp", "value"), post_schema("id"))
     flagged = parsed.select(
         "partition", "offset", "timestamp", quarantine_reason("value", "post").alias("reason"), "value"
@@ -70,8 +82,15 @@ def payload_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_resent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per post id: its first record's position and time, and how many records carried it."""
-    return first_records(_records(spark, data_dir)).select("id", "partition", "offset", "timestamp", "copies")
+    """One row per post id: its first record's position and time, and how many records carried it.
+
+    The deduplicated posts are written as a table in a fresh folder below
+    the shared folder and read back.
+    """
+    path = os.path.join(run_dir(spark, "dedupe_resent_posts"), "posts")
+    rows = first_records(_records(spark, data_dir)).select("id", "partition", "offset", "timestamp", "copies")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_posts(spark: SparkSession, data_dir: str, threshold_seconds: float = 600.0) -> DataFrame:

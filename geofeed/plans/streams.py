@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofeed.functions.payload import decode_text
-from geofeed.functions.time import parse_event_time
+from geofeed.functions.time import parse_event_time, utc_hour
 from geofeed.operators import filters, offsets
 from geofeed.operators.posts import SERVING_PATHS, flatten_preview, posts
 from geofeed.schemas import ENVELOPE
 from geofeed.session import read_records, run_dir, table_path
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end, write_files
-from geofeed.streaming.stateful import append_unseen, hourly_counts
+from geofeed.streaming.stateful import append_changes, append_unseen, hourly_counts, latest_changes
 
 RECORD_KEY = ["topic", "partition", "offset"]
 PREVIEW_COLUMNS = ["event_time", "screen_name", "hashtags", "coordinates", "country", "country_code", "location"]
@@ -44,6 +44,28 @@ def hourly_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def posts_per_hour_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard series kept current by a stream: distinct posts per event-time hour and country.
+
+    Post ids are de-duplicated in the stream's state, so re-sent records
+    never count twice and late posts still count; each micro-batch appends
+    the (hour, country_code) counts it changed to a change log, from which
+    the current table is read. On a cluster the state belongs in the RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    base = run_dir(spark, "posts_per_hour_country")
+    rows = posts(_archive(spark, data_dir), "created_at", "place.country_code").select(
+        "id", parse_event_time("created_at").alias("event_time"), F.col("place.country_code").alias("country_code")
+    )
+    rows = rows.where(F.col("event_time").isNotNull()).select("id", utc_hour("event_time").alias("hour"), "country_code")
+    counts = rows.dropDuplicates(["id"]).groupBy("hour", "country_code").agg(F.count("*").alias("posts"))
+    changes = os.path.join(base, "changes")
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_changes(changes))
+    writer = writer.option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True)
+    run_to_end(writer.start())
+    return latest_changes(spark.read.parquet(changes), ["hour", "country_code"])
+
+
 def _show_and_keep(path: str, key, columns, rows: int = 20):
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = append_unseen(batch, path, key)

@@ -40,3 +40,24 @@ def append_unseen(batch: DataFrame, path: str, key: Sequence[str], fmt: str = "p
     fresh = fresh.persist()
     fresh.write.mode("append").format(fmt).save(path)
     return fresh
+
+
+def append_changes(path: str, batch_column: str = "batch_id"):
+    """A per-batch callback appending updated aggregate rows tagged with their batch id.
+
+    Together with :func:`latest_changes` this keeps a stored table current as
+    a stream advances: every micro-batch appends only the groups whose value
+    changed, and a replayed batch writes rows with the same batch id, which
+    the reader collapses.
+    """
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn(batch_column, F.lit(epoch).cast("long")).write.mode("append").parquet(path)
+
+    return handle
+
+
+def latest_changes(changes: DataFrame, key: Sequence[str], batch_column: str = "batch_id") -> DataFrame:
+    """The current table from an append-only change log: each key's row from its latest batch."""
+    values = [c for c in changes.columns if c not in (*key, batch_column)]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), batch_column).alias("_v"))
+    return latest.select(*key, "_v.*")

@@ -49,3 +49,11 @@ def test_hourly_watermark_single_batch(spark, sf001):
     want = {h: n for h, n in counts.items() if h + dt.timedelta(hours=1) <= watermark}
     got = {_utc(r.hour): r.posts for r in St.hourly_counts_with_watermark(spark, sf001).collect()}
     assert got == want
+
+
+def test_hourly_country_stream_equals_batch(spark, sf001):
+    from geofeed.plans import analytics
+
+    stream = {(r.hour, r.country_code): r.posts for r in St.posts_per_hour_country(spark, sf001).collect()}
+    batch = {(r.hour, r.country_code): r.posts for r in analytics.posts_per_hour_country(spark, sf001).collect()}
+    assert stream == batch and len(stream) > 0
