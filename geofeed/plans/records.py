@@ -130,15 +130,31 @@ def start_from_latest(spark: SparkSession, data_dir: str, start: str = RESTART_T
     return rows.select("partition", "offset", "timestamp", "value").dropDuplicates(RECORD_KEY)
 
 
-def tail_topic(spark: SparkSession, data_dir: str, start: str = TAIL_START, seconds: int = ONE_DAY) -> DataFrame:
-    """Records arriving after the partitions' ends at ``start``, for ``seconds``, as display lines."""
-    records = _records(spark, data_dir)
+def tail_lines(records: DataFrame, start: str, seconds: float) -> DataFrame:
+    """Display lines of the records past each partition's end at ``start``, within the span."""
     rows = offsets.within_span(offsets.start_from_latest(records, start), start, seconds)
     rows = rows.select("partition", "offset", "value", "topic", "timestamp").dropDuplicates(RECORD_KEY)
     line = envelope_line(decode_text("value"), "topic", "offset", "timestamp")
     return rows.select("partition", "offset", line.alias("line"))
 
 
+def tail_topic(spark: SparkSession, data_dir: str, start: str = TAIL_START, seconds: int = ONE_DAY) -> DataFrame:
+    """Tail tool: records arriving after the partitions' ends at ``start``, for ``seconds``.
+
+    Start positions are computed fresh from the archive, never read from
+    stored commits. The lines are printed to standard output, one per
+    record, streamed partition by partition rather than gathered at once,
+    and also returned.
+    """
+    lines = tail_lines(_records(spark, data_dir), start, seconds)
+    path = os.path.join(run_dir(spark, "tail_topic"), "lines")
+    lines.write.parquet(path)
+    shown = spark.read.parquet(path)
+    for row in shown.select("line").toLocalIterator():
+        print(row.line)
+    return shown
+
+
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer group and partition: committed offset, topic end and unread records."""
     commits = read_table(spark, data_dir, "consumer_offsets")
