@@ -180,3 +180,30 @@ SELECT event_time, screen_name, text, hashtags, coordinates, country, country_co
   CAST(timezone('UTC', event_time) AS DATE) AS day
 FROM served_posts
 """
+
+
+def serving_health_daily(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:
+    """Per UTC day, how the main serving job treats the posts placed in ``code``.
+
+    ``candidates`` are distinct posts with a readable event_time, ``keys``
+    their distinct event_times, ``collided`` the posts the time key drops,
+    ``overwide`` the posts with a value the widths would cut, ``stored`` the
+    keys already in the serving table and ``new_keys`` the keys an append
+    would add. Everything is a distinct (day, key) aggregation combined
+    map-side; the stored keys are joined by day and key.
+    """
+    shaped = select_posts(read_records(spark, data_dir), "place", code).where(F.col("event_time").isNotNull())
+    shaped = shaped.dropDuplicates(["id"]).select(
+        "id", "event_time", (F.size(serving.overwide_columns()) > 0).cast("long").alias("over")
+    )
+    per_key = shaped.groupBy("event_time").agg(F.count("*").alias("n"), F.sum("over").alias("over"))
+    stored = read_table(spark, data_dir, "served_posts").select("event_time", F.lit(1).alias("is_stored"))
+    keyed = per_key.join(stored, "event_time", "left").withColumn("day", utc_day("event_time"))
+    return keyed.groupBy("day").agg(
+        F.sum("n").alias("candidates"),
+        F.count("*").alias("keys"),
+        (F.sum("n") - F.count("*")).alias("collided"),
+        F.sum("over").cast("long").alias("overwide"),
+        F.count("is_stored").alias("stored"),
+        (F.count("*") - F.count("is_stored")).alias("new_keys"),
+    )

@@ -108,3 +108,28 @@ def test_audit(spark, dataset):
                 want.add((t, "coordinates_form"))
     got = {(_utc(r.event_time), r.rule) for r in S.audit_served_table(spark, d).collect()}
     assert got == want
+
+
+def test_serving_health_daily(spark, dataset):
+    d, _, posts, served = dataset
+    widths = {"screen_name": 50, "text": 200, "hashtags": 50, "coordinates": 50, "country": 50, "country_code": 50, "location": 50}
+    per_key = {}
+    for i, o in posts.items():
+        t = brute.event_time(o.get("created_at"))
+        if t is None or not _ua(o):
+            continue
+        s = brute.shaped(o, cut=False)
+        over = any(isinstance(s[k], str) and len(s[k]) > w for k, w in widths.items())
+        n, ov = per_key.get(t, (0, 0))
+        per_key[t] = (n + 1, ov + over)
+    want = {}
+    for t, (n, ov) in per_key.items():
+        w = want.setdefault(t.date(), [0, 0, 0, 0, 0, 0])
+        w[0] += n
+        w[1] += 1
+        w[2] += n - 1
+        w[3] += ov
+        w[4] += t in served
+        w[5] += t not in served
+    got = {r.day: [r.candidates, r.keys, r.collided, r.overwide, r.stored, r.new_keys] for r in S.serving_health_daily(spark, d).collect()}
+    assert got == want
