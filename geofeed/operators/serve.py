@@ -55,11 +55,12 @@ def serve_batch(
         if collided_path:
             collided = serving.collided_keys(shaped)
             collided.write.mode("append").parquet(collided_path)
-        winners = serving.unique_by_key(shaped).drop("candidates", "id")
+        winners = serving.unique_by_key(shaped).drop("candidates", "id").persist()
+        fresh = winners
         if os.path.exists(served_path) or not served_path.startswith("/"):
-            stored = read_served(spark, served_path)
-            winners = new_keys_only(winners, stored)
-        write_served(serving.fit_column_widths(winners), served_path)
+            fresh = new_keys_only(winners, read_served(spark, served_path))
+        write_served(serving.fit_column_widths(fresh), served_path)
+        winners.unpersist()
     finally:
         shaped.unpersist()
 

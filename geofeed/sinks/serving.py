@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geofeed.functions.time import utc_day
@@ -47,11 +48,19 @@ def store_copy(source: DataFrame, path: str) -> None:
 
 
 def new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "event_time") -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet; the day join prunes stored partitions."""
-    if key == "event_time":
-        probe = with_day(batch)
-        return probe.join(stored.select("day", key), ["day", key], "left_anti").drop("day")
-    return batch.join(stored.select(key), key, "left_anti")
+    """Rows of ``batch`` whose key is not stored yet, reading only the stored days the batch touches.
+
+    The batch's distinct UTC days (a handful per micro-batch, bounded by the
+    calendar span of its keys) are fetched first and become a partition
+    filter on the stored table, so the key check never scans the whole
+    history. Call it on a persisted batch, as the serving job does.
+    """
+    if key != "event_time":
+        return batch.join(stored.select(key), key, "left_anti")
+    probe = with_day(batch)
+    days = [r.day for r in probe.select("day").distinct().collect()]
+    touched = stored.where(F.col("day").isin(days)).select("day", key)
+    return probe.join(touched, ["day", key], "left_anti").drop("day")
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 1000) -> None:
