@@ -111,8 +111,8 @@ def read_landed_files(spark: SparkSession, path: str, streaming: bool = False) -
     its 1-based number; collector files are cut hourly, so a file stays a
     modest single row. Lines are not trimmed, joined or decoded further.
     """
-    reader = (spark.readStream if streaming else spark.read).option("wholetext", "true")
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("landed_file"), "value")
+    reader = spark.readStream if streaming else spark.read
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("landed_file"), "value")
     # A file ending in a line break yields one empty piece after it, not a line.
     last = F.size(F.split(F.col("value"), "\n", -1))
     lines = files.select(
