@@ -14,7 +14,8 @@ from geofeed.functions.geo import in_box
 from geofeed.functions.text import text_key
 from geofeed.functions.time import parse_event_time, utc_day, utc_hour
 from geofeed.operators import hashtags as H
-from geofeed.operators.posts import distinct_posts, posts
+from geofeed.operators.posts import posts
+from geofeed.plans.posts import DUCKDB_IN_BOX, DUCKDB_POINT, DUCKDB_POSTS, duckdb_event_time
 from geofeed.session import cut_lineage, read_records
 
 POINT = "coordinates.coordinates"
@@ -166,6 +167,48 @@ def latest_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_profiles(posts(_records(spark, data_dir), *fields))
 
 
-def distinct_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of distinct posts in the archive (used by checks and benchmarks)."""
-    return distinct_posts(_records(spark, data_dir)).agg(F.count("*").alias("posts"))
+
+# DuckDB statements of some of the jobs above, used to check them.
+
+POSTS_PER_PLACE_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT json_extract_string(s, '$.place.country_code') AS country_code,
+  json_extract_string(s, '$.place.full_name') AS full_name, count(*) AS posts
+FROM p WHERE json_extract_string(s, '$.place.full_name') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LANGUAGE_MIX_DAILY_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, json_extract_string(s, '$.lang') AS lang,
+        {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time FROM p)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, lang, count(*) AS posts
+FROM t WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+GEO_GRID_COUNTS_SQL = f"""
+WITH {DUCKDB_POSTS},
+f AS (SELECT id, {DUCKDB_POINT} AS pt FROM p)
+SELECT floor(CAST(pt[1] AS DOUBLE) * 4) / 4 AS cell_lon, floor(CAST(pt[2] AS DOUBLE) * 4) / 4 AS cell_lat, count(*) AS posts
+FROM f WHERE {DUCKDB_IN_BOX} GROUP BY 1, 2
+"""
+
+MOST_ACTIVE_ACCOUNTS_SQL = f"""
+WITH {DUCKDB_POSTS},
+a AS (
+  SELECT json_extract(s, '$.user.id')::BIGINT AS user_id, count(*) AS posts,
+    arg_max(json_extract_string(s, '$.user.screen_name'), id) AS screen_name
+  FROM p WHERE json_extract(s, '$.user.id') IS NOT NULL AND json_type(s, '$.user.id') <> 'NULL'
+  GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INT) AS rank, user_id, screen_name, posts
+FROM a QUALIFY rank <= 20
+"""
+
+MENTION_EDGES_SQL = f"""
+WITH {DUCKDB_POSTS},
+m AS (
+  SELECT DISTINCT id, lower(json_extract_string(s, '$.user.screen_name')) AS src,
+    lower(unnest(json_extract_string(s, '$.entities.user_mentions[*].screen_name'))) AS dst
+  FROM p WHERE json_extract_string(s, '$.user.screen_name') IS NOT NULL)
+SELECT src, dst, count(*) AS posts FROM m WHERE dst IS NOT NULL AND src <> dst GROUP BY 1, 2
+"""

@@ -177,7 +177,7 @@ def collided_event_times(spark: SparkSession, data_dir: str, code: str = "UA") -
 
 # DuckDB statements of some filters, used to check the Spark jobs. A post is
 # valid UTF-8 holding a JSON object whose id is an integer.
-_DUCKDB_POSTS = """
+DUCKDB_POSTS = """
 r AS (SELECT try(decode(value)) AS s FROM topic_records),
 p AS (
   SELECT json_extract(s, '$.id')::BIGINT AS id, any_value(s) AS s FROM r
@@ -187,20 +187,20 @@ p AS (
 """
 
 FILTER_PLACE_COUNTRY_SQL = f"""
-WITH {_DUCKDB_POSTS}
+WITH {DUCKDB_POSTS}
 SELECT id, json_extract_string(s, '$.place.country_code') AS country_code,
   json_extract_string(s, '$.place.country') AS country
 FROM p WHERE json_extract_string(s, '$.place.country_code') = 'UA'
 """
 
 FILTER_PROFILE_LOCATION_SQL = f"""
-WITH {_DUCKDB_POSTS}
+WITH {DUCKDB_POSTS}
 SELECT id, json_extract(s, '$.user.id')::BIGINT AS user_id, json_extract_string(s, '$.user.location') AS location
 FROM p WHERE json_extract_string(s, '$.user.location') = 'UA'
 """
 
 PLACE_PROFILE_RULE_DIFF_SQL = f"""
-WITH {_DUCKDB_POSTS},
+WITH {DUCKDB_POSTS},
 m AS (
   SELECT id,
     coalesce(json_extract_string(s, '$.place.country_code') = 'UA', false) AS place_match,
@@ -210,7 +210,7 @@ SELECT id, place_match, profile_match FROM m WHERE place_match OR profile_match
 """
 
 BOX_COUNTRY_POSTS_SQL = f"""
-WITH {_DUCKDB_POSTS},
+WITH {DUCKDB_POSTS},
 f AS (
   SELECT id, s,
     json_extract_string(s, '$.created_at') AS created_at,
@@ -238,3 +238,68 @@ SELECT id,
   json_extract_string(s, '$.user.location') AS location
 FROM b
 """
+
+
+def duckdb_event_time(text: str) -> str:
+    """DuckDB expression reading created_at text as the feed does (UTC, null when unreadable)."""
+    return (
+        f"coalesce(timezone('UTC', try_strptime({text}, '%Y-%m-%d %H:%M:%S')), "
+        f"CASE WHEN regexp_matches({text}, '^[A-Za-z]{{3}} ') "
+        f"THEN try_strptime(substr({text}, 5), '%b %d %H:%M:%S %z %Y') END)"
+    )
+
+
+DUCKDB_POINT = (
+    "CASE WHEN json_type(s, '$.coordinates.coordinates') = 'ARRAY' "
+    "THEN CAST(json_extract(s, '$.coordinates.coordinates') AS FLOAT[]) END"
+)
+
+DUCKDB_IN_BOX = (
+    "(len(pt) >= 2 AND pt[1] BETWEEN CAST(22.0856083513 AS FLOAT) AND CAST(40.0807890155 AS FLOAT) "
+    "AND pt[2] BETWEEN CAST(44.3614785833 AS FLOAT) AND CAST(52.3350745713 AS FLOAT))"
+)
+
+HASHTAGS_TO_TEXT_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT id,
+  CASE WHEN json_type(s, '$.entities.hashtags') = 'ARRAY'
+       THEN array_to_string(json_extract_string(s, '$.entities.hashtags[*].text'), ',') END AS hashtags
+FROM p
+"""
+
+COORDINATES_TO_TEXT_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT id, array_to_string(CAST({DUCKDB_POINT} AS VARCHAR[]), ',') AS coordinates FROM p
+"""
+
+PARSE_EVENT_TIME_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT id, json_extract_string(s, '$.created_at') AS created_at,
+  {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time
+FROM p
+"""
+
+SAMPLE_FEED_SQL = f"""
+WITH {DUCKDB_POSTS},
+b AS (SELECT id, (('0x' || substr(md5(CAST(id AS VARCHAR)), 1, 8))::BIGINT % 10000)::INT AS bucket FROM p)
+SELECT id, bucket FROM b WHERE bucket < 1000
+"""
+
+FILTER_BOUNDING_BOX_SQL = f"""
+WITH {DUCKDB_POSTS},
+f AS (SELECT id, {DUCKDB_POINT} AS pt FROM p)
+SELECT id, pt[1] AS lon, pt[2] AS lat FROM f WHERE {DUCKDB_IN_BOX}
+"""
+
+UNIQUE_BY_EVENT_TIME_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time FROM p)
+SELECT event_time, min(id) AS id, count(*) AS candidates FROM t WHERE event_time IS NOT NULL GROUP BY event_time
+"""
+
+KEEP_NEW_KEYS_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time FROM p)
+SELECT id, event_time FROM t
+WHERE event_time IS NOT NULL AND event_time NOT IN (SELECT event_time FROM served_posts)
+"""

@@ -223,3 +223,17 @@ WITH ranked AS (
   WHERE committed_at <= TIMESTAMPTZ '2026-02-09 00:00:00+00')
 SELECT group_id, "partition", committed_offset, committed_at FROM ranked WHERE rn = 1
 """
+
+DEDUPE_RESENT_POSTS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", try(decode(value)) AS s FROM topic_records),
+p AS (
+  SELECT json_extract(s, '$.id')::BIGINT AS id, "partition", "offset", "timestamp" FROM r
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.id') IN ('UBIGINT', 'BIGINT'))
+SELECT id,
+  arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+  arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+  min("timestamp") AS "timestamp",
+  count(*) AS copies
+FROM p GROUP BY id
+"""

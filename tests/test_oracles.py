@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from geofeed.plans import landed, models, posts, records, serving
+from geofeed.plans import analytics, landed, models, posts, records, serving
 
 TABLES = ["topic_records", "landed_feed", "delimited_feed", "served_posts", "consumer_offsets", "rated_posts"]
 
@@ -27,6 +27,19 @@ CHECKS = {
     "filter_profile_location": (posts.filter_profile_location, posts.FILTER_PROFILE_LOCATION_SQL),
     "place_profile_rule_diff": (posts.place_profile_rule_diff, posts.PLACE_PROFILE_RULE_DIFF_SQL),
     "box_country_posts": (posts.box_country_posts, posts.BOX_COUNTRY_POSTS_SQL),
+    "hashtags_to_text": (posts.hashtags_as_text, posts.HASHTAGS_TO_TEXT_SQL),
+    "coordinates_to_text": (posts.coordinates_as_text, posts.COORDINATES_TO_TEXT_SQL),
+    "parse_event_time": (posts.event_times, posts.PARSE_EVENT_TIME_SQL),
+    "sample_feed": (posts.sample_feed, posts.SAMPLE_FEED_SQL),
+    "filter_bounding_box": (posts.filter_bounding_box, posts.FILTER_BOUNDING_BOX_SQL),
+    "unique_by_event_time": (posts.unique_by_event_time, posts.UNIQUE_BY_EVENT_TIME_SQL),
+    "keep_new_keys": (posts.keep_new_keys, posts.KEEP_NEW_KEYS_SQL),
+    "posts_per_place": (analytics.posts_per_place, analytics.POSTS_PER_PLACE_SQL),
+    "language_mix_daily": (analytics.language_mix_daily, analytics.LANGUAGE_MIX_DAILY_SQL),
+    "geo_grid_counts": (analytics.geo_grid_counts, analytics.GEO_GRID_COUNTS_SQL),
+    "most_active_accounts": (analytics.most_active_accounts, analytics.MOST_ACTIVE_ACCOUNTS_SQL),
+    "mention_edges": (analytics.mention_edges, analytics.MENTION_EDGES_SQL),
+    "dedupe_resent_posts": (records.dedupe_resent_posts, records.DEDUPE_RESENT_POSTS_SQL),
 }
 
 
