@@ -212,3 +212,33 @@ m AS (
   FROM p WHERE json_extract_string(s, '$.user.screen_name') IS NOT NULL)
 SELECT src, dst, count(*) AS posts FROM m WHERE dst IS NOT NULL AND src <> dst GROUP BY 1, 2
 """
+
+DUCKDB_TAGS = f"""
+{DUCKDB_POSTS},
+tagged AS (
+  SELECT DISTINCT id, {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time,
+    lower(nfc_normalize(unnest(json_extract_string(s, '$.entities.hashtags[*].text')))) AS hashtag
+  FROM p)
+"""
+
+HASHTAG_COUNTS_DAILY_SQL = f"""
+WITH {DUCKDB_TAGS}
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, hashtag, count(DISTINCT id) AS posts
+FROM tagged WHERE event_time IS NOT NULL AND hashtag IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_HASHTAGS_DAILY_SQL = f"""
+WITH {DUCKDB_TAGS},
+c AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, hashtag, count(DISTINCT id) AS posts
+      FROM tagged WHERE event_time IS NOT NULL AND hashtag IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY posts DESC, hashtag) AS INT) AS rank, hashtag, posts
+FROM c QUALIFY rank <= 10
+"""
+
+POSTS_PER_HOUR_COUNTRY_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, json_extract_string(s, '$.place.country_code') AS country_code,
+        {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time FROM p)
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour, country_code, count(*) AS posts
+FROM t WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

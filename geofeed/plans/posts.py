@@ -303,3 +303,34 @@ t AS (SELECT id, {duckdb_event_time("json_extract_string(s, '$.created_at')")} A
 SELECT id, event_time FROM t
 WHERE event_time IS NOT NULL AND event_time NOT IN (SELECT event_time FROM served_posts)
 """
+
+COLLIDED_EVENT_TIMES_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time FROM p
+      WHERE json_extract_string(s, '$.place.country_code') = 'UA'),
+k AS (SELECT id, event_time, min(id) OVER (PARTITION BY event_time) AS kept_id FROM t WHERE event_time IS NOT NULL)
+SELECT id, event_time, kept_id FROM k WHERE id <> kept_id
+"""
+
+FILTER_KEYWORDS_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, regexp_extract_all(lower(json_extract_string(s, '$.text')), '#?[\\p{{L}}\\p{{N}}_]+') AS tok FROM p),
+m AS (SELECT id, list_filter(['btc', '#eth', 'ada'],
+        lambda w: list_contains(tok, w) OR (NOT starts_with(w, '#') AND list_contains(tok, '#' || w))) AS terms FROM t)
+SELECT id, terms FROM m WHERE len(terms) > 0
+"""
+
+FIT_COLUMN_WIDTHS_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT id,
+  {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time,
+  substr(json_extract_string(s, '$.user.screen_name'), 1, 50) AS screen_name,
+  substr(json_extract_string(s, '$.text'), 1, 200) AS text,
+  substr(CASE WHEN json_type(s, '$.entities.hashtags') = 'ARRAY'
+              THEN array_to_string(json_extract_string(s, '$.entities.hashtags[*].text'), ',') END, 1, 50) AS hashtags,
+  substr(array_to_string(CAST({DUCKDB_POINT} AS VARCHAR[]), ','), 1, 50) AS coordinates,
+  substr(json_extract_string(s, '$.place.country'), 1, 50) AS country,
+  substr(json_extract_string(s, '$.place.country_code'), 1, 50) AS country_code,
+  substr(json_extract_string(s, '$.user.location'), 1, 50) AS location
+FROM p
+"""

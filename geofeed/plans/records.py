@@ -237,3 +237,19 @@ SELECT id,
   count(*) AS copies
 FROM p GROUP BY id
 """
+
+LATE_POSTS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", try(decode(value)) AS s FROM topic_records),
+p AS (
+  SELECT json_extract(s, '$.id')::BIGINT AS id, "partition", "offset", "timestamp", s FROM r
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.id') IN ('UBIGINT', 'BIGINT')),
+f AS (SELECT id, min("timestamp") AS "timestamp", arg_min(s, ("timestamp", "partition", "offset")) AS s FROM p GROUP BY id),
+t AS (SELECT id, "timestamp", json_extract_string(s, '$.created_at') AS c FROM f),
+e AS (SELECT id, "timestamp",
+        coalesce(timezone('UTC', try_strptime(c, '%Y-%m-%d %H:%M:%S')),
+                 CASE WHEN regexp_matches(c, '^[A-Za-z]{3} ') THEN try_strptime(substr(c, 5), '%b %d %H:%M:%S %z %Y') END) AS event_time
+      FROM t)
+SELECT id, event_time, "timestamp", (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM e WHERE event_time IS NOT NULL AND (epoch_us("timestamp") - epoch_us(event_time)) > 600000000
+"""

@@ -40,6 +40,13 @@ CHECKS = {
     "most_active_accounts": (analytics.most_active_accounts, analytics.MOST_ACTIVE_ACCOUNTS_SQL),
     "mention_edges": (analytics.mention_edges, analytics.MENTION_EDGES_SQL),
     "dedupe_resent_posts": (records.dedupe_resent_posts, records.DEDUPE_RESENT_POSTS_SQL),
+    "collided_event_times": (posts.collided_event_times, posts.COLLIDED_EVENT_TIMES_SQL),
+    "filter_keywords": (posts.filter_keywords, posts.FILTER_KEYWORDS_SQL),
+    "fit_column_widths": (posts.fit_column_widths, posts.FIT_COLUMN_WIDTHS_SQL),
+    "hashtag_counts_daily": (analytics.hashtag_counts_daily, analytics.HASHTAG_COUNTS_DAILY_SQL),
+    "top_hashtags_daily": (analytics.top_hashtags_daily, analytics.TOP_HASHTAGS_DAILY_SQL),
+    "posts_per_hour_country": (analytics.posts_per_hour_country, analytics.POSTS_PER_HOUR_COUNTRY_SQL),
+    "late_posts": (records.late_posts, records.LATE_POSTS_SQL),
 }
 
 
@@ -50,6 +57,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
