@@ -6,14 +6,13 @@ plain batch job, so streaming and batch runs store the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geofeed.operators import filters, serving
 from geofeed.operators.posts import SERVING_PATHS, posts
 from geofeed.sinks.serving import new_keys_only, read_served, write_served
+from geofeed.session import read_existing
 from geofeed.sources.topic import spread
 
 
@@ -56,9 +55,8 @@ def serve_batch(
             collided = serving.collided_keys(shaped)
             collided.write.mode("append").parquet(collided_path)
         winners = serving.unique_by_key(shaped).drop("candidates", "id").persist()
-        fresh = winners
-        if os.path.exists(served_path) or not served_path.startswith("/"):
-            fresh = new_keys_only(winners, read_served(spark, served_path))
+        stored = read_existing(lambda: read_served(spark, served_path))
+        fresh = winners if stored is None else new_keys_only(winners, stored)
         write_served(serving.fit_column_widths(fresh), served_path)
         winners.unpersist()
     finally:
@@ -72,10 +70,7 @@ def serve_by_id_batch(records: DataFrame, table_path: str, code: str = "UA") ->
     """
     spark = records.sparkSession
     shaped = serving.fit_column_widths(select_posts(spread(records), "place", code).dropDuplicates(["id"]))
-    try:
-        stored = spark.read.parquet(table_path).select("id")
+    stored = read_existing(lambda: spark.read.parquet(table_path).select("id"))
+    if stored is not None:
         shaped = shaped.join(stored, "id", "left_anti")
-    except Exception as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     shaped.write.mode("append").parquet(table_path)

@@ -6,6 +6,9 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,6 +29,20 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_archive(spark, table_path(data_dir, "topic_records"))
 
 
+def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The frame ``read()`` returns, or None when the table it reads does not exist yet.
+
+    Works for any file system Spark reads (local, HDFS, object stores), since
+    it relies on Spark's own path check.
+    """
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 

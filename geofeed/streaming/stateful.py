@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geofeed.session import read_existing
+
 
 def hourly_counts(posts_df: DataFrame, time_col: str = "event_time", delay: str = "1 hour") -> DataFrame:
     """Distinct posts per event-time hour, each hour closed once the watermark passes it.
@@ -31,12 +33,9 @@ def append_unseen(batch: DataFrame, path: str, key: Sequence[str], fmt: str = "p
     """
     fresh = batch.dropDuplicates(list(key))
     spark = batch.sparkSession
-    try:
-        stored = spark.read.format(fmt).load(path).select(*key)
+    stored = read_existing(lambda: spark.read.format(fmt).load(path).select(*key))
+    if stored is not None:
         fresh = fresh.join(stored, list(key), "left_anti")
-    except Exception as err:  # nothing stored before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
     fresh = fresh.persist()
     fresh.write.mode("append").format(fmt).save(path)
     return fresh
