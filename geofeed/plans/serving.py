@@ -23,6 +23,8 @@ from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end
 
 RESTART_TIME = "2026-02-09T00:00:00+00:00"
+# Two plain decimal numbers joined by one comma, as the point column holds them.
+DECIMAL_PAIR = r"^-?\d+(\.\d+)?,-?\d+(\.\d+)?$"
 BACKFILL_DAY = "2026-02-04"
 
 
@@ -168,7 +170,7 @@ def audit_served_table(spark: SparkSession, data_dir: str, code: str = "UA") ->
         F.when(F.exists(F.array(*[F.length(c) > SERVING_WIDTHS[c] for c in narrow]), lambda x: x), F.lit("column_width")),
         F.when(F.unix_micros("event_time") % 1_000_000 != 0, F.lit("fraction")),
         F.when(~F.coalesce(F.col("country_code") == code, F.lit(False)) & ~F.coalesce(F.col("location") == code, F.lit(False)), F.lit("no_match")),
-        F.when(F.col("coordinates").isNotNull() & ~F.col("coordinates").rlike(r"^-?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?,-?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"), F.lit("coordinates_form")),
+        F.when(F.col("coordinates").isNotNull() & ~F.col("coordinates").rlike(DECIMAL_PAIR), F.lit("coordinates_form")),
     ]
     flagged = stored.select("event_time", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
     return flagged.distinct()

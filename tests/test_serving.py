@@ -90,7 +90,7 @@ def test_audit(spark, dataset):
     import re
 
     d, _, _, served = dataset
-    num = re.compile(r"^-?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$")
+    num = re.compile(r"^-?\d+(\.\d+)?$")
     want = set()
     for t, row in served.items():
         _, screen, text, tags, coords, country, code, loc = row
