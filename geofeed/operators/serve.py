@@ -21,7 +21,7 @@ def select_posts(records: DataFrame, match: str = "place", code: str = "UA") ->
 
     ``match='place'`` keeps posts whose place country code is ``code``;
     ``match='profile'`` keeps posts whose author's profile location is
-    exactly ``code``, the literal rule of the original job.
+    exactly ``code``.
     """
     rows = posts(records, *SERVING_PATHS)
     if match == "place":

@@ -93,7 +93,7 @@ def flatten_serving_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's seven preview columns of each distinct post."""
+    """The seven preview columns (the serving paths without text) of each distinct post."""
     paths = [p for p in SERVING_PATHS if p != "text"]
     return flatten_preview(distinct_posts(_records(spark, data_dir), *paths))
 

@@ -87,7 +87,7 @@ def serve_place_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_profile_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The literal rule: posts whose author profile location is exactly UA."""
+    """Profile rule: posts whose author profile location is exactly UA, appended like the main job."""
     return stream_serving(spark, data_dir, "profile", "serve_profile_location")
 
 

@@ -77,7 +77,7 @@ def _show_and_keep(path: str, key, columns, rows: int = 20):
 
 
 def preview_place_country(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:
-    """Notebook preview: posts placed in ``code`` printed per micro-batch as seven raw columns.
+    """Console preview: posts placed in ``code`` printed per micro-batch as seven raw columns.
 
     One row per topic record, so a post re-sent at another offset shows
     twice; nothing is parsed, cut or deduplicated beyond repeated archive rows.
