@@ -170,3 +170,27 @@ SELECT landed_file, line_number,
   nullif(parts[42], '') AS country_code, nullif(parts[56], '') AS hashtags
 FROM f
 """
+
+
+def ingest_to_topic(
+    spark: SparkSession,
+    landing: str,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    fraction: float | None = None,
+    terms=None,
+    options: dict | None = None,
+):
+    """Producer job on a live broker: watch a landing folder and publish posts inside the box.
+
+    Landed files are read whole and split into numbered lines; posts inside
+    the watched box (optionally sampled or keyword-matched) are published
+    unchanged, without a key and with a ``source`` header, at least once.
+    The checkpoint records which files were read. Returns the streaming query.
+    """
+    from geofeed.sinks.topic import publish_topic as publish
+    from geofeed.sources.topic import read_landed_files
+
+    kept = box_feed(read_landed_files(spark, landing, streaming=True), fraction=fraction, terms=terms)
+    return publish(kept.withColumn("headers", source_header()), servers, topic, checkpoint, options)

@@ -209,3 +209,32 @@ def serving_health_daily(spark: SparkSession, data_dir: str, code: str = "UA") -
         F.count("is_stored").alias("stored"),
         (F.count("*") - F.count("is_stored")).alias("new_keys"),
     )
+
+
+def serve_from_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    served: str,
+    checkpoint: str,
+    match: str = "place",
+    starting: str = "latest",
+    options: dict | None = None,
+):
+    """The main job on a live broker: topic records in, new keyed rows appended to the serving table.
+
+    ``starting`` is 'earliest', 'latest' or a per-partition offset map (see
+    :func:`geofeed.sources.starting_offsets_json`, fed by
+    :func:`geofeed.operators.offsets.resume_positions` to resume from a
+    consumer group's commits). The checkpoint takes precedence over
+    ``starting`` on restarts. Returns the streaming query.
+    """
+    from geofeed.sources.topic import read_topic
+
+    source = read_topic(spark, servers, topic, starting=starting, options=options)
+    return for_each_batch(
+        source,
+        lambda batch, _epoch: serve_batch(batch, served, match=match, collided_path=served.rstrip("/") + "-collided"),
+        checkpoint,
+        available_now=False,
+    )
