@@ -6,7 +6,7 @@ plain batch job, so streaming and batch runs store the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geofeed.operators import filters, serving
@@ -49,18 +49,20 @@ def serve_batch(
     """
     spark = records.sparkSession
     shaped = select_posts(spread(records), match, code).where(F.col("event_time").isNotNull()).dropDuplicates(["id"])
-    shaped = shaped.persist()
+    # One shuffle by event_time ranks every post against the others sharing
+    # its time: the lowest id is kept, the rest are the collided posts.
+    ranked = shaped.withColumn("kept_id", F.min("id").over(Window.partitionBy("event_time"))).persist()
     try:
         if collided_path:
-            collided = serving.collided_keys(shaped)
-            collided.write.mode("append").parquet(collided_path)
-        winners = serving.unique_by_key(shaped).drop("candidates", "id").persist()
+            ranked.where(F.col("id") != F.col("kept_id")).select("id", "event_time", "kept_id").write.mode(
+                "append"
+            ).parquet(collided_path)
+        winners = ranked.where(F.col("id") == F.col("kept_id")).drop("id", "kept_id")
         stored = read_existing(lambda: read_served(spark, served_path))
         fresh = winners if stored is None else new_keys_only(winners, stored)
         write_served(serving.fit_column_widths(fresh), served_path)
-        winners.unpersist()
     finally:
-        shaped.unpersist()
+        ranked.unpersist()
 
 
 def serve_by_id_batch(records: DataFrame, table_path: str, code: str = "UA") -> None:
