@@ -16,7 +16,7 @@ from geofeed.functions.time import parse_event_time, utc_hour
 from geofeed.operators import filters, offsets
 from geofeed.operators.posts import SERVING_PATHS, flatten_preview, posts
 from geofeed.schemas import ENVELOPE
-from geofeed.session import read_records, run_dir, table_path
+from geofeed.session import read_existing, read_records, run_dir, table_path
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end, write_files
 from geofeed.streaming.stateful import append_changes, append_unseen, hourly_counts, latest_changes
@@ -29,6 +29,17 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_stream(spark, table_path(data_dir, "topic_records"))
 
 
+def run_hourly_counts(spark: SparkSession, archive: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Stream an archive through the watermarked hourly counts into ``out`` and read them back."""
+    rows = posts(archive_stream(spark, archive, max_files=max_files), "created_at").select(
+        "id", parse_event_time("created_at").alias("event_time")
+    )
+    counts = hourly_counts(rows.where(F.col("event_time").isNotNull()))
+    run_to_end(write_files(counts, out, checkpoint))
+    written = read_existing(lambda: spark.read.parquet(out))
+    return written if written is not None else spark.createDataFrame([], "hour timestamp, posts bigint")
+
+
 def hourly_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct-post counts per event-time hour with a one-hour watermark.
 
@@ -37,11 +48,7 @@ def hourly_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFram
     stops are not in the output.
     """
     base = run_dir(spark, "hourly_counts_with_watermark")
-    rows = posts(_archive(spark, data_dir), "created_at").select("id", parse_event_time("created_at").alias("event_time"))
-    counts = hourly_counts(rows.where(F.col("event_time").isNotNull()))
-    out = os.path.join(base, "counts")
-    run_to_end(write_files(counts, out, os.path.join(base, "checkpoint")))
-    return spark.read.parquet(out)
+    return run_hourly_counts(spark, table_path(data_dir, "topic_records"), os.path.join(base, "counts"), os.path.join(base, "checkpoint"))
 
 
 def posts_per_hour_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import brute
@@ -57,3 +58,32 @@ def test_hourly_country_stream_equals_batch(spark, sf001):
     stream = {(r.hour, r.country_code): r.posts for r in St.posts_per_hour_country(spark, sf001).collect()}
     batch = {(r.hour, r.country_code): r.posts for r in analytics.posts_per_hour_country(spark, sf001).collect()}
     assert stream == batch and len(stream) > 0
+
+
+def test_hourly_watermark_over_many_batches(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    # The archive is cut into six files by record time, oldest first, so the
+    # stream sees one file per micro-batch in arrival order and posts that
+    # arrive after their hour closed are dropped.
+    table = pq.read_table(f"{sf001}/topic_records.parquet")
+    table = table.sort_by([("timestamp", "ascending")])
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    size = -(-table.num_rows // 6)
+    for k in range(6):
+        path = archive / f"part-{k:02d}.parquet"
+        pq.write_table(table.slice(k * size, size), path)
+        os.utime(path, (1_700_000_000 + k * 60, 1_700_000_000 + k * 60))
+    assert pc.sum(pc.is_null(table["timestamp"])).as_py() == 0
+    got = {_utc(r.hour): r.posts for r in St.run_hourly_counts(spark, str(archive), str(tmp_path / "out"), str(tmp_path / "cp"), max_files=1).collect()}
+    posts = brute.distinct_posts(brute.table(sf001, "topic_records"))
+    times = [t for t in (brute.event_time(o.get("created_at")) for o in posts.values()) if t is not None]
+    exact = Counter(brute.hour(t) for t in times)
+    final_watermark = max(times) - dt.timedelta(hours=1)
+    assert got
+    assert all(h + dt.timedelta(hours=1) <= final_watermark for h in got)
+    assert all(0 < n <= exact[h] for h, n in got.items())
+    closed = sum(n for h, n in exact.items() if h + dt.timedelta(hours=1) <= final_watermark)
+    assert sum(got.values()) >= 0.9 * closed
