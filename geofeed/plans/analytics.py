@@ -242,3 +242,17 @@ t AS (SELECT id, json_extract_string(s, '$.place.country_code') AS country_code,
 SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour, country_code, count(*) AS posts
 FROM t WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+# Unicode white space, spelled out for engines whose \\s is ASCII only.
+UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+REPEATED_TEXTS_SQL = f"""
+WITH {DUCKDB_POSTS},
+k AS (
+  SELECT id, json_extract(s, '$.user.id')::BIGINT AS user_id,
+    lower(regexp_replace(regexp_replace(nfc_normalize(json_extract_string(s, '$.text')),
+      '{UNICODE_SPACE_CLASS}+', ' ', 'g'), '^ | $', '', 'g')) AS text_key
+  FROM p WHERE json_extract_string(s, '$.text') IS NOT NULL)
+SELECT text_key, count(*) AS posts, count(DISTINCT user_id) AS authors
+FROM k GROUP BY text_key HAVING count(*) >= 3 OR count(DISTINCT user_id) >= 2
+"""

@@ -47,6 +47,7 @@ CHECKS = {
     "top_hashtags_daily": (analytics.top_hashtags_daily, analytics.TOP_HASHTAGS_DAILY_SQL),
     "posts_per_hour_country": (analytics.posts_per_hour_country, analytics.POSTS_PER_HOUR_COUNTRY_SQL),
     "late_posts": (records.late_posts, records.LATE_POSTS_SQL),
+    "repeated_texts": (analytics.repeated_texts, analytics.REPEATED_TEXTS_SQL),
 }
 
 
