@@ -256,3 +256,13 @@ k AS (
 SELECT text_key, count(*) AS posts, count(DISTINCT user_id) AS authors
 FROM k GROUP BY text_key HAVING count(*) >= 3 OR count(DISTINCT user_id) >= 2
 """
+
+TRENDING_HASHTAGS_SLIDING_SQL = f"""
+WITH {DUCKDB_TAGS},
+w AS (
+  SELECT id, hashtag,
+    time_bucket(INTERVAL 15 MINUTE, timezone('UTC', event_time)) - INTERVAL 15 MINUTE * k AS window_start
+  FROM tagged, range(4) AS r(k)
+  WHERE event_time IS NOT NULL AND hashtag IS NOT NULL)
+SELECT window_start, hashtag, count(DISTINCT id) AS posts FROM w GROUP BY 1, 2
+"""

@@ -48,6 +48,7 @@ CHECKS = {
     "posts_per_hour_country": (analytics.posts_per_hour_country, analytics.POSTS_PER_HOUR_COUNTRY_SQL),
     "late_posts": (records.late_posts, records.LATE_POSTS_SQL),
     "repeated_texts": (analytics.repeated_texts, analytics.REPEATED_TEXTS_SQL),
+    "trending_hashtags_sliding": (analytics.trending_hashtags_sliding, analytics.TRENDING_HASHTAGS_SLIDING_SQL),
 }
 
 
