@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import graph, timelines
 from geofeed.operators.posts import posts
+from geofeed.plans.posts import DUCKDB_POSTS, duckdb_event_time
 from geofeed.session import cut_lineage, read_records
 
 
@@ -49,3 +50,20 @@ def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(rows.dropDuplicates(["id"]))
     edges = graph.mention_edges(rows).withColumnRenamed("posts", "weight")
     return graph.rank_nodes(graph.author_nodes(rows), edges)
+
+
+# DuckDB statement of the sessions job, used to check it.
+AUTHOR_SESSIONS_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, json_extract(s, '$.user.id')::BIGINT AS user_id,
+        {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time
+      FROM p WHERE json_type(s, '$.user.id') IN ('UBIGINT', 'BIGINT')),
+g AS (SELECT user_id, event_time,
+        CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+               OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= INTERVAL 30 MINUTE
+             THEN 1 ELSE 0 END AS starts
+      FROM t WHERE event_time IS NOT NULL),
+n AS (SELECT user_id, event_time, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS posts
+FROM n GROUP BY user_id, session
+"""

@@ -266,3 +266,11 @@ w AS (
   WHERE event_time IS NOT NULL AND hashtag IS NOT NULL)
 SELECT window_start, hashtag, count(DISTINCT id) AS posts FROM w GROUP BY 1, 2
 """
+
+HASHTAG_PAIRS_SQL = f"""
+WITH {DUCKDB_TAGS},
+t AS (SELECT DISTINCT id, hashtag FROM tagged WHERE hashtag IS NOT NULL)
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
+FROM t a JOIN t b ON a.id = b.id AND a.hashtag < b.hashtag
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -253,3 +253,19 @@ e AS (SELECT id, "timestamp",
 SELECT id, event_time, "timestamp", (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 AS lag_seconds
 FROM e WHERE event_time IS NOT NULL AND (epoch_us("timestamp") - epoch_us(event_time)) > 600000000
 """
+
+PAYLOAD_QUALITY_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value, try(decode(value)) AS s FROM topic_records),
+k AS (
+  SELECT "timestamp",
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+         WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'corrupt'
+         WHEN json_type(s, '$.id') IS NULL OR json_type(s, '$.id') = 'NULL' THEN 'other'
+         WHEN json_type(s, '$.id') IN ('UBIGINT', 'BIGINT') THEN 'post'
+         ELSE 'corrupt' END AS status
+  FROM r)
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS records,
+  count(*) FILTER (WHERE status = 'post') AS posts, count(*) FILTER (WHERE status = 'empty') AS empty,
+  count(*) FILTER (WHERE status = 'corrupt') AS corrupt, count(*) FILTER (WHERE status = 'other') AS other
+FROM k GROUP BY 1
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from geofeed.plans import analytics, landed, models, posts, records, serving
+from geofeed.plans import activity, analytics, landed, models, posts, records, serving
 
 TABLES = ["topic_records", "landed_feed", "delimited_feed", "served_posts", "consumer_offsets", "rated_posts"]
 
@@ -49,6 +49,9 @@ CHECKS = {
     "late_posts": (records.late_posts, records.LATE_POSTS_SQL),
     "repeated_texts": (analytics.repeated_texts, analytics.REPEATED_TEXTS_SQL),
     "trending_hashtags_sliding": (analytics.trending_hashtags_sliding, analytics.TRENDING_HASHTAGS_SLIDING_SQL),
+    "hashtag_pairs": (analytics.hashtag_pairs, analytics.HASHTAG_PAIRS_SQL),
+    "author_sessions": (activity.author_sessions, activity.AUTHOR_SESSIONS_SQL),
+    "payload_quality_hourly": (records.payload_quality_hourly, records.PAYLOAD_QUALITY_HOURLY_SQL),
 }
 
 
