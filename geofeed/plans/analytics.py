@@ -274,3 +274,17 @@ SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
 FROM t a JOIN t b ON a.id = b.id AND a.hashtag < b.hashtag
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+LATEST_ACCOUNT_PROFILES_SQL = f"""
+WITH {DUCKDB_POSTS}
+SELECT json_extract(s, '$.user.id')::BIGINT AS user_id,
+  arg_max(json_extract_string(s, '$.user.screen_name'), id) AS screen_name,
+  arg_max(json_extract_string(s, '$.user.name'), id) AS name,
+  arg_max(json_extract_string(s, '$.user.location'), id) AS location,
+  arg_max(TRY_CAST(json_extract(s, '$.user.followers_count') AS BIGINT), id) AS followers_count,
+  arg_max(TRY_CAST(json_extract(s, '$.user.statuses_count') AS BIGINT), id) AS statuses_count,
+  arg_max(TRY_CAST(json_extract(s, '$.user.verified') AS BOOLEAN), id) AS verified,
+  max(id) AS last_post_id
+FROM p WHERE json_type(s, '$.user.id') IN ('UBIGINT', 'BIGINT')
+GROUP BY 1
+"""

@@ -334,3 +334,11 @@ SELECT id,
   substr(json_extract_string(s, '$.user.location'), 1, 50) AS location
 FROM p
 """
+
+BOX_OR_UNLOCATED_COUNTRY_SQL = f"""
+WITH {DUCKDB_POSTS},
+f AS (SELECT id, s, {DUCKDB_POINT} AS pt FROM p)
+SELECT id, coalesce(len(pt) >= 2, false) AS located FROM f
+WHERE coalesce({DUCKDB_IN_BOX}, false)
+   OR (NOT coalesce(len(pt) >= 2, false) AND json_extract_string(s, '$.place.country_code') = 'UA')
+"""

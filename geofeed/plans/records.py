@@ -269,3 +269,19 @@ SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS rec
   count(*) FILTER (WHERE status = 'corrupt') AS corrupt, count(*) FILTER (WHERE status = 'other') AS other
 FROM k GROUP BY 1
 """
+
+QUARANTINE_BAD_PAYLOADS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", value, try(decode(value)) AS s FROM topic_records),
+k AS (
+  SELECT "partition", "offset", "timestamp", value,
+    CASE WHEN value IS NULL THEN 'null'
+         WHEN octet_length(value) = 0 THEN 'empty'
+         WHEN s IS NULL THEN 'invalid_utf8'
+         WHEN NOT json_valid(s) THEN 'malformed_json'
+         WHEN json_type(s) <> 'OBJECT' THEN 'not_object'
+         WHEN json_type(s, '$.id') IS NULL OR json_type(s, '$.id') = 'NULL' THEN 'no_id'
+         WHEN json_type(s, '$.id') IN ('UBIGINT', 'BIGINT') THEN NULL
+         ELSE 'bad_id' END AS reason
+  FROM r)
+SELECT "partition", "offset", "timestamp", reason, value FROM k WHERE reason IS NOT NULL
+"""

@@ -52,6 +52,9 @@ CHECKS = {
     "hashtag_pairs": (analytics.hashtag_pairs, analytics.HASHTAG_PAIRS_SQL),
     "author_sessions": (activity.author_sessions, activity.AUTHOR_SESSIONS_SQL),
     "payload_quality_hourly": (records.payload_quality_hourly, records.PAYLOAD_QUALITY_HOURLY_SQL),
+    "latest_account_profiles": (analytics.latest_account_profiles, analytics.LATEST_ACCOUNT_PROFILES_SQL),
+    "box_or_unlocated_country": (posts.box_or_unlocated_country, posts.BOX_OR_UNLOCATED_COUNTRY_SQL),
+    "quarantine_bad_payloads": (records.quarantine_bad_payloads, records.QUARANTINE_BAD_PAYLOADS_SQL),
 }
 
 
