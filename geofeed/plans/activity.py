@@ -67,3 +67,18 @@ n AS (SELECT user_id, event_time, sum(starts) OVER (PARTITION BY user_id ORDER B
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS posts
 FROM n GROUP BY user_id, session
 """
+
+ACCOUNT_LOCATION_HISTORY_SQL = f"""
+WITH {DUCKDB_POSTS},
+t AS (SELECT id, json_extract(s, '$.user.id')::BIGINT AS user_id, json_extract_string(s, '$.user.location') AS location,
+        {duckdb_event_time("json_extract_string(s, '$.created_at')")} AS event_time
+      FROM p WHERE json_type(s, '$.user.id') IN ('UBIGINT', 'BIGINT')),
+g AS (SELECT *,
+        CASE WHEN row_number() OVER w > 1 AND lag(location) OVER w IS NOT DISTINCT FROM location THEN 0 ELSE 1 END AS starts
+      FROM t WHERE event_time IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_time, id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, id ROWS UNBOUNDED PRECEDING) AS period FROM g),
+per AS (SELECT user_id, period, any_value(location) AS location, min(event_time) AS valid_from, count(*) AS posts
+        FROM n GROUP BY user_id, period)
+SELECT user_id, location, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY period) AS valid_to, posts FROM per
+"""

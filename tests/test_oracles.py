@@ -55,6 +55,7 @@ CHECKS = {
     "latest_account_profiles": (analytics.latest_account_profiles, analytics.LATEST_ACCOUNT_PROFILES_SQL),
     "box_or_unlocated_country": (posts.box_or_unlocated_country, posts.BOX_OR_UNLOCATED_COUNTRY_SQL),
     "quarantine_bad_payloads": (records.quarantine_bad_payloads, records.QUARANTINE_BAD_PAYLOADS_SQL),
+    "account_location_history": (activity.account_location_history, activity.ACCOUNT_LOCATION_HISTORY_SQL),
 }
 
 
