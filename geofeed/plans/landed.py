@@ -194,3 +194,29 @@ def ingest_to_topic(
 
     kept = box_feed(read_landed_files(spark, landing, streaming=True), fraction=fraction, terms=terms)
     return publish(kept.withColumn("headers", source_header()), servers, topic, checkpoint, options)
+
+DELIMITED_TO_SERVED_SQL = r"""
+WITH f AS (
+  SELECT landed_file, line_number, string_split(regexp_replace(value, '\r$', ''), ',') AS parts FROM delimited_feed),
+n AS (
+  SELECT landed_file, line_number,
+    TRY_CAST(nullif(parts[2], '') AS BIGINT) AS id,
+    nullif(parts[1], '') AS c,
+    nullif(parts[16], '') AS screen_name, nullif(parts[4], '') AS text,
+    replace(nullif(parts[56], ''), ';', ',') AS hashtags, replace(nullif(parts[37], ''), ';', ',') AS coordinates,
+    nullif(parts[41], '') AS country, nullif(parts[42], '') AS country_code, nullif(parts[19], '') AS location
+  FROM f),
+t AS (
+  SELECT *, coalesce(
+      CASE WHEN regexp_matches(c, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$') THEN timezone('UTC', try_strptime(c, '%Y-%m-%dT%H:%M:%SZ')) END,
+      CASE WHEN regexp_matches(c, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN timezone('UTC', try_strptime(c, '%Y-%m-%d %H:%M:%S')) END,
+      CASE WHEN regexp_matches(c, '^[A-Za-z]{3} ') THEN try_strptime(substr(c, 5), '%b %d %H:%M:%S %z %Y') END) AS event_time
+  FROM n WHERE country_code = 'UA'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY event_time ORDER BY id IS NULL, id, landed_file, line_number) AS rn
+  FROM t WHERE event_time IS NOT NULL)
+SELECT event_time, substr(screen_name, 1, 50) AS screen_name, substr(text, 1, 200) AS text,
+  substr(hashtags, 1, 50) AS hashtags, substr(coordinates, 1, 50) AS coordinates, substr(country, 1, 50) AS country,
+  substr(country_code, 1, 50) AS country_code, substr(location, 1, 50) AS location
+FROM r WHERE rn = 1
+"""

@@ -342,3 +342,29 @@ SELECT id, coalesce(len(pt) >= 2, false) AS located FROM f
 WHERE coalesce({DUCKDB_IN_BOX}, false)
    OR (NOT coalesce(len(pt) >= 2, false) AND json_extract_string(s, '$.place.country_code') = 'UA')
 """
+
+REJECT_OVERWIDE_ROWS_SQL = f"""
+WITH {DUCKDB_POSTS},
+v AS (
+  SELECT id,
+    json_extract_string(s, '$.user.screen_name') AS screen_name,
+    json_extract_string(s, '$.text') AS text,
+    CASE WHEN json_type(s, '$.entities.hashtags') = 'ARRAY'
+         THEN array_to_string(json_extract_string(s, '$.entities.hashtags[*].text'), ',') END AS hashtags,
+    array_to_string(CAST({DUCKDB_POINT} AS VARCHAR[]), ',') AS coordinates,
+    json_extract_string(s, '$.place.country') AS country,
+    json_extract_string(s, '$.place.country_code') AS country_code,
+    json_extract_string(s, '$.user.location') AS location
+  FROM p WHERE json_extract_string(s, '$.place.country_code') = 'UA'),
+o AS (
+  SELECT id, list_filter([
+      CASE WHEN length(screen_name) > 50 THEN 'screen_name' END,
+      CASE WHEN length(text) > 200 THEN 'text' END,
+      CASE WHEN length(hashtags) > 50 THEN 'hashtags' END,
+      CASE WHEN length(coordinates) > 50 THEN 'coordinates' END,
+      CASE WHEN length(country) > 50 THEN 'country' END,
+      CASE WHEN length(country_code) > 50 THEN 'country_code' END,
+      CASE WHEN length(location) > 50 THEN 'location' END], lambda c: c IS NOT NULL) AS over_columns
+  FROM v)
+SELECT id, over_columns FROM o WHERE len(over_columns) > 0
+"""

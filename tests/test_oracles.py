@@ -56,6 +56,8 @@ CHECKS = {
     "box_or_unlocated_country": (posts.box_or_unlocated_country, posts.BOX_OR_UNLOCATED_COUNTRY_SQL),
     "quarantine_bad_payloads": (records.quarantine_bad_payloads, records.QUARANTINE_BAD_PAYLOADS_SQL),
     "account_location_history": (activity.account_location_history, activity.ACCOUNT_LOCATION_HISTORY_SQL),
+    "reject_overwide_rows": (posts.reject_overwide_rows, posts.REJECT_OVERWIDE_ROWS_SQL),
+    "delimited_to_served": (landed.delimited_to_served, landed.DELIMITED_TO_SERVED_SQL),
 }
 
 
