@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,43 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
 def text_key() -> F.Column:
     """128-bit digest of the column ``text``; null and empty texts share one."""
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: tuple[int, int]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Whole texts, labels and weights of a bounded sample of labelled documents.
+
+    At most ``rows[v]`` documents of label ``v`` are taken, in the order of a
+    hash of their id. Each carries a weight that restores the labels' shares.
+    Rows without an id, text or label are left out.
+    """
+    labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    share = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    parts = [labels.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows[v]) for v in (0, 1)]
+    wanted = parts[0].unionByName(parts[1]).collect()
+    chosen = docs.sparkSession.createDataFrame(wanted, "doc_id long, label int").dropDuplicates(["doc_id"])
+    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").collect()
+    found.sort(key=lambda r: (r["doc_id"], r["text"]))
+    y = np.array([r["label"] for r in found], float)
+    weight = np.array([share[v] / max(1, (y == v).sum()) for v in y])
+    return [r["text"] for r in found], y, weight / max(weight.mean(), 1e-9) if len(y) else weight
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Coefficients, the intercept last, of a logistic regression by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x))])
+    beta = np.zeros(x.shape[1])
+    penalty = ridge * np.eye(len(beta))
+    penalty[-1, -1] = 0.01
+
+    def loss(b: np.ndarray) -> float:
+        return float(weight @ (np.logaddexp(0, x @ b) - y * (x @ b)) + b @ penalty @ b / 2)
+
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + penalty, x.T @ (weight * (y - p)) - penalty @ beta)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta += step
+        if np.abs(step).max() < 1e-8:
+            break
+    return beta
