@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from geofeed.session import read_table
 
+#: Different words that a task counts before it passes its counts on.
+PENDING_WORDS = 300_000
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` in ``data_dir``."""
@@ -80,3 +84,26 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
         if np.abs(step).max() < 1e-8:
             break
     return beta
+
+
+def count_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]]) -> DataFrame:
+    """``word, n``: how often ``split`` yields each word over all whole texts.
+
+    A task adds up its own words and passes them on whenever ``PENDING_WORDS``
+    differ, so its memory does not grow with the vocabulary.
+    """
+
+    def table(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                seen.update(split(text))
+                if len(seen) > PENDING_WORDS:
+                    yield table(seen)
+                    seen = Counter()
+        yield table(seen)
+
+    return map_batches(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

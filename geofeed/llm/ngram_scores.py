@@ -13,7 +13,6 @@ that every document holds adds one entry per document to its bucket.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import documents, map_batches, shared_value
+from geofeed.llm.frames import count_words, documents, map_batches, shared_value
 
 #: Words with an own id; all rarer words share id 0 and never form a known pair.
 VOCABULARY = (1 << 16) - 1
 BACKOFF = 0.4
-#: Words that a task counts before it passes its counts on.
-PENDING_WORDS = 300_000
 
 
 def tokens(text: str | None) -> list[str]:
@@ -38,25 +35,6 @@ def tokens(text: str | None) -> list[str]:
     return text.split()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over all whole texts; tasks add up their own words first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(tokens(text))
-                if len(seen) > PENDING_WORDS:
-                    yield table(seen)
-                    seen = Counter()
-        yield table(seen)
-
-    def table(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-    return map_batches(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def pack_pairs(docs: DataFrame, ids, counts: np.ndarray, total: int, buckets: int) -> DataFrame:
     """Explode documents into word pairs, packed by bucket for each slice of documents.
 
@@ -108,7 +86,7 @@ def backoff_scores(docs: DataFrame, least_count: int = 2) -> DataFrame:
     texts have no words, a score of 0 and no mean.
     """
     spark = docs.sparkSession
-    words = word_counts(docs)
+    words = count_words(docs, tokens)
     top = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     total = words.agg(F.sum("n")).first()[0] or 0
     counts = np.array([total - sum(r["n"] for r in top), *(r["n"] for r in top)], np.int64)
