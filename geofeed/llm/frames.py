@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.session import read_table
+from geofeed.session import cut_lineage, read_table
 
 #: Different words that a task counts before it passes its counts on.
 PENDING_WORDS = 300_000
@@ -107,3 +107,22 @@ def count_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]]) -
         yield table(seen)
 
     return map_batches(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def common_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]], most: int) -> tuple[list[tuple[str, int]], int]:
+    """The commonest words with their counts, ``most`` at most, and the sum of all words' counts.
+
+    They are all words from some count on, found from how many words there are
+    of each magnitude, so that only they reach the driver.
+    """
+    words = cut_lineage(count_words(docs, split))
+    magnitude = F.floor(F.log2("n") * 8)
+    levels = words.groupBy(magnitude.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    least, held = float("inf"), 0
+    for level in sorted(levels, key=lambda r: -r["level"]):
+        held += level["words"]
+        if held > most:
+            break
+        least = level["level"]
+    found = words.where(magnitude >= least).collect() if least < float("inf") else []
+    return sorted(((r["word"], r["n"]) for r in found), key=lambda w: (-w[1], w[0])), sum(r["n"] for r in levels)

@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofeed.llm.components import connected_components
-from geofeed.llm.frames import count_words, documents, map_batches, shared_value, text_key
+from geofeed.llm.frames import common_words, documents, map_batches, shared_value, text_key
 from geofeed.session import cut_lineage
 
 SHINGLE = 5
 #: A pair of similarity 0.8 meets in a band with a probability of 0.998.
 BANDS, ROWS = 12, 4
 DRAWS = BANDS * ROWS
-#: Words with an own document frequency; all rarer ones share that of the last.
+#: Words with an own document frequency at most; all rarer ones share that of the last.
 VOCABULARY = 1 << 16
 #: Rows of random numbers; a shingle's hash names its row.
 TABLE = 1 << 13
@@ -123,12 +123,12 @@ class Sampler:
 
 def rarity(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Inverse document frequencies of the commonest words, by hash, and that of all others."""
-    top = count_words(docs, different_words).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    top, held = common_words(docs, different_words, VOCABULARY)
     total = docs.count()
-    hashes = np.array([xxhash.xxh64_intdigest(r["word"]) for r in top], np.uint64)
-    idf = np.log((total + 1) / np.array([r["n"] for r in top], float)) + 0.1
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word, _ in top], np.uint64)
+    idf = np.log((total + 1) / np.array([n for _, n in top], float)) + 0.1
     order = np.argsort(hashes)
-    return hashes[order], idf[order], float(idf[-1]) if len(top) == VOCABULARY else float(np.log(total + 1) + 0.1)
+    return hashes[order], idf[order], float(idf[-1]) if held > sum(n for _, n in top) else float(np.log(total + 1) + 0.1)
 
 
 def signatures(docs: DataFrame, frequencies) -> DataFrame:

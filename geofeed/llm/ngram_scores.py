@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import count_words, documents, map_batches, shared_value
+from geofeed.llm.frames import common_words, documents, map_batches, shared_value
 
-#: Words with an own id; all rarer words share id 0 and never form a known pair.
+#: Words with an own id at most; all rarer words share id 0 and never form a known pair.
 VOCABULARY = (1 << 16) - 1
 BACKOFF = 0.4
 
@@ -86,12 +86,10 @@ def backoff_scores(docs: DataFrame, least_count: int = 2) -> DataFrame:
     texts have no words, a score of 0 and no mean.
     """
     spark = docs.sparkSession
-    words = count_words(docs, tokens)
-    top = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    total = words.agg(F.sum("n")).first()[0] or 0
-    counts = np.array([total - sum(r["n"] for r in top), *(r["n"] for r in top)], np.int64)
+    top, total = common_words(docs, tokens, VOCABULARY)
+    counts = np.array([total - sum(n for _, n in top), *(n for _, n in top)], np.int64)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = pack_pairs(docs, shared_value(docs, [r["word"] for r in top]), counts, total, buckets)
+    packed = pack_pairs(docs, shared_value(docs, [word for word, _ in top]), counts, total, buckets)
 
     def score(table: pa.Table) -> pa.Table:
         rows = table.to_pydict()
