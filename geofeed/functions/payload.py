@@ -41,6 +41,16 @@ def decode_text(value) -> Column:
     return F.make_valid_utf8(raw_text(value))
 
 
+def _wrapped(value) -> Column:
+    """The payload inside an object that goes on behind it: only a payload without further text leaves that object valid."""
+    return F.concat(F.lit('{"payload":'), raw_text(value), F.lit(',"whole":true}'))
+
+
+def is_json(value) -> Column:
+    """True for one complete JSON value with nothing behind it."""
+    return F.try_parse_json(_wrapped(value)).isNotNull()
+
+
 def parse_payload(value, schema: T.StructType) -> Column:
     """Parse payload bytes against ``schema`` (a struct of post fields).
 
@@ -48,8 +58,18 @@ def parse_payload(value, schema: T.StructType) -> Column:
     the parser rejected. A wrongly typed field other than ``id`` only nulls that
     field, so a post with one bad counter still parses.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.from_json(raw_text(value), with_corrupt, _JSON_OPTIONS)
+    wrapper = T.StructType([
+        T.StructField("payload", schema), T.StructField("whole", T.BooleanType()), T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ])
+
+    def unwrap(parsed: Column) -> Column:
+        cut = parsed["whole"].isNull() | parsed[CORRUPT_COLUMN].isNotNull()
+        fields = [parsed["payload"][f.name].alias(f.name) for f in schema.fields]
+        post = F.struct(*fields, F.when(cut, raw_text(value)).alias(CORRUPT_COLUMN))
+        return F.when(parsed["payload"].isNotNull(), post)
+
+    # A lambda's argument is evaluated once, however many fields are read from it.
+    return F.transform(F.array(F.from_json(_wrapped(value), wrapper, _JSON_OPTIONS)), unwrap)[0]
 
 
 def is_post(value, parsed) -> Column:
@@ -63,7 +83,7 @@ def is_post(value, parsed) -> Column:
     """
     parsed = _col(parsed)
     text = raw_text(value)
-    well_formed = parsed[CORRUPT_COLUMN].isNull() | F.try_parse_json(text).isNotNull()
+    well_formed = parsed[CORRUPT_COLUMN].isNull() | is_json(value)
     return F.coalesce(F.is_valid_utf8(text) & parsed["id"].isNotNull() & well_formed, F.lit(False))
 
 
@@ -104,7 +124,7 @@ def quarantine_reason(value, parsed) -> Column:
         .when(F.length(value) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
         .when(is_post(value, parsed), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit("malformed_json"))
+        .when(~F.coalesce(is_json(value), F.lit(False)), F.lit("malformed_json"))
         .when(~F.ltrim(text).startswith("{"), F.lit("not_object"))
         .when(_id_is_bad(value), F.lit("bad_id"))
         .otherwise(F.lit("no_id"))

@@ -30,7 +30,7 @@ POSITIONS = {
 
 def _fields(value: str = "value"):
     # One trailing carriage return is dropped, then every comma splits.
-    return F.split(F.regexp_replace(F.col(value), "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(F.col(value), r"\r\z", ""), ",", -1)
 
 
 def parse_delimited(df: DataFrame, positions: dict[str, int] = POSITIONS, keep=("landed_file", "line_number")) -> DataFrame:

@@ -68,7 +68,7 @@ def rank_nodes(
     ranks = cut_lineage(names.join(has_out, "name", "left").select(
         "name", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score")
     ))
-    base = (1.0 - damping) / n
+    base, cached = (1.0 - damping) / n, []
     # The mass held by nodes without out-edges feeds every node; it is taken
     # in the same action that checks convergence, one job per round.
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
@@ -85,23 +85,30 @@ def rank_nodes(
             )
         )
         nxt = cut_lineage(nxt) if i % cut_every == 0 else nxt.persist()
+        cached.append(nxt)
         stats = nxt.agg(
             F.max(F.abs(F.col("score") - F.col("prev"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks.unpersist()
+        if len(cached) > 1:
+            cached.pop(0).unpersist()
         ranks = nxt.drop("prev")
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] <= tolerance:
             break
-    return ranks.select("name", "score")
+    else:
+        raise RuntimeError(f"ranks still move by more than {tolerance} after {max_rounds} rounds")
+    ranks = cut_lineage(ranks.select("name", "score"))
+    cached.pop().unpersist()
+    return ranks
 
 
-def thread_roots(posts_df: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(posts_df: DataFrame) -> DataFrame:
     """``id, root_id, depth, replies_to`` for every post by pointer jumping.
 
     A post's parent is the post its ``in_reply_to_status_id`` names when that
-    post is present. Each round every post jumps to its pointer's pointer, so
+    post is present and has a smaller id: ids grow with time, so nothing replies
+    to a later post, and replies cannot run in a circle. Each round every post jumps to its pointer's pointer, so
     a chain of length L resolves in about log2(L) rounds of one join each.
     A very popular root only appears on the small side of each join, and
     adaptive execution splits the skewed side.
@@ -109,13 +116,14 @@ def thread_roots(posts_df: DataFrame, max_rounds: int = 64) -> DataFrame:
     rows = posts_df.select("id", F.col("in_reply_to_status_id").alias("replies_to")).dropDuplicates(["id"])
     present = rows.select(F.col("id").alias("replies_to"), F.lit(True).alias("_present"))
     linked = rows.join(present, "replies_to", "left")
+    earlier = F.col("_present") & (F.col("replies_to") < F.col("id"))
     state = linked.select(
         "id", "replies_to",
-        F.when(F.col("_present"), F.col("replies_to")).alias("ptr"),
-        F.when(F.col("_present"), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
+        F.when(earlier, F.col("replies_to")).alias("ptr"),
+        F.when(earlier, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
     )
     state = cut_lineage(state)
-    for i in range(max_rounds):
+    while True:
         hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("depth").alias("next_depth"))
         active = state.where(F.col("ptr").isNotNull()).join(hop, "ptr").where(F.col("next_ptr").isNotNull())
         if active.limit(1).count() == 0:

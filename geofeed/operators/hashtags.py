@@ -19,7 +19,7 @@ def occurrences(posts_df: DataFrame, keep=("id",), tags: str = "entities.hashtag
     records; rows are made distinct on the kept columns plus the hashtag.
     """
     exploded = posts_df.select(*keep, F.explode(F.col(tags)["text"]).alias("raw"))
-    exploded = exploded.where(F.col("raw").isNotNull()).distinct()
+    exploded = exploded.where(F.col("raw").isNotNull())
     return exploded.select(*keep, normalize_tag("raw").alias("hashtag")).distinct()
 
 

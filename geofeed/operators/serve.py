@@ -6,14 +6,15 @@ plain batch job, so streaming and batch runs store the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import os
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geofeed.operators import filters, serving
 from geofeed.operators.posts import SERVING_PATHS, posts
 from geofeed.sinks.serving import new_keys_only, read_served, write_served
-from geofeed.session import read_existing
-from geofeed.sources.topic import spread
+from geofeed.session import cut_lineage, read_existing
 
 
 def select_posts(records: DataFrame, match: str = "place", code: str = "UA") -> DataFrame:
@@ -33,6 +34,28 @@ def select_posts(records: DataFrame, match: str = "place", code: str = "UA") ->
     return serving.shape_serving(rows, keep=["id"])
 
 
+def store_winners(shaped: DataFrame, served_path: str, collided_path: str | None = None) -> None:
+    """Append one post per new event_time, the one with the lowest id, to the table at ``served_path``.
+
+    ``shaped`` has serving rows with ``id``. Keys already stored are skipped and
+    values cut to the widths, so a replay appends nothing. With
+    ``collided_path`` that folder then holds every post that lost its time to
+    another, once.
+    """
+    spark = shaped.sparkSession
+    shaped = cut_lineage(shaped.where(F.col("event_time").isNotNull()).dropDuplicates(["id"]))
+    # A partly combined minimum: a time that very many posts share is no task's alone.
+    winners = cut_lineage(serving.unique_by_key(shaped))
+    if collided_path:
+        kept = winners.where("candidates > 1").select("event_time", F.col("id").alias("kept_id"))
+        lost = shaped.select("id", "event_time").join(kept, "event_time").where(F.col("id") != F.col("kept_id"))
+        lost.select("id", "event_time", "kept_id").write.mode("overwrite").parquet(collided_path)
+    winners = winners.drop("id", "candidates")
+    stored = read_existing(lambda: read_served(spark, served_path))
+    fresh = winners if stored is None else new_keys_only(winners, stored)
+    write_served(serving.fit_column_widths(fresh), served_path)
+
+
 def serve_batch(
     records: DataFrame,
     served_path: str,
@@ -40,29 +63,13 @@ def serve_batch(
     code: str = "UA",
     collided_path: str | None = None,
 ) -> None:
-    """Append the batch's new keys to the serving table at ``served_path``.
+    """Serve the posts among ``records`` at once; see :func:`store_winners`."""
+    store_winners(select_posts(records, match, code), served_path, collided_path)
 
-    Keeps posts with a readable event_time, one per event_time (the lowest
-    id), skips keys already stored, cuts values to the widths and appends.
-    Posts dropped because another post had the same event_time are written
-    to ``collided_path`` when given. Replaying a batch appends nothing new.
-    """
-    spark = records.sparkSession
-    shaped = select_posts(spread(records), match, code).where(F.col("event_time").isNotNull()).dropDuplicates(["id"])
-    # One shuffle by event_time ranks every post against the others sharing
-    # its time: the lowest id is kept, the rest are the collided posts.
-    ranked = shaped.withColumn("kept_id", F.min("id").over(Window.partitionBy("event_time"))).persist()
-    try:
-        if collided_path:
-            ranked.where(F.col("id") != F.col("kept_id")).select("id", "event_time", "kept_id").write.mode(
-                "append"
-            ).parquet(collided_path)
-        winners = ranked.where(F.col("id") == F.col("kept_id")).drop("id", "kept_id")
-        stored = read_existing(lambda: read_served(spark, served_path))
-        fresh = winners if stored is None else new_keys_only(winners, stored)
-        write_served(serving.fit_column_widths(fresh), served_path)
-    finally:
-        ranked.unpersist()
+
+def log_candidates(records: DataFrame, epoch: int, path: str, match: str = "place", code: str = "UA") -> None:
+    """Keep a micro-batch's candidate posts in a folder of its own, which a replay writes again."""
+    select_posts(records, match, code).write.mode("overwrite").parquet(os.path.join(path, f"batch={epoch}"))
 
 
 def serve_by_id_batch(records: DataFrame, table_path: str, code: str = "UA") -> None:
@@ -71,7 +78,7 @@ def serve_by_id_batch(records: DataFrame, table_path: str, code: str = "UA") ->
     event_time may be null here; posts sharing an event_time are all kept.
     """
     spark = records.sparkSession
-    shaped = serving.fit_column_widths(select_posts(spread(records), "place", code).dropDuplicates(["id"]))
+    shaped = serving.fit_column_widths(select_posts(records, "place", code).dropDuplicates(["id"]))
     stored = read_existing(lambda: spark.read.parquet(table_path).select("id"))
     if stored is not None:
         shaped = shaped.join(stored, "id", "left_anti")

@@ -7,6 +7,8 @@ place) never gathers unaggregated rows in one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from geofeed.functions.time import parse_event_time, utc_day, utc_hour
 from geofeed.operators import hashtags as H
 from geofeed.operators.posts import posts
 from geofeed.plans.posts import DUCKDB_IN_BOX, DUCKDB_POINT, DUCKDB_POSTS, duckdb_event_time
-from geofeed.session import cut_lineage, read_records
+from geofeed.session import cut_lineage, read_records, run_dir, store
 
 POINT = "coordinates.coordinates"
 
@@ -75,8 +77,10 @@ def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per hashtag over one-hour windows starting every fifteen minutes."""
     rows = _timed_posts(spark, data_dir, "entities.hashtags").select("id", "event_time", "entities")
     occ = H.occurrences(rows, keep=("id", "event_time"))
-    windowed = occ.select(F.window("event_time", "1 hour", "15 minutes").start.alias("window_start"), "hashtag", "id")
-    return windowed.distinct().groupBy("window_start", "hashtag").agg(F.count("*").alias("posts"))
+    # Posts are counted per quarter of an hour; only those counts are copied into the four windows around them.
+    quarters = occ.groupBy(F.window("event_time", "15 minutes").start.alias("quarter"), "hashtag").agg(F.count("*").alias("posts"))
+    starts = F.explode(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.timestamp_add("MINUTE", -15 * i, F.col("quarter"))))
+    return quarters.select(starts.alias("window_start"), "hashtag", "posts").groupBy("window_start", "hashtag").agg(F.sum("posts").alias("posts"))
 
 
 def top_hashtags_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -158,13 +162,20 @@ def distinct_authors_daily_approx(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
-def latest_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per author from the post with the greatest id by that author."""
-    from geofeed.operators.profiles import latest_profiles
+def latest_account_profiles(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """One profile per author from the post with the greatest id by that author.
+
+    The profiles are merged into the table at ``stored``, if given, and the
+    result is written as the new table.
+    """
+    from geofeed.operators.profiles import latest_profiles, upsert_profiles
 
     fields = ("user.id", "user.screen_name", "user.name", "user.location", "user.followers_count",
               "user.statuses_count", "user.verified")
-    return latest_profiles(posts(_records(spark, data_dir), *fields))
+    profiles = latest_profiles(posts(_records(spark, data_dir), *fields))
+    if stored:
+        profiles = upsert_profiles(spark.read.parquet(stored), profiles)
+    return store(profiles, os.path.join(run_dir(spark, "latest_account_profiles"), "profiles"))
 
 
 

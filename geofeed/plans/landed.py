@@ -6,16 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geofeed.functions.geo import in_box
-from geofeed.functions.payload import is_post
+from geofeed.functions.payload import decode_text, is_json, is_post
 from geofeed.operators.posts import with_parsed
 from geofeed.functions.text import DEFAULT_TERMS
 from geofeed.operators import delimited, filters, serving
 from geofeed.schemas import SERVING_COLUMNS, post_schema
-from geofeed.session import read_table, run_dir, table_path
+from geofeed.session import cut_lineage, read_existing, read_table, run_dir, store, table_path
+from geofeed.sinks.serving import new_keys_only, read_served, store_copy, write_served
 from geofeed.sinks.topic import source_header
-from geofeed.sources.topic import read_landed_table
+from geofeed.sources.topic import LANDING_FILE, archive_stream, file_lines, read_landed_table
 from geofeed.streaming.runner import run_to_end, write_files
 
 POINT = "coordinates.coordinates"
@@ -106,7 +108,7 @@ def landed_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = (
         F.when(F.col("value").rlike(r"^(?U)\s*$"), F.lit("blank"))
         .when(is_post("value", "post"), F.lit("post"))
-        .when(F.try_parse_json("value").isNotNull(), F.lit("other"))
+        .when(is_json("value"), F.lit("other"))
         .otherwise(F.lit("broken"))
     )
     rows = parsed.select("landed_file", kind.alias("kind"), F.col("post.id").alias("id"))
@@ -121,6 +123,43 @@ def landed_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landed_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every landing file, numbered, as decoded text.
+
+    The files are streamed and the checkpoint knows which were read, so a later
+    run over the same folder takes up only new ones.
+    """
+    base = run_dir(spark, "landed_files_to_lines")
+    files = archive_stream(spark, table_path(data_dir, "landing_files"), LANDING_FILE)
+    lines = file_lines(files).withColumn("value", decode_text("value"))
+    run_to_end(write_files(lines, os.path.join(base, "lines"), os.path.join(base, "checkpoint")))
+    return spark.read.schema(lines.schema).parquet(os.path.join(base, "lines"))
+
+
+_ID = T.StructType([T.StructField("id", T.LongType())])
+# What a landed line holds of a post, or of a notice that withdraws one.
+WITHDRAWN = T.StructType([
+    *_ID.fields, T.StructField("user", _ID), T.StructField("text", T.StringType()),
+    T.StructField("delete", T.StructType([T.StructField("status", _ID)])),
+])
+
+
+def standing_posts(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``id, user_id, text`` of the posts among ``lines`` and ``stored`` that no delete notice among ``lines`` names."""
+    parsed = cut_lineage(with_parsed(lines.select("value"), WITHDRAWN).select(is_post("value", "post").alias("is_post"), "post"))
+    posts = parsed.where("is_post").select("post.id", F.col("post.user.id").alias("user_id"), "post.text")
+    if stored is not None:
+        posts = posts.unionByName(stored.select("id", "user_id", "text"))
+    gone = parsed.where("post.delete.status.id is not null").select(F.col("post.delete.status.id").alias("id")).distinct()
+    return posts.join(gone, "id", "left_anti").dropDuplicates(["id"])
+
+
+def remove_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed posts that their authors have not withdrawn, written as a table."""
+    lines = file_lines(read_table(spark, data_dir, "landing_files"))
+    return store(standing_posts(lines), os.path.join(run_dir(spark, "remove_deleted_posts"), "posts"))
+
+
 def parse_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line split on commas, with the fields at the fixed positions named."""
     parsed = delimited.parse_delimited(read_table(spark, data_dir, "delimited_feed"))
@@ -128,15 +167,18 @@ def parse_delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delimited_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines whose field count is not 56, or header lines, with the problem found."""
-    return delimited.field_check(read_table(spark, data_dir, "delimited_feed"))
+    """Quarantine of export lines whose field count is not 56, or header lines, with the problem found."""
+    flagged = delimited.field_check(read_table(spark, data_dir, "delimited_feed"))
+    return store(flagged, os.path.join(run_dir(spark, "delimited_field_check"), "quarantine"))
 
 
 def delimited_to_served(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:
     """Export lines placed in ``code`` shaped for the serving table, one per event_time.
 
     Per event_time the line with the smallest integer id wins, then the
-    smallest (landed_file, line_number); values are cut to the widths.
+    smallest (landed_file, line_number); values are cut to the widths. Rows
+    whose event_time is not stored yet are appended to a copy of the served
+    table in the job's folder; all shaped rows are returned.
     """
     shaped = delimited.shape_delimited(delimited.parse_delimited(read_table(spark, data_dir, "delimited_feed")))
     kept = shaped.where((F.col("country_code") == code) & F.col("event_time").isNotNull())
@@ -145,7 +187,16 @@ def delimited_to_served(spark: SparkSession, data_dir: str, code: str = "UA") ->
         *[c for c in SERVING_COLUMNS if c != "event_time"],
     )
     best = kept.groupBy("event_time").agg(F.min(order).alias("b")).select("event_time", "b.*")
-    return serving.fit_column_widths(best.select(*SERVING_COLUMNS))
+    base = run_dir(spark, "delimited_to_served")
+    rows = store(serving.fit_column_widths(best.select(*SERVING_COLUMNS)), os.path.join(base, "shaped"))
+    served = os.path.join(base, "served")
+    stored = read_existing(lambda: read_table(spark, data_dir, "served_posts"))
+    if stored is not None:
+        store_copy(stored, served)
+        write_served(new_keys_only(rows, read_served(spark, served)), served)
+    else:
+        write_served(rows, served)
+    return rows
 
 
 # DuckDB statements of the delimited-export jobs, used to check them.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from geofeed.functions.text import DEFAULT_TERMS, matched_terms
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import filters, serving
 from geofeed.operators.posts import SERVING_PATHS, distinct_posts, flatten_preview, flatten_serving, posts
-from geofeed.session import read_records, read_table
+from geofeed.session import cut_lineage, read_records, read_table, run_dir, store
 
 POINT = "coordinates.coordinates"
 
@@ -125,11 +127,17 @@ def fit_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_overwide_rows(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:
-    """Posts placed in ``code`` whose shaped values exceed the serving widths."""
+    """Posts placed in ``code`` whose shaped values exceed the serving widths.
+
+    They are written to a quarantine table with the columns at fault; the other
+    posts go to a served table beside it.
+    """
     rows = filters.filter_place_country(posts(_records(spark, data_dir), *SERVING_PATHS), code)
-    shaped = serving.shape_serving(rows, keep=["id"]).drop("event_time")
-    _, rejected = serving.reject_overwide_rows(shaped)
-    return rejected.select("id", "over_columns").dropDuplicates(["id"])
+    shaped = cut_lineage(serving.shape_serving(rows, keep=["id"]).dropDuplicates(["id"]))
+    fitting, rejected = serving.reject_overwide_rows(shaped)
+    base = run_dir(spark, "reject_overwide_rows")
+    store(serving.unique_by_key(fitting).drop("id", "candidates"), os.path.join(base, "served"))
+    return store(rejected.select("id", "over_columns"), os.path.join(base, "quarantine"))
 
 
 def place_profile_rule_diff(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from geofeed.functions.time import utc_day
 from geofeed.operators import offsets, serving
-from geofeed.operators.serve import select_posts, serve_batch, serve_by_id_batch
+from geofeed.operators.serve import log_candidates, select_posts, serve_batch, serve_by_id_batch, store_winners
 from geofeed.schemas import SERVING_COLUMNS, SERVING_WIDTHS
-from geofeed.session import read_records, read_table, run_dir, table_path
+from geofeed.session import read_existing, read_records, read_table, run_dir, table_path
 from geofeed.sinks.serving import read_served, reset_table, store_copy
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end
@@ -41,7 +41,7 @@ def _new_rows(spark: SparkSession, base: str, stored: DataFrame) -> DataFrame:
     return table.join(stored.select("event_time"), "event_time", "left_anti")
 
 
-def start_serving_stream(
+def run_serving_stream(
     spark: SparkSession,
     archive: str,
     served: str,
@@ -49,21 +49,20 @@ def start_serving_stream(
     match: str = "place",
     collided: str | None = None,
     max_files: int | None = None,
-    available_now: bool = True,
-):
-    """Start the serving stream over an archived topic folder (or file).
+) -> None:
+    """Serve all of an archived topic, a folder or a file, that ``checkpoint`` has not seen yet.
 
-    Each micro-batch goes through :func:`serve_batch`; the checkpoint makes a
-    restart resume after the last finished batch, and a replayed batch
-    appends nothing twice. Returns the streaming query.
+    Each micro-batch logs its candidate posts beside the checkpoint. Once the
+    run has caught up, the post with the lowest id wins each event_time among
+    all that were logged, so how the records were cut into batches does not
+    matter. A restart resumes after the last finished batch.
     """
+    candidates = checkpoint.rstrip("/") + "-candidates"
     source = archive_stream(spark, archive, max_files=max_files)
-    return for_each_batch(
-        source,
-        lambda batch, _epoch: serve_batch(batch, served, match=match, collided_path=collided),
-        checkpoint,
-        available_now=available_now,
-    )
+    run_to_end(for_each_batch(source, lambda batch, epoch: log_candidates(batch, epoch, candidates, match), checkpoint))
+    logged = read_existing(lambda: spark.read.parquet(candidates))
+    if logged is not None:
+        store_winners(logged.drop("batch"), served, collided)
 
 
 def stream_serving(spark: SparkSession, data_dir: str, match: str, job: str) -> DataFrame:
@@ -73,11 +72,10 @@ def stream_serving(spark: SparkSession, data_dir: str, match: str, job: str) ->
     table. Returns the rows this run added.
     """
     base, stored = _fresh_table(spark, data_dir, job)
-    query = start_serving_stream(
+    run_serving_stream(
         spark, table_path(data_dir, "topic_records"), os.path.join(base, "served"),
         os.path.join(base, "checkpoint"), match=match, collided=os.path.join(base, "collided"),
     )
-    run_to_end(query)
     return _new_rows(spark, base, stored)
 
 
@@ -234,7 +232,7 @@ def serve_from_topic(
     source = read_topic(spark, servers, topic, starting=starting, options=options)
     return for_each_batch(
         source,
-        lambda batch, _epoch: serve_batch(batch, served, match=match, collided_path=served.rstrip("/") + "-collided"),
+        lambda batch, epoch: serve_batch(batch, served, match=match, collided_path=f"{served.rstrip('/')}-collided/batch={epoch}"),
         checkpoint,
         available_now=False,
     )

@@ -16,6 +16,7 @@ from geofeed.functions.time import parse_event_time, utc_hour
 from geofeed.operators import filters, offsets
 from geofeed.operators.posts import SERVING_PATHS, flatten_preview, posts
 from geofeed.schemas import ENVELOPE
+from geofeed.sinks import console
 from geofeed.session import read_existing, read_records, run_dir, table_path
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end, write_files
@@ -73,12 +74,9 @@ def posts_per_hour_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_changes(spark.read.parquet(changes), ["hour", "country_code"])
 
 
-def _show_and_keep(path: str, key, columns, rows: int = 20):
+def _show_and_keep(path: str, key, columns):
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = append_unseen(batch, path, key)
-        print(f"Batch {epoch}: {fresh.count()} new rows")
-        fresh.select(*columns).show(rows, truncate=False)
-        fresh.unpersist()
+        console.write_console(append_unseen(batch, epoch, path, key).select(*columns))
 
     return handle
 
@@ -128,13 +126,12 @@ def read_topic_records(spark: SparkSession, data_dir: str, starting: str = "earl
         raise ValueError("starting must be 'earliest' or 'latest'")
     table = os.path.join(base, "records")
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        append_unseen(batch.select(*ENVELOPE.names), table, RECORD_KEY).unpersist()
+    def handle(batch: DataFrame, epoch: int) -> None:
+        append_unseen(batch.select(*ENVELOPE.names), epoch, table, RECORD_KEY)
 
     run_to_end(for_each_batch(stream, handle, os.path.join(base, "checkpoint")))
-    if not os.path.exists(table):
-        return spark.createDataFrame([], ENVELOPE)
-    return spark.read.schema(ENVELOPE).parquet(table)
+    stored = read_existing(lambda: spark.read.schema(ENVELOPE).parquet(table))
+    return spark.createDataFrame([], ENVELOPE) if stored is None else stored.select(*ENVELOPE.names)
 
 
 def write_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +148,9 @@ def write_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     index = os.path.join(base, "index")
     text = os.path.join(base, "text")
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        fresh = append_unseen(batch, index, RECORD_KEY)
-        fresh.select("value", "partition").write.mode("append").partitionBy("partition").text(text)
-        fresh.unpersist()
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fresh = append_unseen(batch, epoch, index, RECORD_KEY).select("value", "partition")
+        fresh.write.mode("overwrite").partitionBy("partition").text(os.path.join(text, f"batch={epoch}"))
 
     run_to_end(for_each_batch(rows, handle, os.path.join(base, "checkpoint")))
     return spark.read.parquet(index).select("partition", "offset", "value")

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic ``topic_records`` in ``data_dir``, spread over the cluster's slots."""
+    """The archived topic ``topic_records`` in ``data_dir``."""
     from geofeed.sources.topic import read_topic_archive
 
     return read_topic_archive(spark, table_path(data_dir, "topic_records"))
@@ -75,3 +75,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "geofeed", "rdd-checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return what is read back from it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, Row
 
-def write_console(df: DataFrame, checkpoint: str | None = None, rows: int = 20, truncate: bool = False):
-    """Print new rows in append mode; a batch frame is shown once.
 
-    Returns the streaming query for a streaming frame. Only the rows shown
-    travel to the driver.
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print every row on a line of its own, its values parted by tabs."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
+def write_console(df: DataFrame, checkpoint: str | None = None):
+    """Print every new row; a batch frame is printed once.
+
+    The tasks print their own rows, so none of them travels to the driver: on a
+    cluster they appear in the executors' standard output. Returns the
+    streaming query for a streaming frame.
     """
     if not df.isStreaming:
-        df.show(rows, truncate=truncate)
+        df.foreachPartition(print_rows)
         return None
-    writer = df.writeStream.format("console").outputMode("append")
-    writer = writer.option("numRows", rows).option("truncate", str(truncate).lower())
+    writer = df.writeStream.foreachBatch(lambda batch, _epoch: batch.foreachPartition(print_rows))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()

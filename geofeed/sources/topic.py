@@ -7,7 +7,6 @@ source runs unchanged on the live topic or on the archive.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,23 @@ LANDED = T.StructType([
 ])
 
 
+LANDING_FILE = T.StructType([T.StructField("landed_file", T.StringType()), T.StructField("content", T.BinaryType())])
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``landed_file, line_number, value``: the bytes of each line of whole files.
+
+    Only a line feed ends a line; one carriage return before it, or before the
+    file's end, is not part of the line. Nothing follows a last line feed.
+    """
+    # Latin-1 maps every byte to one character and back, so invalid UTF-8 survives the split.
+    pieces = F.split(F.decode("content", "ISO-8859-1"), "\n", -1)
+    lines = files.select("landed_file", F.posexplode(pieces).alias("at", "line"), F.size(pieces).alias("pieces"))
+    lines = lines.where((F.col("at") < F.col("pieces") - 1) | (F.col("line") != ""))
+    value = F.encode(F.regexp_replace("line", r"\r\z", ""), "ISO-8859-1")
+    return lines.select("landed_file", (F.col("at") + 1).cast("int").alias("line_number"), value.alias("value"))
+
+
 def read_topic(
     spark: SparkSession,
     servers: str,
@@ -54,32 +70,17 @@ def starting_offsets_json(positions: DataFrame, topic: str) -> str:
     return json.dumps({topic: {str(r.partition): int(r.start_offset) for r in rows}})
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A folder to watch and a file-name filter for a single-file table."""
-    if os.path.isdir(path):
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A folder to watch and a file-name filter for a single-file table, on any file system Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
         return path, None
-    return os.path.dirname(path) or ".", os.path.basename(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has task slots.
-
-    Parsing payloads is the costly step, and a small archive stored as one
-    row group would otherwise parse in a single task. A large archive has far
-    more splits than slots and passes through untouched, so no shuffle is
-    added where the data is big.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots * 2)
+    return str(target.getParent() or "."), target.getName()
 
 
 def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of an archived topic (parquet files with the envelope columns)."""
-    return spread(spark.read.schema(ENVELOPE).parquet(path))
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def archive_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELOPE, max_files: int | None = None) -> DataFrame:
@@ -88,7 +89,7 @@ def archive_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELO
     ``path`` is a folder or a single file. The stream's checkpoint records
     which files were read, so a restart neither repeats nor skips one.
     """
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,21 +26,21 @@ def hourly_counts(posts_df: DataFrame, time_col: str = "event_time", delay: str
     return counts.select(F.col("window.start").alias("hour"), "posts")
 
 
-def append_unseen(batch: DataFrame, path: str, key: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Append the rows of ``batch`` whose key is not yet stored at ``path``; return them.
+def append_unseen(batch: DataFrame, epoch: int, path: str, key: Sequence[str]) -> DataFrame:
+    """Store the rows of ``batch`` whose key no earlier batch stored at ``path``; return them.
 
-    Rows are made unique on the key within the batch first. A replayed batch
-    appends nothing twice, which turns the at-least-once delivery of a
-    re-run micro-batch into exactly-once storage for a single writer.
+    Rows are made unique on the key first. Each micro-batch has a folder of its
+    own, which a replay writes again with the same rows. So whatever else a
+    batch writes from the returned rows is complete after a replay as well.
     """
-    fresh = batch.dropDuplicates(list(key))
     spark = batch.sparkSession
-    stored = read_existing(lambda: spark.read.format(fmt).load(path).select(*key))
+    fresh = batch.dropDuplicates(list(key))
+    stored = read_existing(lambda: spark.read.parquet(path).where(F.col("batch") != epoch).select(*key))
     if stored is not None:
         fresh = fresh.join(stored, list(key), "left_anti")
-    fresh = fresh.persist()
-    fresh.write.mode("append").format(fmt).save(path)
-    return fresh
+    folder = os.path.join(path, f"batch={epoch}")
+    fresh.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(fresh.schema).parquet(folder)
 
 
 def append_changes(path: str, batch_column: str = "batch_id"):

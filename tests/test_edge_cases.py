@@ -162,7 +162,7 @@ def test_empty_micro_batch_and_replay(spark, tmp_path):
 
     def handle(batch, epoch):
         seen.append(epoch)
-        append_unseen(batch, table, ["partition", "offset"]).unpersist()
+        append_unseen(batch, epoch, table, ["partition", "offset"])
 
     for _ in range(2):
         run_to_end(for_each_batch(archive_stream(spark, str(src)), handle, str(tmp_path / "cp")))

@@ -87,3 +87,34 @@ def test_hourly_watermark_over_many_batches(spark, sf001, tmp_path):
     assert all(0 < n <= exact[h] for h, n in got.items())
     closed = sum(n for h, n in exact.items() if h + dt.timedelta(hours=1) <= final_watermark)
     assert sum(got.values()) >= 0.9 * closed
+
+
+def test_console_prints_every_row(capsys):
+    from geofeed.sinks.console import print_rows
+
+    print_rows([(i, "text") for i in range(50)])
+    assert capsys.readouterr().out.splitlines() == [f"{i}\ttext" for i in range(50)]
+
+
+def test_replayed_batch_completes_what_a_failure_left_out(spark, tmp_path):
+    from geofeed.streaming.stateful import append_unseen
+
+    rows = lambda *ids: spark.createDataFrame([(i, f"line {i}") for i in ids], "id long, value string")
+    path = str(tmp_path / "index")
+    append_unseen(rows(1, 2), 0, path, ["id"])
+    append_unseen(rows(2, 3, 3), 1, path, ["id"])  # the job fails here, before it writes anything else
+    assert [r.id for r in append_unseen(rows(2, 3, 3), 1, path, ["id"]).collect()] == [3]
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_streams_read_folders_named_by_uri(spark, sf001, tmp_path):
+    from geofeed.sources.topic import archive_stream
+    from geofeed.streaming.runner import run_to_end, write_files
+
+    archive = tmp_path / "archive"
+    table = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    table.repartition(3).write.parquet(str(archive))
+    for k, path in enumerate((str(archive), archive.as_uri(), f"file://{sf001}/topic_records.parquet")):
+        out = str(tmp_path / f"out{k}")
+        run_to_end(write_files(archive_stream(spark, path), out, (tmp_path / f"cp{k}").as_uri()))
+        assert spark.read.parquet(out).count() == table.count()
