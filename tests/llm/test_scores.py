@@ -51,9 +51,9 @@ def test_toxicity_sees_through_disguises(spark, make_docs, odd_rows):
     assert odd.where(toxicity(odd, model)["score"] < 0.5).count() == len(odd_rows)
 
 
-def test_backoff_scores_match_plain_counts(make_docs, odd_rows):
-    found = {r["doc_id"]: r for r in backoff_scores(make_docs(odd_rows)).collect()}
-    words = [(i, tokens(t)) for i, t in odd_rows]
+def plain_scores(rows):
+    """The scores by counts held in memory."""
+    words = [(i, tokens(t)) for i, t in rows]
     single = Counter(w for _, ws in words for w in ws)
     pairs = Counter(p for _, ws in words for p in zip(ws, ws[1:]))
     total, wanted = sum(single.values()), Counter()
@@ -61,6 +61,11 @@ def test_backoff_scores_match_plain_counts(make_docs, odd_rows):
         for before, word in zip([None, *ws], ws):
             seen = pairs[before, word]
             wanted[i] += math.log(seen / single[before] if seen >= 2 else BACKOFF * single[word] / total)
+    return wanted
+
+
+def test_backoff_scores_match_plain_counts(make_docs, odd_rows):
+    found, wanted = {r["doc_id"]: r for r in backoff_scores(make_docs(odd_rows)).collect()}, plain_scores(odd_rows)
     assert set(found) == {i for i, _ in odd_rows}
     for i, row in found.items():
         assert math.isclose(row["log_score"], wanted[i], abs_tol=1e-6)
@@ -68,6 +73,16 @@ def test_backoff_scores_match_plain_counts(make_docs, odd_rows):
     assert backoff_scores(make_docs([])).count() == 0
 
 
+def test_backoff_scores_count_every_word_of_a_large_vocabulary(make_docs):
+    # Invented words, more than have a short id; some pairs of rare ones repeat, others do not.
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{rng.randrange(90_000)} the w{(w := rng.randrange(90_000))} x{w} y{w % 7}" for _ in range(500))) for i in range(150)]
+    found, wanted = backoff_scores(make_docs(rows)).collect(), plain_scores(rows)
+    assert len({w for _, t in rows for w in t.split()}) > 1 << 16 and len(found) == len(rows)
+    for row in found:
+        assert math.isclose(row["log_score"], wanted[row["doc_id"]], abs_tol=1e-6)
+
+
 def test_list_entries_count_while_in_force(spark):
     day = lambda d: datetime(2025, d // 100, d % 100)
     entries = [
