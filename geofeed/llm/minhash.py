@@ -7,9 +7,10 @@ probability equal to their weighted Jaccard similarity. Documents whose draws
 agree in a whole band are candidates; the similarity of their full texts
 decides.
 
-Within a band's bucket a document is only paired with the most similar one
-before it. If any earlier one is a near duplicate, so is that one: a group of n
-copies gives n - 1 pairs. Each band orders its bucket anew.
+Within a band's bucket a document is first paired with the one before it that
+shares most draws, so that a group of n copies gives n - 1 pairs. Draws only
+estimate the similarity, so documents that are still in different classes go on
+to their next candidates, until all of those are read or have joined.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ DRAWS = BANDS * ROWS
 VOCABULARY = 1 << 16
 #: Rows of random numbers; a shingle's hash names its row.
 TABLE = 1 << 13
-#: Documents of a bucket that are compared at once; larger buckets are split anew in each band.
+#: Documents of a bucket that are compared at once; larger buckets are cut into blocks.
 BLOCK = 2000
+#: Candidates that a document reads in the second pass; each further pass reads so many times more.
+WIDER = 16
 #: Share of equal draws below which a pair is not read: 48 draws show less for a similarity of 0.8 once in 10 million pairs.
 LEAST_DRAWS = 0.46
 MEMO_WORDS = 500_000
@@ -165,18 +168,53 @@ def nearest_before(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of documents that may be near duplicates, a spanning forest for each bucket."""
+def meetings(signed: DataFrame) -> DataFrame:
+    """Documents in each bucket that holds several: ``band, key, count, blocks, block, turn, doc_id, draws``."""
     rows = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = rows.groupBy("band", "key").count().where("count > 1")
-    shared = shared.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")
+    shared = shared.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     met = rows.join(shared, ["band", "key"]).join(signed.select("doc_id", "draws"), "doc_id")
     turn = F.xxhash64("doc_id", "band")
-    met = met.withColumn("turn", turn).withColumn("block", F.pmod(F.shiftright("turn", 20), F.col("blocks")).cast("int"))
-    pairs = met.groupBy("band", "key", "block").applyInArrow(nearest_before, "a long, b long")
+    return met.withColumn("turn", turn).withColumn("block", F.pmod(F.shiftright("turn", 20), F.col("blocks")).cast("int"))
+
+
+def ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair ``a, b`` once, the smaller id first."""
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
 
 
+def nearest_apart(table: pa.Table, most: int) -> pa.Table:
+    """Pair documents with the ``most`` likeliest ones of other classes; ``more`` tells that some were left.
+
+    The table is a block, or two blocks of a bucket of which only pairs across count.
+    """
+    names, part, side = (table.column(c).to_numpy() for c in ("doc_id", "part", "block"))
+    draws = np.frombuffer(b"".join(table.column("draws").to_pylist()), np.uint8).reshape(-1, DRAWS)
+    across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+    classes, members = np.unique(part, return_counts=True)
+    a, b, more = [], [], []
+    # Of two documents in different classes, one at least is outside the largest.
+    for i in np.flatnonzero(part != classes[members.argmax()]):
+        same = (draws == draws[i]).sum(axis=1)
+        fit = np.flatnonzero((same >= LEAST_DRAWS * DRAWS) & (part != part[i]) & ((side != side[i]) | (not across)))
+        best = fit[np.argsort(-same[fit], kind="stable")[:most]]
+        a += [names[i]] * len(best)
+        b += names[best].tolist()
+        more += [len(fit) > most] * len(best)
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(more, pa.bool_())], names=["a", "b", "more"])
+
+
+def candidates_apart(met: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """``a, b, more``: likely pairs that share a bucket but no class yet."""
+    classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    # The only pair of a smaller bucket is read already.
+    rows = met.where("count > 2").join(classes, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    mixed = rows.groupBy("band", "key").agg(F.min("part").alias("least"), F.max("part").alias("last")).where("least < last")
+    rows = rows.join(mixed.select("band", "key"), ["band", "key"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("band", "key", "doc_id", "part", "draws", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return rows.groupBy("band", "key", "low", "high").applyInArrow(lambda t: nearest_apart(t, most), "a long, b long, more boolean")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, class_id, kept``: documents in classes of near duplicates.
 
@@ -191,7 +229,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = cut_lineage(signatures(docs, frequencies))
     first = signed.groupBy("copy_key").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("draws").alias("draws"))
     first = cut_lineage(first)
-    pairs = cut_lineage(candidates(first.select(F.col("first").alias("doc_id"), "bands", "draws").where("bands is not null").dropDuplicates(["doc_id"])))
+    met = cut_lineage(meetings(first.select(F.col("first").alias("doc_id"), "bands", "draws").where("bands is not null").dropDuplicates(["doc_id"])))
 
     @F.arrow_udf("double")
     def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -200,10 +238,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             yield pa.array([similarity(shingles.of(x), shingles.of(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
     texts = docs.select("doc_id", "text")
-    read = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    links = read.where(alike("text_a", "text_b") >= least).select("a", "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        read = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        return read.where(alike("text_a", "text_b") >= least).select("a", "b")
+
+    seen = cut_lineage(ordered(met.groupBy("band", "key", "block").applyInArrow(nearest_before, "a long, b long")))
+    links, most, more = cut_lineage(verified(seen)), WIDER, True
+    while more:
+        found = cut_lineage(candidates_apart(met, links, most))
+        unread = cut_lineage(ordered(found).join(seen, ["a", "b"], "left_anti"))
+        links, seen = cut_lineage(links.unionByName(verified(unread))), seen.unionByName(unread)
+        most, more = most * WIDER, not found.where("more").isEmpty()
     # A doc_id whose rows hold different texts ties those texts together.
     same = signed.join(first.select("copy_key", "first"), "copy_key").select(F.col("doc_id").alias("b"), F.col("first").alias("a"))
     classes = connected_components(links.unionByName(same.where("a <> b")))

@@ -11,7 +11,7 @@ import numpy as np
 from geofeed.llm.cap_filters import near_vectors
 from geofeed.llm.components import connected_components
 from geofeed.llm.fingerprints import edited_text, likeness, with_next, with_spots
-from geofeed.llm.minhash import near_duplicates
+from geofeed.llm.minhash import Shingles, near_duplicates, rarity, similarity
 
 
 def test_next_row_and_fingerprints(make_docs, odd_rows):
@@ -43,6 +43,28 @@ def test_near_duplicate_documents(make_docs, odd_rows):
     assert near_duplicates(make_docs([])).count() == 0
 
 
+def test_classes_among_templated_documents_match_all_pairs(spark, make_docs, monkeypatch):
+    # Invented texts from one template: most pairs are just too different, and each text has one true partner.
+    monkeypatch.setattr("geofeed.llm.minhash.BLOCK", 40)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+
+    def changed(words, n):
+        words = list(words)
+        for i in rng.sample(range(200), n):
+            words[i] = rng.choice(base)
+        return words
+
+    texts = [t for _ in range(60) for t in [changed(base, 5)] for t in (t, changed(t, 2))]
+    docs = make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])
+    shingles = Shingles(rarity(docs))
+    sets = [shingles.of(" ".join(t)) for t in texts]
+    links = [(i, j) for i in range(120) for j in range(i) if similarity(sets[i], sets[j]) >= 0.8]
+    wanted = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert len(set(wanted.values())) > 20
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(docs).collect()} == {i: wanted.get(i, i) for i in range(120)}
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
