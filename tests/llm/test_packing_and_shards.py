@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -43,6 +44,18 @@ def test_neighbours_share_a_window(make_docs, tokenizer):
     assert sum(len(g) == 1 for g in groups.values()) >= len(groups) / 2
 
 
+def test_neighbours_meet_across_a_table_of_many_shards(make_docs, tokenizer):
+    # Invented texts: 20 topics with words of their own, each in 20 documents all over the table.
+    rng = random.Random(3)
+    common = "the and of with for about".split()
+    texts = [" ".join(rng.choice(common) if rng.random() < 0.5 else f"topic{i % 20}word{rng.randrange(9)}" for _ in range(60)) for i in range(400)]
+    groups = defaultdict(list)
+    for r in pack(make_docs(list(enumerate(texts))), tokenizer, window=1024, shard_docs=20).collect():
+        groups[r["sequence_id"]].append(r["doc_id"] % 20)
+    same = sum(max(map(g.count, g)) for g in groups.values())
+    assert same > 0.6 * sum(map(len, groups.values()))
+
+
 def test_shards_balance_bytes_and_keep_copies_together(make_docs, odd_rows):
     rows = shard_documents(make_docs([r for r in odd_rows if r[0] != 34]), shards=3).collect()
     assert len(rows) == len(odd_rows) - 1
