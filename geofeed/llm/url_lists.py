@@ -39,7 +39,9 @@ def validity(entries: DataFrame) -> DataFrame:
     left out.
     """
     entries = entries.where("pattern is not null and listed_at is not null")
-    entries = entries.groupBy("list_name", F.lower("pattern").alias("pattern"), "listed_at").agg(F.max("verdict").alias("verdict"))
+    # Hosts are the same in any case, paths are not.
+    pattern = F.concat(F.lower(F.substring_index("pattern", "/", 1)), F.regexp_extract("pattern", "/.*", 0))
+    entries = entries.groupBy("list_name", pattern.alias("pattern"), "listed_at").agg(F.max("verdict").alias("verdict"))
     following = F.lead("listed_at").over(W.partitionBy("list_name", "pattern").orderBy("listed_at"))
     return entries.select(
         "pattern", "list_name", "verdict", F.col("listed_at").alias("valid_from"), following.alias("valid_to")

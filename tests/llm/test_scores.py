@@ -87,17 +87,18 @@ def test_list_entries_count_while_in_force(spark):
     day = lambda d: datetime(2025, d // 100, d % 100)
     entries = [
         ("hosts", "bad.example", "block", day(110)), ("hosts", "bad.example", None, day(301)), ("hosts", "bad.example", "block", day(601)),
-        ("paths", "bad.example/news", "allow", day(201)), ("hosts", None, "block", day(101)), ("hosts", "x.example", "block", None),
+        ("paths", "bad.example/news", "allow", day(201)), ("paths", "Bad.example/Sport", "allow", day(201)), ("hosts", None, "block", day(101)), ("hosts", "x.example", "block", None),
     ]
     captures = [
         (1, "http://www.bad.example/a", day(109)), (2, "https://BAD.example:80/a?q", day(110)), (3, "http://m.bad.example/", day(228)),
         (4, "http://bad.example/a", day(301)), (5, "http://bad.example/news/1#t", day(202)), (6, "http://bad.example/newspaper", day(701)),
         (7, None, day(701)), (8, "http://bad.example/", None), (9, "", day(701)),
+        (10, "http://BAD.example/Sport/1", day(202)), (11, "http://bad.example/sport/1", day(202)),
     ]
     found = judge_captures(
         spark.createDataFrame(captures, "capture_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(entries, "list_name string, pattern string, verdict string, listed_at timestamp"),
     )
     got = {r["capture_id"]: (r["verdict"], r["n_entries"]) for r in found.orderBy(F.col("capture_id")).collect()}
-    assert got == {1: (None, 0), 2: ("block", 1), 3: ("block", 1), 4: (None, 0), 5: ("allow", 2), 6: ("block", 1), 7: (None, 0), 8: (None, 0), 9: (None, 0)}
+    assert got == {1: (None, 0), 2: ("block", 1), 3: ("block", 1), 4: (None, 0), 5: ("allow", 2), 6: ("block", 1), 7: (None, 0), 8: (None, 0), 9: (None, 0), 10: ("allow", 2), 11: ("block", 1)}
     assert judge_captures(found.select("capture_id", F.lit("").alias("url"), F.lit(None).cast("timestamp").alias("fetched_at")).limit(0), spark.createDataFrame([], "list_name string, pattern string, verdict string, listed_at timestamp")).count() == 0
