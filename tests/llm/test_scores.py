@@ -45,7 +45,7 @@ def test_toxicity_sees_through_disguises(spark, make_docs, odd_rows):
     found = docs.where("doc_id >= 300").select("doc_id", toxicity(docs, model)["score"].alias("toxic")).collect()
     assert all((r["toxic"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in found)
     scorer = Scorer(model)
-    for disguised in ("z0rgfump", "you z o r g f u m p", "zoooorgfump!", "Z.O.R.G.F.U.M.P"):
+    for disguised in ("z0rgfump", "you z o r g f u m p", "zoooorgfump!", "Z.O.R.G.F.U.M.P", "what a z o r g f u m p", "m e n o z o r g f u m p", "zoorgfump", "z0rgfump" + "!1" * 40):
         assert scorer.evidence(disguised)[0][0] > 0, disguised
     odd = make_docs(odd_rows)
     assert odd.where(toxicity(odd, model)["score"] < 0.5).count() == len(odd_rows)
