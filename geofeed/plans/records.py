@@ -14,6 +14,7 @@ from geofeed.operators import offsets
 from geofeed.operators.posts import classify_records, first_records, with_parsed
 from geofeed.schemas import post_schema
 from geofeed.session import read_records, read_table, run_dir
+from geofeed.sinks.console import write_console
 
 RECORD_KEY = ["partition", "offset"]
 
@@ -143,15 +144,13 @@ def tail_topic(spark: SparkSession, data_dir: str, start: str = TAIL_START, seco
 
     Start positions are computed fresh from the archive, never read from
     stored commits. The lines are printed to standard output, one per
-    record, streamed partition by partition rather than gathered at once,
-    and also returned.
+    record, by the tasks that hold them, and also returned.
     """
     lines = tail_lines(_records(spark, data_dir), start, seconds)
     path = os.path.join(run_dir(spark, "tail_topic"), "lines")
     lines.write.parquet(path)
     shown = spark.read.parquet(path)
-    for row in shown.select("line").toLocalIterator():
-        print(row.line)
+    write_console(shown.select("line"))
     return shown
 
 

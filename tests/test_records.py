@@ -90,7 +90,7 @@ def test_first_records_and_lag(spark, dataset):
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(0.01 * n, 1)
 
 
-def test_positions(spark, dataset):
+def test_positions(spark, dataset, capsys):
     d, records = dataset
     recs = brute.distinct_records(records)
     s = dt.datetime(2026, 2, 15, tzinfo=UTC)
@@ -104,7 +104,9 @@ def test_positions(spark, dataset):
     after = {k for k in recs if k[0] not in ends or k[1] >= ends[k[0]]}
     assert {(r.partition, r.offset) for r in R.start_from_latest(spark, d).collect()} == after
     tail = {k for k in after if t <= recs[k]["timestamp"] < t + dt.timedelta(days=1)}
+    capsys.readouterr()
     assert {(r.partition, r.offset) for r in R.tail_topic(spark, d).collect()} == tail
+    assert not capsys.readouterr().out  # the tasks print the lines, not this process
 
 
 def test_offsets(spark, dataset):
