@@ -55,7 +55,7 @@ def test_classes_among_templated_documents_match_all_pairs(spark, make_docs, mon
             words[i] = rng.choice(base)
         return words
 
-    texts = [t for _ in range(60) for t in [changed(base, 5)] for t in (t, changed(t, 2))]
+    texts = [changed(t, 2) for _ in range(60) for t in [changed(base, 2)] for _ in range(2)]
     docs = make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])
     shingles = Shingles(rarity(docs))
     sets = [shingles.of(" ".join(t)) for t in texts]
