@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 # Name of the field that receives the raw text of a payload the parser rejects.
 CORRUPT_COLUMN = "_corrupt_record"
+# Name of the field that holds a payload's hash while it is parsed.
+_HASH = "_hash_of_payload"
 
 # Strict JSON: single-quoted strings are not JSON.
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
@@ -46,45 +48,47 @@ def _wrapped(value) -> Column:
     return F.concat(F.lit('{"payload":'), raw_text(value), F.lit(',"whole":true}'))
 
 
+def is_single(value) -> Column:
+    """True for text that holds one JSON value, also as the only element of a list.
+
+    A payload may close the object around it, or go on in it with further keys;
+    it cannot do the same in a list.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), raw_text(value), F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json(value) -> Column:
     """True for one complete JSON value with nothing behind it."""
-    return F.try_parse_json(_wrapped(value)).isNotNull()
+    return F.try_parse_json(_wrapped(value)).isNotNull() & is_single(value)
 
 
 def parse_payload(value, schema: T.StructType) -> Column:
     """Parse payload bytes against ``schema`` (a struct of post fields).
 
     The struct gains a ``_corrupt_record`` field holding the text of payloads
-    the parser rejected. A wrongly typed field other than ``id`` only nulls that
-    field, so a post with one bad counter still parses.
+    that are not one complete JSON object; their other fields are null. A
+    wrongly typed field only nulls that field.
+
+    The payload is read as the first element of a list whose second one holds
+    the payload's own hash. Text behind the object either breaks the list or
+    moves the hash from its place, so one parse shows that nothing follows.
     """
-    wrapper = T.StructType([
-        T.StructField("payload", schema), T.StructField("whole", T.BooleanType()), T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ])
+    value = _col(value)
+    element = T.StructType([*schema.fields, T.StructField(_HASH, T.LongType())])
+    text = F.concat(F.lit("["), raw_text(value), F.lit(f',{{"{_HASH}":'), F.xxhash64(value).cast("string"), F.lit("}]"))
 
     def unwrap(parsed: Column) -> Column:
-        cut = parsed["whole"].isNull() | parsed[CORRUPT_COLUMN].isNotNull()
-        fields = [parsed["payload"][f.name].alias(f.name) for f in schema.fields]
-        post = F.struct(*fields, F.when(cut, raw_text(value)).alias(CORRUPT_COLUMN))
-        return F.when(parsed["payload"].isNotNull(), post)
+        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_HASH] == F.xxhash64(value)) & F.get(parsed, 0).isNotNull()
+        fields = [F.when(whole, F.get(parsed, 0)[f.name]).alias(f.name) for f in schema.fields]
+        return F.struct(*fields, F.when(~F.coalesce(whole, F.lit(False)), raw_text(value)).alias(CORRUPT_COLUMN))
 
     # A lambda's argument is evaluated once, however many fields are read from it.
-    return F.transform(F.array(F.from_json(_wrapped(value), wrapper, _JSON_OPTIONS)), unwrap)[0]
+    return F.transform(F.array(F.from_json(text, T.ArrayType(element), _JSON_OPTIONS)), unwrap)[0]
 
 
 def is_post(value, parsed) -> Column:
-    """True for a valid UTF-8 payload holding complete JSON whose parsed ``id`` is an integer.
-
-    A badly typed field elsewhere in the document keeps the post: the parser
-    then nulls that field and flags the payload, and the payload is accepted
-    when it is still well-formed JSON. That second check only runs on flagged
-    payloads, because a document cut short inside a nested object can also
-    leave ``id`` filled in.
-    """
-    parsed = _col(parsed)
-    text = raw_text(value)
-    well_formed = parsed[CORRUPT_COLUMN].isNull() | is_json(value)
-    return F.coalesce(F.is_valid_utf8(text) & parsed["id"].isNotNull() & well_formed, F.lit(False))
+    """True for a valid UTF-8 payload holding one complete JSON object whose parsed ``id`` is an integer."""
+    return _col(parsed)["id"].isNotNull() & F.coalesce(F.is_valid_utf8(raw_text(value)), F.lit(False))
 
 
 def _id_is_bad(value) -> Column:
@@ -102,9 +106,7 @@ def payload_status(value, parsed) -> Column:
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("corrupt"))
         .when(is_post(value, parsed), F.lit("post"))
-        .when(parsed.isNull(), F.lit("corrupt"))
-        .when(parsed[CORRUPT_COLUMN].isNull(), F.lit("other"))
-        .when(_id_is_bad(value), F.lit("corrupt"))
+        .when(parsed[CORRUPT_COLUMN].isNotNull() | _id_is_bad(value), F.lit("corrupt"))
         .otherwise(F.lit("other"))
     )
 

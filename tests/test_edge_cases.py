@@ -47,6 +47,12 @@ CASES = [
     (b'{"id":null}', "other", "no_id", None),
     (b"{'id':8}", "corrupt", "malformed_json", None),
     (b'"just text"', "corrupt", "not_object", None),
+    (b'{"id":9},"x":2', "corrupt", "malformed_json", None),
+    (b'{"id":9},"payload":{"id":7}', "corrupt", "malformed_json", None),
+    (b'{"id":9}],"x":[{"id":7}', "corrupt", "malformed_json", None),
+    (b'{"id":9} {"id":7}', "corrupt", "malformed_json", None),
+    (b'{"notice":1},"whole":1', "corrupt", "malformed_json", None),
+    (b' {"id":10}\r\n', "post", None, 10),
 ]
 
 
