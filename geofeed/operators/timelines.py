@@ -122,34 +122,3 @@ def value_periods(
     # The next period of the same key: the same chunked lookup, run backwards.
     nxt = with_previous(periods, key, ["valid_from", "_tb"], ["valid_from"], "valid_from", descending=True)
     return nxt.select(key, value, "valid_from", F.col("prev_valid_from").alias("valid_to"), "posts")
-
-
-# Sorts before any post id at the same instant.
-_BLOCK_TIEBREAK = -(1 << 63)
-
-
-def merge_periods(
-    stored: DataFrame, new_rows: DataFrame, key: str, value: str, time_col: str = "event_time", tiebreak: str = "id"
-) -> DataFrame:
-    """Merge new rows into a stored period history, closing each touched open period.
-
-    ``stored`` has ``key, value, valid_from, valid_to, posts``; ``new_rows``
-    has ``key, value, time_col, tiebreak`` and holds rows later than the start
-    of their key's open period, as a stream delivers them. Closed periods are
-    kept as they are. For each key with new rows its open period re-enters as
-    one weighted row at its start, the runs are recomputed from it and the new
-    rows, and the open period is closed by the next period when the value
-    changed (or extended when it did not).
-    """
-    open_periods = stored.where(F.col("valid_to").isNull())
-    closed = stored.where(F.col("valid_to").isNotNull())
-    touched = new_rows.select(key).distinct()
-    untouched_open = open_periods.join(touched, key, "left_anti")
-    blocks = open_periods.join(touched, key, "left_semi").select(
-        key, value, F.col("valid_from").alias(time_col), F.lit(_BLOCK_TIEBREAK).cast("long").alias(tiebreak),
-        F.col("posts").alias("_w"),
-    )
-    fresh = new_rows.select(key, value, time_col, F.col(tiebreak).cast("long").alias(tiebreak), F.lit(1).cast("long").alias("_w"))
-    recomputed = value_periods(blocks.unionByName(fresh), key, value, time_col, tiebreak, weight="_w")
-    cols = [key, value, "valid_from", "valid_to", "posts"]
-    return closed.select(*cols).unionByName(untouched_open.select(*cols)).unionByName(recomputed.select(*cols))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.functions.time import parse_event_time
+from geofeed.functions.time import parse_event_time, utc_day
 from geofeed.operators import graph, timelines
 from geofeed.operators.posts import posts
 from geofeed.plans.posts import DUCKDB_POSTS, duckdb_event_time
-from geofeed.session import cut_lineage, read_records
+from geofeed.session import cut_lineage, read_records, run_dir, table_path
+from geofeed.sources.topic import archive_in_batches
+from geofeed.streaming.history import merge_history, read_history
+from geofeed.streaming.runner import for_each_batch, run_to_end
 
 
-def _authored(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
+def _authored(records: DataFrame, *paths: str) -> DataFrame:
     """Distinct posts with a non-null author id and event_time."""
-    rows = posts(read_records(spark, data_dir), "created_at", "user.id", *paths)
+    rows = posts(records, "created_at", "user.id", *paths)
     rows = rows.select(
         "id", F.col("user.id").alias("user_id"), parse_event_time("created_at").alias("event_time"),
         *[F.col(p).alias(p.split(".")[-1]) for p in paths],
@@ -28,16 +33,53 @@ def author_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     The narrow (author, time) rows are written once to the shared folder;
     the chunked ordering reads them several times without parsing again.
     """
-    rows = cut_lineage(_authored(spark, data_dir).select("user_id", "event_time"))
+    rows = cut_lineage(_authored(read_records(spark, data_dir)).select("user_id", "event_time"))
     return timelines.sessions(rows, "user_id", "event_time", gap_minutes * 60)
 
 
 def account_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's profile location as validity periods, ordered by (event_time, id)."""
-    rows = cut_lineage(_authored(spark, data_dir, "user.location").select("user_id", "location", "event_time", "id"))
+    rows = cut_lineage(_authored(read_records(spark, data_dir), "user.location").select("user_id", "location", "event_time", "id"))
     return timelines.value_periods(rows, "user_id", "location")
 
 
+def account_location_history_incremental(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """The same history, kept current while posts arrive, and compared with a recomputed one in the end.
+
+    The archive is taken up in several micro-batches; each is merged into the
+    stored periods, wherever in the past its posts belong.
+    """
+    base = run_dir(spark, "account_location_history_incremental")
+    path = table_path(data_dir, "topic_records")
+    stream = archive_in_batches(spark, path, os.path.join(base, "archive"), batches)
+    history = os.path.join(base, "history")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        merge_history(cut_lineage(_authored(batch, "user.location")), epoch, history)
+
+    run_to_end(for_each_batch(stream, handle, os.path.join(base, "checkpoint")))
+    wanted = account_location_history(spark, data_dir)
+    stored = read_history(spark, history)
+    stored = wanted.limit(0) if stored is None else stored.select(wanted.columns)
+    if not stored.exceptAll(wanted).unionByName(wanted.exceptAll(stored)).isEmpty():
+        raise RuntimeError(f"the history below {history} differs from the one recomputed from {path}")
+    return stored
+
+
+def moves_between_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how often and by how many authors one tagged place was left for another.
+
+    A move is a post from another place than the author's previous placed post,
+    however long ago that was.
+    """
+    rows = _authored(read_records(spark, data_dir), "place.url").where("url is not null")
+    rows = timelines.with_previous(cut_lineage(rows), "user_id", ["event_time", "id"], ["url"], "event_time")
+    moves = rows.where("prev_url <> url").select(utc_day("event_time").alias("day"), F.col("prev_url").alias("from_place"), F.col("url").alias("to_place"), "user_id")
+    # Authors are told apart before the counts, so that no pair of places gathers its posts in one task.
+    by_author = moves.groupBy("day", "from_place", "to_place", "user_id").agg(F.count("*").alias("moves"))
+    return by_author.groupBy("day", "from_place", "to_place").agg(F.sum("moves").alias("moves"), F.count("*").alias("authors"))
+
+
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's thread root (earliest ancestor present) and its depth below it."""
     rows = posts(read_records(spark, data_dir), "in_reply_to_status_id").select("id", "in_reply_to_status_id")

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.functions.payload import decode_text, quarantine_reason
+from geofeed.functions.payload import decode_text, is_post, quarantine_reason
 from geofeed.functions.render import format_envelope as envelope_line
 from geofeed.functions.time import parse_event_time, seconds_between, utc_day, utc_hour
 from geofeed.operators import offsets
+from geofeed.operators.fields import field_profile
 from geofeed.operators.posts import classify_records, first_records, with_parsed
 from geofeed.schemas import post_schema
-from geofeed.session import read_records, read_table, run_dir
+from geofeed.session import cut_lineage, read_records, read_table, run_dir
 from geofeed.sinks.console import write_console
 
 RECORD_KEY = ["partition", "offset"]
@@ -94,6 +95,20 @@ def dedupe_resent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that posts really carry, by path and JSON type: in how many posts, and since and until when.
+
+    It shows where the feed departs from the fixed schema. Re-sent posts carry
+    identical bytes, so one record of each is taken apart.
+    """
+    rows = with_parsed(_records(spark, data_dir).select("timestamp", "value"), post_schema("id")).where(is_post("value", "post"))
+    once = rows.groupBy(F.col("post.id").alias("id")).agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"), F.first("value").alias("value")
+    )
+    found = field_profile(cut_lineage(once.withColumn("value", F.try_parse_json(F.col("value").cast("string")))))
+    return found.withColumnRenamed("documents", "posts")
+
+
 def late_posts(spark: SparkSession, data_dir: str, threshold_seconds: float = 600.0) -> DataFrame:
     """Posts whose first record reached the topic more than the threshold after event time."""
     firsts = first_records(_records(spark, data_dir), "created_at")

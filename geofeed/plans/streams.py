@@ -18,11 +18,11 @@ from geofeed.operators.posts import SERVING_PATHS, flatten_preview, posts
 from geofeed.schemas import ENVELOPE
 from geofeed.sinks import console
 from geofeed.session import read_existing, read_records, run_dir, table_path
-from geofeed.sources.topic import archive_stream
+from geofeed.sources.topic import archive_in_batches, archive_stream
+from geofeed.streaming.recorded import RANGES, RECORD_KEY, append_unrecorded, ranges_before, record_ranges
 from geofeed.streaming.runner import for_each_batch, run_to_end, write_files
-from geofeed.streaming.stateful import append_changes, append_unseen, hourly_counts, latest_changes
+from geofeed.streaming.stateful import append_changes, hourly_counts, latest_changes
 
-RECORD_KEY = ["topic", "partition", "offset"]
 PREVIEW_COLUMNS = ["event_time", "screen_name", "hashtags", "coordinates", "country", "country_code", "location"]
 
 
@@ -74,11 +74,15 @@ def posts_per_hour_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_changes(spark.read.parquet(changes), ["hour", "country_code"])
 
 
-def _show_and_keep(path: str, key, columns):
+def _show_new(stream: DataFrame, base: str, shape) -> DataFrame:
+    """Print what ``shape`` makes of each micro-batch's new records, and return all that was shown."""
+    table = os.path.join(base, "shown")
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        console.write_console(append_unseen(batch, epoch, path, key).select(*columns))
+        console.write_console(append_unrecorded(batch, epoch, table, shape))
 
-    return handle
+    run_to_end(for_each_batch(stream, handle, os.path.join(base, "checkpoint")))
+    return stream.sparkSession.read.parquet(os.path.join(table, "rows")).drop("batch")
 
 
 def preview_place_country(spark: SparkSession, data_dir: str, code: str = "UA") -> DataFrame:
@@ -87,25 +91,32 @@ def preview_place_country(spark: SparkSession, data_dir: str, code: str = "UA")
     One row per topic record, so a post re-sent at another offset shows
     twice; nothing is parsed, cut or deduplicated beyond repeated archive rows.
     """
-    base = run_dir(spark, "preview_place_country")
     paths = [p for p in SERVING_PATHS if p != "text"]
-    rows = posts(_archive(spark, data_dir), *paths, envelope=RECORD_KEY)
-    rows = flatten_preview(filters.filter_place_country(rows, code), keep=RECORD_KEY)
-    table = os.path.join(base, "preview")
-    query = for_each_batch(rows, _show_and_keep(table, RECORD_KEY, PREVIEW_COLUMNS), os.path.join(base, "checkpoint"))
-    run_to_end(query)
-    return spark.read.parquet(table).select(*PREVIEW_COLUMNS)
+
+    def preview(records: DataFrame) -> DataFrame:
+        return flatten_preview(filters.filter_place_country(posts(records, *paths), code), keep=())
+
+    return _show_new(_archive(spark, data_dir), run_dir(spark, "preview_place_country"), preview)
 
 
 def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each micro-batch's new records on the console: position, time and payload text."""
-    base = run_dir(spark, "write_console")
-    rows = _archive(spark, data_dir).select(*RECORD_KEY, "timestamp", decode_text("value").alias("value"))
-    table = os.path.join(base, "shown")
-    columns = ["partition", "offset", "timestamp", "value"]
-    query = for_each_batch(rows, _show_and_keep(table, RECORD_KEY, columns), os.path.join(base, "checkpoint"))
-    run_to_end(query)
-    return spark.read.parquet(table).select(*columns)
+    shape = lambda records: records.select("partition", "offset", "timestamp", decode_text("value").alias("value"))
+    return _show_new(_archive(spark, data_dir), run_dir(spark, "write_console"), shape)
+
+
+def recorded_offset_ranges(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """The unbroken stretches of offsets that the archive holds, kept while it is streamed.
+
+    Each further row of a partition means lost records before it. The archive is
+    taken up in several micro-batches, in whatever order its files come.
+    """
+    base = run_dir(spark, "recorded_offset_ranges")
+    stream = archive_in_batches(spark, table_path(data_dir, "topic_records"), os.path.join(base, "archive"), batches)
+    ranges = os.path.join(base, "ranges")
+    run_to_end(for_each_batch(stream, lambda batch, epoch: record_ranges(batch, epoch, ranges), os.path.join(base, "checkpoint")))
+    stored = ranges_before(spark, ranges)
+    return spark.createDataFrame([], RANGES) if stored is None else stored
 
 
 def read_topic_records(spark: SparkSession, data_dir: str, starting: str = "earliest") -> DataFrame:
@@ -127,10 +138,10 @@ def read_topic_records(spark: SparkSession, data_dir: str, starting: str = "earl
     table = os.path.join(base, "records")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_unseen(batch.select(*ENVELOPE.names), epoch, table, RECORD_KEY)
+        append_unrecorded(batch.select(*ENVELOPE.names), epoch, table)
 
     run_to_end(for_each_batch(stream, handle, os.path.join(base, "checkpoint")))
-    stored = read_existing(lambda: spark.read.schema(ENVELOPE).parquet(table))
+    stored = read_existing(lambda: spark.read.schema(ENVELOPE).parquet(os.path.join(table, "rows")))
     return spark.createDataFrame([], ENVELOPE) if stored is None else stored.select(*ENVELOPE.names)
 
 
@@ -142,15 +153,15 @@ def write_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed batch writes neither twice.
     """
     base = run_dir(spark, "write_raw_payloads")
-    rows = _archive(spark, data_dir).where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", decode_text("value").alias("value")
-    )
     index = os.path.join(base, "index")
     text = os.path.join(base, "text")
 
+    def payloads(records: DataFrame) -> DataFrame:
+        return records.where(F.col("value").isNotNull()).select("partition", "offset", decode_text("value").alias("value"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = append_unseen(batch, epoch, index, RECORD_KEY).select("value", "partition")
+        fresh = append_unrecorded(batch, epoch, index, payloads).select("value", "partition")
         fresh.write.mode("overwrite").partitionBy("partition").text(os.path.join(text, f"batch={epoch}"))
 
-    run_to_end(for_each_batch(rows, handle, os.path.join(base, "checkpoint")))
-    return spark.read.parquet(index).select("partition", "offset", "value")
+    run_to_end(for_each_batch(_archive(spark, data_dir), handle, os.path.join(base, "checkpoint")))
+    return spark.read.parquet(os.path.join(index, "rows")).select("partition", "offset", "value")

@@ -98,6 +98,19 @@ def archive_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELO
     return reader.parquet(folder)
 
 
+def archive_in_batches(spark: SparkSession, path: str, folder: str, batches: int = 4) -> DataFrame:
+    """Stream an archive in about ``batches`` micro-batches.
+
+    An archive of fewer files is first laid out below ``folder`` in so many, by
+    the records' time.
+    """
+    files = len(spark.read.schema(ENVELOPE).parquet(path).inputFiles())
+    if files >= batches:
+        return archive_stream(spark, path, max_files=-(-files // batches))
+    read_topic_archive(spark, path).repartitionByRange(batches, "timestamp", "partition", "offset").write.parquet(folder)
+    return archive_stream(spark, folder, max_files=1)
+
+
 def read_landed_table(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Landed feed lines stored as a table of (landed_file, line_number, value)."""
     if streaming:

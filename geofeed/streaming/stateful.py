@@ -1,16 +1,12 @@
-"""Stateful streaming operators: watermarked counts and per-batch exactly-once appends."""
+"""Stateful streaming operators: watermarked counts and change logs."""
 
 from __future__ import annotations
 
-import os
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geofeed.session import read_existing
-
 
 def hourly_counts(posts_df: DataFrame, time_col: str = "event_time", delay: str = "1 hour") -> DataFrame:
     """Distinct posts per event-time hour, each hour closed once the watermark passes it.
@@ -26,23 +22,6 @@ def hourly_counts(posts_df: DataFrame, time_col: str = "event_time", delay: str
     return counts.select(F.col("window.start").alias("hour"), "posts")
 
 
-def append_unseen(batch: DataFrame, epoch: int, path: str, key: Sequence[str]) -> DataFrame:
-    """Store the rows of ``batch`` whose key no earlier batch stored at ``path``; return them.
-
-    Rows are made unique on the key first. Each micro-batch has a folder of its
-    own, which a replay writes again with the same rows. So whatever else a
-    batch writes from the returned rows is complete after a replay as well.
-    """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(key))
-    stored = read_existing(lambda: spark.read.parquet(path).where(F.col("batch") != epoch).select(*key))
-    if stored is not None:
-        fresh = fresh.join(stored, list(key), "left_anti")
-    folder = os.path.join(path, f"batch={epoch}")
-    fresh.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(fresh.schema).parquet(folder)
-
-
 def append_changes(path: str, batch_column: str = "batch_id"):
     """A per-batch callback appending updated aggregate rows tagged with their batch id.
 

@@ -233,20 +233,3 @@ def test_threads_and_mentions(spark, dataset):
     got = {row.name: row.score for row in A.mention_rank(spark, d).collect()}
     assert set(got) == set(names)
     assert max(abs(got[v] - r[idx[v]]) for v in names) < 1e-8
-
-
-def test_merge_periods_equals_recompute(spark, sf001):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from geofeed.operators.timelines import merge_periods, value_periods
-    from geofeed.plans.activity import _authored
-
-    rows = _authored(spark, sf001, "user.location").select("user_id", "location", "event_time", "id").cache()
-    split = F.lit(dt.datetime(2026, 2, 9, tzinfo=UTC))
-    stored = value_periods(rows.where(F.col("event_time") < split), "user_id", "location")
-    merged = merge_periods(stored, rows.where(F.col("event_time") >= split), "user_id", "location")
-    full = value_periods(rows, "user_id", "location")
-    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
-    assert stored.where(F.col("valid_to").isNull()).count() > 0

@@ -20,7 +20,7 @@ from geofeed.operators.posts import SERVING_PATHS, classify_records, posts, with
 from geofeed.schemas import ENVELOPE, post_schema
 from geofeed.sources.topic import archive_stream
 from geofeed.streaming.runner import for_each_batch, run_to_end
-from geofeed.streaming.stateful import append_unseen
+from geofeed.streaming.recorded import append_unrecorded
 
 UTC = dt.timezone.utc
 
@@ -168,12 +168,12 @@ def test_empty_micro_batch_and_replay(spark, tmp_path):
 
     def handle(batch, epoch):
         seen.append(epoch)
-        append_unseen(batch, epoch, table, ["partition", "offset"])
+        append_unrecorded(batch, epoch, table)
 
     for _ in range(2):
         run_to_end(for_each_batch(archive_stream(spark, str(src)), handle, str(tmp_path / "cp")))
-    assert not os.path.exists(table) or spark.read.parquet(table).count() == 0
+    assert not os.path.exists(table) or spark.read.parquet(f"{table}/rows").count() == 0
     _records(spark, [b'{"id":1}', b'{"id":2}']).write.mode("append").parquet(str(src))
     run_to_end(for_each_batch(archive_stream(spark, str(src)), handle, str(tmp_path / "cp")))
     handle(_records(spark, [b'{"id":1}', b'{"id":2}']), 99)
-    assert spark.read.parquet(table).count() == 2
+    assert spark.read.parquet(f"{table}/rows").count() == 2

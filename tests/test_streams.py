@@ -97,14 +97,14 @@ def test_console_prints_every_row(capsys):
 
 
 def test_replayed_batch_completes_what_a_failure_left_out(spark, tmp_path):
-    from geofeed.streaming.stateful import append_unseen
+    from geofeed.streaming.recorded import append_unrecorded
 
-    rows = lambda *ids: spark.createDataFrame([(i, f"line {i}") for i in ids], "id long, value string")
+    rows = lambda *offsets: spark.createDataFrame([("t", 0, i, None) for i in offsets], "topic string, partition int, offset long, timestamp timestamp")
     path = str(tmp_path / "index")
-    append_unseen(rows(1, 2), 0, path, ["id"])
-    append_unseen(rows(2, 3, 3), 1, path, ["id"])  # the job fails here, before it writes anything else
-    assert [r.id for r in append_unseen(rows(2, 3, 3), 1, path, ["id"]).collect()] == [3]
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    append_unrecorded(rows(1, 2), 0, path)
+    append_unrecorded(rows(2, 3, 3), 1, path)  # the job fails here, before it writes anything else
+    assert [r.offset for r in append_unrecorded(rows(2, 3, 3), 1, path).collect()] == [3]
+    assert sorted(r.offset for r in spark.read.parquet(f"{path}/rows").collect()) == [1, 2, 3]
 
 
 def test_streams_read_folders_named_by_uri(spark, sf001, tmp_path):
