@@ -4,13 +4,14 @@ A document is the set of its five-word shingles, each weighted by how often it
 occurs and how rare its words are in the corpus. Improved consistent weighted
 sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Documents whose draws
-agree in a whole band are candidates; the similarity of their full texts
-decides.
-
-Within a band's bucket a document is first paired with the one before it that
-shares most draws, so that a group of n copies gives n - 1 pairs. Draws only
-estimate the similarity, so documents that are still in different classes go on
-to their next candidates, until all of those are read or have joined.
+agree in a whole band share a bucket and are candidates; the similarity of their
+full texts decides.
+
+First each document is compared with the one before it that shares most draws,
+which joins a group of n copies by n - 1 pairs. Where a bucket still holds
+different classes, the shingles of its documents meet in one task. It compares
+all of them across classes and returns only links that join two classes, so that
+the rows that leave it never exceed the documents that enter.
 """
 
 from __future__ import annotations
@@ -25,22 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofeed.llm.components import connected_components
-from geofeed.llm.frames import common_words, documents, map_batches, shared_value, text_key
+from geofeed.llm.frames import documents, map_batches, shared_value, text_key
 from geofeed.session import cut_lineage
 
 SHINGLE = 5
 #: A pair of similarity 0.8 meets in a band with a probability of 0.998.
 BANDS, ROWS = 12, 4
 DRAWS = BANDS * ROWS
-#: Words with an own document frequency at most; all rarer ones share that of the last.
-VOCABULARY = 1 << 16
+#: Cells that count in how many documents a word occurs. Words that share one, about one in V / 4,000,000 of V words, share a weight.
+CELLS = 1 << 22
 #: Rows of random numbers; a shingle's hash names its row.
 TABLE = 1 << 13
-#: Documents of a bucket that are compared at once; larger buckets are cut into blocks.
-BLOCK = 2000
-#: Candidates that a document reads in the second pass; each further pass reads so many times more.
-WIDER = 16
-#: Share of equal draws below which a pair is not read: 48 draws show less for a similarity of 0.8 once in 10 million pairs.
+#: Documents that are compared at once; larger buckets are cut into blocks, smaller ones put together.
+BLOCK = 1000
+#: Share of equal draws below which the first pass doesn't read a pair.
 LEAST_DRAWS = 0.46
 MEMO_WORDS = 500_000
 
@@ -50,46 +49,48 @@ def words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def different_words(text: str | None) -> set[str]:
-    return {w.strip(string.punctuation) for w in set(words(text))} - {""}
-
-
-class Shingles(dict):
-    """Hashed shingles of texts with their TF-IDF weights; as a dict, the hash of each word."""
-
-    def __init__(self, frequencies: tuple[np.ndarray, np.ndarray, float]) -> None:
-        super().__init__()
-        self.hashes, self.idf, self.rare = frequencies
-        self.steps = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(SHINGLE)], np.uint64)
+class Words(dict):
+    """The hash of each word, without the punctuation around it."""
 
     def __missing__(self, word: str) -> int:
         value = self[word] = xxhash.xxh64_intdigest(word.strip(string.punctuation))
         return value
 
-    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct shingles and weights. A shorter text is one shingle; one without words has none."""
+    def of(self, text: str | None) -> np.ndarray:
+        """The hashes of a text's words in their order."""
         if len(self) > MEMO_WORDS:
             self.clear()
         split = words(text)
-        if not split:
-            return np.zeros(0, np.uint64), np.zeros(0)
-        word = np.fromiter(map(self.__getitem__, split), np.uint64, len(split))
-        at = np.minimum(np.searchsorted(self.hashes, word), max(len(self.hashes) - 1, 0))
-        idf = np.where(self.hashes[at] == word, self.idf[at], self.rare) if len(self.hashes) else np.full(len(word), self.rare)
+        return np.fromiter(map(self.__getitem__, split), np.uint64, len(split))
+
+
+class Shingles:
+    """Hashed shingles of texts with their TF-IDF weights."""
+
+    def __init__(self, idf: np.ndarray) -> None:
+        self.idf, self.words = idf, Words()
+        self.steps = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(SHINGLE)], np.uint64)
+
+    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct shingles and weights. A shorter text is one shingle; one without words has none."""
+        word = self.words.of(text)
+        if not len(word):
+            return np.zeros(0, np.uint64), np.zeros(0, np.float32)
+        idf = self.idf[word & np.uint64(CELLS - 1)]
         n = min(SHINGLE, len(word))
         last = len(word) - n + 1
         shingle = sum(word[i : i + last] * self.steps[i] for i in range(n))
         shingle ^= shingle >> np.uint64(29)
         weight = sum(idf[i : i + last] for i in range(n))
         distinct, first, times = np.unique(shingle, return_index=True, return_counts=True)
-        return distinct, weight[first] * times
+        return distinct, weight[first] * times.astype(np.float32)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity; 1 for two texts without words."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    total = a[1].sum() + b[1].sum() - shared
+    shared = np.minimum(a[1][i], b[1][j]).sum(dtype=float)
+    total = a[1].sum(dtype=float) + b[1].sum(dtype=float) - shared
     return float(shared / total) if total else 1.0
 
 
@@ -124,14 +125,29 @@ class Sampler:
         return value
 
 
-def rarity(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Inverse document frequencies of the commonest words, by hash, and that of all others."""
-    top, held = common_words(docs, different_words, VOCABULARY)
+def rarity(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequency of the words in each cell.
+
+    Tasks count documents by cell, so what they pass on and what reaches the
+    driver is bounded by ``CELLS``, however many words there are.
+    """
     total = docs.count()
-    hashes = np.array([xxhash.xxh64_intdigest(word) for word, _ in top], np.uint64)
-    idf = np.log((total + 1) / np.array([n for _, n in top], float)) + 0.1
-    order = np.argsort(hashes)
-    return hashes[order], idf[order], float(idf[-1]) if held > sum(n for _, n in top) else float(np.log(total + 1) + 0.1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = np.zeros(CELLS, np.int64), Words()
+        for batch in batches:
+            cells = [np.unique(known.of(text)) & np.uint64(CELLS - 1) for text in batch.column("text").to_pylist()]
+            np.add.at(held, np.concatenate(cells).astype(np.int64) if cells else [], 1)
+        cell = np.flatnonzero(held)
+        for i in range(0, len(cell), 100_000):
+            some = cell[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["cell", "n"])
+
+    counts = map_batches(docs.select("text"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = counts.select(F.col("cell").cast("int").alias("cell"), F.log((F.lit(total) + 1) / F.col("n")).cast("float").alias("idf")).toArrow()
+    idf = np.full(CELLS, np.log(total + 1), np.float32)
+    idf[found.column("cell").to_numpy()] = found.column("idf").to_numpy()
+    return idf + np.float32(0.1)
 
 
 def signatures(docs: DataFrame, frequencies) -> DataFrame:
@@ -154,7 +170,7 @@ def signatures(docs: DataFrame, frequencies) -> DataFrame:
 
 
 def nearest_before(table: pa.Table) -> pa.Table:
-    """Pair each document of a block with the one before it that shares most draws."""
+    """Pair each document ``b`` of a block with the one before it that shares most draws."""
     table = table.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
     names = table.column("doc_id").to_pylist()
     draws = np.frombuffer(b"".join(table.column("draws").to_pylist()), np.uint8).reshape(-1, DRAWS)
@@ -163,56 +179,86 @@ def nearest_before(table: pa.Table) -> pa.Table:
         same = (draws[:i] == draws[i]).sum(axis=1)
         best = int(same.argmax())
         if same[best] >= LEAST_DRAWS * DRAWS:
-            pairs.append((names[best], names[i]))
-    a, b = zip(*pairs) if pairs else ((), ())
-    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            pairs.append((names[best], names[i], int(same[best])))
+    columns = zip(*pairs) if pairs else ((), (), ())
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "same"])
 
 
 def meetings(signed: DataFrame) -> DataFrame:
-    """Documents in each bucket that holds several: ``band, key, count, blocks, block, turn, doc_id, draws``."""
+    """Documents in each bucket that holds several: ``band, key, count, blocks, block, turn, doc_id``."""
     rows = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = rows.groupBy("band", "key").count().where("count > 1")
     shared = shared.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    met = rows.join(shared, ["band", "key"]).join(signed.select("doc_id", "draws"), "doc_id")
-    turn = F.xxhash64("doc_id", "band")
-    return met.withColumn("turn", turn).withColumn("block", F.pmod(F.shiftright("turn", 20), F.col("blocks")).cast("int"))
+    # One order for all bands: a document then has the same ones before it in each.
+    turn = F.xxhash64("doc_id")
+    met = rows.join(shared, ["band", "key"]).withColumn("turn", turn)
+    return met.withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"))
+
 
+def compare_apart(table: pa.Table, least: float) -> pa.Table:
+    """Links between documents of different classes, as many as it takes to join the classes that they join.
 
-def ordered(pairs: DataFrame) -> DataFrame:
-    """Each pair ``a, b`` once, the smaller id first."""
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+    Documents with ``role`` 0 are compared with those with 1; those with 2 stand on both sides.
+    """
+    names, part, role = (table.column(c).to_numpy() for c in ("doc_id", "part", "role"))
+    shingles = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    weights = [np.frombuffer(x, np.float32) for x in table.column("weights").to_pylist()]
+    total = np.array([w.sum(dtype=float) for w in weights])
+    right = np.flatnonzero(role != 0)
+    if not len(right):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    shingle, weight = (np.concatenate([x[i] for i in right]) for x in (shingles, weights))
+    owner = np.repeat(right, [len(shingles[i]) for i in right])
+    order = np.argsort(shingle, kind="stable")
+    shingle, weight, owner = shingle[order], weight[order], owner[order]
+    joined = {int(p): int(p) for p in np.unique(part)}
+
+    def top(p: int) -> int:
+        while joined[p] != p:
+            joined[p] = p = joined[joined[p]]
+        return p
+
+    links = []
+    for i in np.flatnonzero(role != 1).tolist():
+        start, end = np.searchsorted(shingle, shingles[i]), np.searchsorted(shingle, shingles[i], "right")
+        many = end - start
+        at = np.arange(many.sum()) + np.repeat(start - (np.cumsum(many) - many), many)
+        shared = np.bincount(owner[at], np.minimum(weight[at], np.repeat(weights[i], many)), len(names))
+        near = np.flatnonzero((shared >= least * (total + total[i] - shared)) & (part != part[i]) & (shared > 0))
+        for j in near.tolist():
+            p, q = top(int(part[i])), top(int(part[j]))
+            if p != q:
+                joined[p] = q
+                links.append((names[i], names[j]))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def nearest_apart(table: pa.Table, most: int) -> pa.Table:
-    """Pair documents with the ``most`` likeliest ones of other classes; ``more`` tells that some were left.
+def links_apart(met: DataFrame, classes: DataFrame, shingled, least: float) -> DataFrame:
+    """``a, b``: links that join classes which share a bucket.
 
-    The table is a block, or two blocks of a bucket of which only pairs across count.
+    ``shingled`` gives the shingles and weights of a table of ids. Small buckets
+    are compared together. In a large one, those outside its main class are
+    compared with all, block by block.
     """
-    names, part, side = (table.column(c).to_numpy() for c in ("doc_id", "part", "block"))
-    draws = np.frombuffer(b"".join(table.column("draws").to_pylist()), np.uint8).reshape(-1, DRAWS)
-    across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-    classes, members = np.unique(part, return_counts=True)
-    a, b, more = [], [], []
-    # Of two documents in different classes, one at least is outside the largest.
-    for i in np.flatnonzero(part != classes[members.argmax()]):
-        same = (draws == draws[i]).sum(axis=1)
-        fit = np.flatnonzero((same >= LEAST_DRAWS * DRAWS) & (part != part[i]) & ((side != side[i]) | (not across)))
-        best = fit[np.argsort(-same[fit], kind="stable")[:most]]
-        a += [names[i]] * len(best)
-        b += names[best].tolist()
-        more += [len(fit) > most] * len(best)
-    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(more, pa.bool_())], names=["a", "b", "more"])
-
-
-def candidates_apart(met: DataFrame, links: DataFrame, most: int) -> DataFrame:
-    """``a, b, more``: likely pairs that share a bucket but no class yet."""
-    classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    # The only pair of a smaller bucket is read already.
-    rows = met.where("count > 2").join(classes, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("band", "key").agg(F.min("part").alias("least"), F.max("part").alias("last")).where("least < last")
-    rows = rows.join(mixed.select("band", "key"), ["band", "key"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("band", "key", "doc_id", "part", "draws", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return rows.groupBy("band", "key", "low", "high").applyInArrow(lambda t: nearest_apart(t, most), "a long, b long, more boolean")
+    rows = met.join(classes, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    sizes = rows.groupBy("band", "key", "part").count()
+    mixed = sizes.groupBy("band", "key").agg(
+        F.count("*").alias("parts"), F.max_by("part", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others")
+    ).where("parts > 1")
+    rows = cut_lineage(rows.select("band", "key", "doc_id", "part", "count", "blocks", "block").join(mixed, ["band", "key"]))
+    piles = rows.where("blocks = 1").count() // BLOCK + 1
+    small = rows.where("blocks = 1").select(
+        "doc_id", "part", F.lit(2).alias("role"), F.pmod(F.xxhash64("band", "key"), F.lit(piles)).alias("pile"), F.lit(-1).alias("low"), F.lit(-1).alias("high")
+    ).distinct()
+    large = rows.where("blocks > 1").withColumn("pile", F.xxhash64("band", "key")).withColumn("sides", F.ceil(F.col("others") / BLOCK).cast("int"))
+    every = lambda column: F.explode(F.sequence(F.lit(0), F.col(column) - 1))
+    others = large.where("part <> main").withColumn("low", F.pmod(F.xxhash64("doc_id"), F.col("sides")).cast("int"))
+    others = others.select("doc_id", "part", F.lit(0).alias("role"), "pile", "low", every("blocks").alias("high"))
+    whole = large.select("doc_id", "part", F.lit(1).alias("role"), "pile", every("sides").alias("low"), F.col("block").alias("high"))
+    dealt = small.unionByName(others).unionByName(whole)
+    held = shingled(rows.select("doc_id").distinct())
+    return dealt.join(held, "doc_id").groupBy("pile", "low", "high").applyInArrow(lambda t: compare_apart(t, least), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -229,7 +275,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = cut_lineage(signatures(docs, frequencies))
     first = signed.groupBy("copy_key").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("draws").alias("draws"))
     first = cut_lineage(first)
-    met = cut_lineage(meetings(first.select(F.col("first").alias("doc_id"), "bands", "draws").where("bands is not null").dropDuplicates(["doc_id"])))
+    apart = first.select(F.col("first").alias("doc_id"), "bands", "draws").where("bands is not null").dropDuplicates(["doc_id"])
+    met = cut_lineage(meetings(apart))
 
     @F.arrow_udf("double")
     def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -237,21 +284,24 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         for a, b in batches:
             yield pa.array([similarity(shingles.of(x), shingles.of(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
-    texts = docs.select("doc_id", "text")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        read = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-        )
-        return read.where(alike("text_a", "text_b") >= least).select("a", "b")
-
-    seen = cut_lineage(ordered(met.groupBy("band", "key", "block").applyInArrow(nearest_before, "a long, b long")))
-    links, most, more = cut_lineage(verified(seen)), WIDER, True
-    while more:
-        found = cut_lineage(candidates_apart(met, links, most))
-        unread = cut_lineage(ordered(found).join(seen, ["a", "b"], "left_anti"))
-        links, seen = cut_lineage(links.unionByName(verified(unread))), seen.unionByName(unread)
-        most, more = most * WIDER, not found.where("more").isEmpty()
+    def shingled(ids: DataFrame) -> DataFrame:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shingles = Shingles(frequencies.value)
+            for batch in batches:
+                found = [shingles.of(t) for t in batch.column("text").to_pylist()]
+                columns = [pa.array([x.tobytes() for x in c], pa.binary()) for c in (zip(*found) if found else ((), ()))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "shingles", "weights"])
+
+        return map_batches(docs.join(ids, "doc_id", "left_semi"), split, "doc_id long, shingles binary, weights binary")
+
+    pairs = met.join(apart.select("doc_id", "draws"), "doc_id").groupBy("band", "key", "block").applyInArrow(nearest_before, "a long, b long, same long")
+    pairs = cut_lineage(pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")))
+    read = pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    links = cut_lineage(read.where(alike("text_a", "text_b") >= least).select("a", "b"))
+    classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    links = links.unionByName(cut_lineage(links_apart(met, classes, shingled, least)))
     # A doc_id whose rows hold different texts ties those texts together.
     same = signed.join(first.select("copy_key", "first"), "copy_key").select(F.col("doc_id").alias("b"), F.col("first").alias("a"))
     classes = connected_components(links.unionByName(same.where("a <> b")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -65,6 +67,26 @@ def test_classes_among_templated_documents_match_all_pairs(spark, make_docs, mon
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates(docs).collect()} == {i: wanted.get(i, i) for i in range(120)}
 
 
+def test_every_word_has_its_own_weight(make_docs):
+    # Made-up words: more of them than a short list could hold, most in one document, and all in one text.
+    many = [f"word{i}" for i in range(70_000)]
+    texts = [" ".join(many), " ".join(many[:40]), " ".join(many[:30] + ["other"] * 10), " ".join(many[20:60]), " ".join(many[:69_000])]
+    docs = make_docs(list(enumerate(texts)))
+    shingles = Shingles(rarity(docs))
+    held = Counter(w for t in texts for w in set(t.split()))
+
+    def plain(text):
+        split = text.split()
+        found = Counter(tuple(split[i : i + 5]) for i in range(len(split) - 4))
+        return {s: n * sum(math.log(6 / held[w]) + 0.1 for w in s) for s, n in found.items()}
+
+    for a, b in itertools.combinations(texts, 2):
+        x, y = plain(a), plain(b)
+        shared = sum(min(x[s], y[s]) for s in x.keys() & y.keys())
+        assert abs(similarity(shingles.of(a), shingles.of(b)) - shared / (sum(x.values()) + sum(y.values()) - shared)) < 0.01
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(docs).collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0}
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
