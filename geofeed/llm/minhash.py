@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from geofeed.llm.components import connected_components
 from geofeed.llm.frames import documents, map_batches, shared_value, text_key
-from geofeed.session import cut_lineage
+from geofeed.session import cut_lineage, run_dir, store
 
 SHINGLE = 5
 #: A pair of similarity 0.8 meets in a band with a probability of 0.998.
@@ -88,12 +88,17 @@ class Shingles:
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity; 1 for two texts without words."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a[0], b[0], return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum(dtype=float)
     total = a[1].sum(dtype=float) + b[1].sum(dtype=float) - shared
     return float(shared / total) if total else 1.0
 
 
+def stored_shingles(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles, by half of their hash, and weights from the bytes they are stored as."""
+    return np.frombuffer(shingles, np.uint32), np.frombuffer(weights, np.float32)
+
+
 class Sampler:
     """Improved consistent weighted sampling with random numbers from a table."""
 
@@ -201,8 +206,7 @@ def compare_apart(table: pa.Table, least: float) -> pa.Table:
     Documents with ``role`` 0 are compared with those with 1; those with 2 stand on both sides.
     """
     names, part, role = (table.column(c).to_numpy() for c in ("doc_id", "part", "role"))
-    shingles = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-    weights = [np.frombuffer(x, np.float32) for x in table.column("weights").to_pylist()]
+    shingles, weights = zip(*map(stored_shingles, *(table.column(c).to_pylist() for c in ("shingles", "weights"))))
     total = np.array([w.sum(dtype=float) for w in weights])
     right = np.flatnonzero(role != 0)
     if not len(right):
@@ -234,31 +238,35 @@ def compare_apart(table: pa.Table, least: float) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def links_apart(met: DataFrame, classes: DataFrame, shingled, least: float) -> DataFrame:
+def links_apart(met: DataFrame, classes: DataFrame, shingled: DataFrame, least: float) -> DataFrame:
     """``a, b``: links that join classes which share a bucket.
 
-    ``shingled`` gives the shingles and weights of a table of ids. Small buckets
-    are compared together. In a large one, those outside its main class are
-    compared with all, block by block.
+    The buckets with the same largest class make a family, whose documents meet
+    with their ``shingled`` form once, however many buckets they share. Small
+    families are compared together. In a large one, those outside the largest
+    class are compared with all, block by block.
     """
-    rows = met.join(classes, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    rows = met.join(classes, "doc_id", "left").select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     sizes = rows.groupBy("band", "key", "part").count()
     mixed = sizes.groupBy("band", "key").agg(
-        F.count("*").alias("parts"), F.max_by("part", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others")
+        F.count("*").alias("parts"), F.max_by("part", F.struct("count", -F.col("part"))).alias("family")
     ).where("parts > 1")
-    rows = cut_lineage(rows.select("band", "key", "doc_id", "part", "count", "blocks", "block").join(mixed, ["band", "key"]))
+    rows = cut_lineage(rows.join(mixed, ["band", "key"]).select("family", "doc_id", "part").distinct())
+    counts = rows.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(F.col("part") != F.col("family")) / BLOCK).cast("int").alias("sides")
+    )
+    rows = rows.join(counts, "family")
     piles = rows.where("blocks = 1").count() // BLOCK + 1
     small = rows.where("blocks = 1").select(
-        "doc_id", "part", F.lit(2).alias("role"), F.pmod(F.xxhash64("band", "key"), F.lit(piles)).alias("pile"), F.lit(-1).alias("low"), F.lit(-1).alias("high")
+        "doc_id", "part", F.lit(2).alias("role"), F.pmod(F.xxhash64("family"), F.lit(piles)).alias("pile"), F.lit(-1).alias("low"), F.lit(-1).alias("high")
     ).distinct()
-    large = rows.where("blocks > 1").withColumn("pile", F.xxhash64("band", "key")).withColumn("sides", F.ceil(F.col("others") / BLOCK).cast("int"))
+    large = rows.where("blocks > 1").withColumnRenamed("family", "pile")
+    place = lambda column: F.pmod(F.xxhash64("doc_id"), F.col(column)).cast("int")
     every = lambda column: F.explode(F.sequence(F.lit(0), F.col(column) - 1))
-    others = large.where("part <> main").withColumn("low", F.pmod(F.xxhash64("doc_id"), F.col("sides")).cast("int"))
-    others = others.select("doc_id", "part", F.lit(0).alias("role"), "pile", "low", every("blocks").alias("high"))
-    whole = large.select("doc_id", "part", F.lit(1).alias("role"), "pile", every("sides").alias("low"), F.col("block").alias("high"))
+    others = large.where("part <> pile").select("doc_id", "part", F.lit(0).alias("role"), "pile", place("sides").alias("low"), every("blocks").alias("high"))
+    whole = large.select("doc_id", "part", F.lit(1).alias("role"), "pile", every("sides").alias("low"), place("blocks").alias("high"))
     dealt = small.unionByName(others).unionByName(whole)
-    held = shingled(rows.select("doc_id").distinct())
-    return dealt.join(held, "doc_id").groupBy("pile", "low", "high").applyInArrow(lambda t: compare_apart(t, least), "a long, b long")
+    return dealt.join(shingled, "doc_id").groupBy("pile", "low", "high").applyInArrow(lambda t: compare_apart(t, least), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -278,28 +286,27 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = first.select(F.col("first").alias("doc_id"), "bands", "draws").where("bands is not null").dropDuplicates(["doc_id"])
     met = cut_lineage(meetings(apart))
 
-    @F.arrow_udf("double")
-    def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(frequencies.value)
-        for a, b in batches:
-            yield pa.array([similarity(shingles.of(x), shingles.of(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
-
-    def shingled(ids: DataFrame) -> DataFrame:
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shingles = Shingles(frequencies.value)
-            for batch in batches:
-                found = [shingles.of(t) for t in batch.column("text").to_pylist()]
-                columns = [pa.array([x.tobytes() for x in c], pa.binary()) for c in (zip(*found) if found else ((), ()))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "shingles", "weights"])
-
-        return map_batches(docs.join(ids, "doc_id", "left_semi"), split, "doc_id long, shingles binary, weights binary")
+        for batch in batches:
+            found = [shingles.of(t) for t in batch.column("text").to_pylist()]
+            columns = [pa.array([x[0].astype(np.uint32).tobytes() for x in found], pa.binary()), pa.array([x[1].tobytes() for x in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "shingles", "weights"])
 
+    @F.arrow_udf("double")
+    def alike(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            rows = zip(*(c.to_pylist() for c in columns))
+            yield pa.array([similarity(stored_shingles(*r[:2]), stored_shingles(*r[2:])) for r in rows], pa.float64())
+
+    # The texts of documents without a bucket in common with others are read no further.
+    shared = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    shingled = store(map_batches(shared, split, "doc_id long, shingles binary, weights binary"), run_dir(docs.sparkSession, "near-duplicates"))
     pairs = met.join(apart.select("doc_id", "draws"), "doc_id").groupBy("band", "key", "block").applyInArrow(nearest_before, "a long, b long, same long")
     pairs = cut_lineage(pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")))
-    read = pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    links = cut_lineage(read.where(alike("text_a", "text_b") >= least).select("a", "b"))
+    side = lambda x: shingled.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"shingles_{x}"), F.col("weights").alias(f"weights_{x}"))
+    read = pairs.join(side("a"), "a").join(side("b"), "b")
+    links = cut_lineage(read.where(alike("shingles_a", "weights_a", "shingles_b", "weights_b") >= least).select("a", "b"))
     classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     links = links.unionByName(cut_lineage(links_apart(met, classes, shingled, least)))
     # A doc_id whose rows hold different texts ties those texts together.
