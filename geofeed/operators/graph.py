@@ -106,35 +106,29 @@ def rank_nodes(
 def thread_roots(posts_df: DataFrame) -> DataFrame:
     """``id, root_id, depth, replies_to`` for every post by pointer jumping.
 
-    A post's parent is the post its ``in_reply_to_status_id`` names when that
-    post is present and has a smaller id: ids grow with time, so nothing replies
-    to a later post, and replies cannot run in a circle. Each round every post jumps to its pointer's pointer, so
-    a chain of length L resolves in about log2(L) rounds of one join each.
-    A very popular root only appears on the small side of each join, and
+    A post's parent is the post its ``in_reply_to_status_id`` names, when that
+    post is present. Each round every post jumps to its pointer's pointer, so a
+    chain of length L resolves in about log2(L) rounds of one join each. Replies
+    that run in a circle have no first post; the smallest id among them counts as
+    one. A very popular root only appears on the small side of each join, and
     adaptive execution splits the skewed side.
     """
     rows = posts_df.select("id", F.col("in_reply_to_status_id").alias("replies_to")).dropDuplicates(["id"])
-    present = rows.select(F.col("id").alias("replies_to"), F.lit(True).alias("_present"))
-    linked = rows.join(present, "replies_to", "left")
-    earlier = F.col("_present") & (F.col("replies_to") < F.col("id"))
-    state = linked.select(
-        "id", "replies_to",
-        F.when(earlier, F.col("replies_to")).alias("ptr"),
-        F.when(earlier, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
-    )
-    state = cut_lineage(state)
+    present = rows.select(F.col("id").alias("replies_to"), F.col("id").alias("parent"))
+    links = cut_lineage(rows.join(present, "replies_to", "left"))
+    enough = links.count().bit_length() + 1
     while True:
-        hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("depth").alias("next_depth"))
-        active = state.where(F.col("ptr").isNotNull()).join(hop, "ptr").where(F.col("next_ptr").isNotNull())
-        if active.limit(1).count() == 0:
-            break
-        joined = state.join(hop, "ptr", "left")
-        state = joined.select(
-            "id", "replies_to",
-            F.coalesce("next_ptr", "ptr").alias("ptr"),
-            (F.col("depth") + F.when(F.col("next_ptr").isNotNull(), F.col("next_depth")).otherwise(F.lit(0))).alias("depth"),
-        )
-        state = cut_lineage(state)
-    return state.select(
-        "id", F.coalesce("ptr", "id").alias("root_id"), F.col("depth").cast("int").alias("depth"), "replies_to"
-    )
+        state = links.select("id", "replies_to", F.col("parent").alias("ptr"), F.col("parent").isNotNull().cast("int").alias("depth"), F.col("id").alias("low"))
+        for _ in range(enough):
+            hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next"), F.col("depth").alias("further"), F.col("low").alias("lower"))
+            state = cut_lineage(state.join(hop, "ptr", "left").select(
+                "id", "replies_to", F.coalesce("next", "ptr").alias("ptr"), F.least("low", "lower").alias("low"),
+                (F.col("depth") + F.when(F.col("next").isNotNull(), F.col("further")).otherwise(0)).alias("depth"),
+                F.col("next").isNotNull().alias("moved"),
+            ))
+            if state.where("moved").isEmpty():
+                return state.select("id", F.coalesce("ptr", "id").alias("root_id"), F.col("depth").cast("int").alias("depth"), "replies_to")
+        # More steps than there are posts: what still moves points into a circle, and ``low`` is the smallest id there.
+        circles = state.join(state.where("moved").select(F.col("ptr").alias("id")).distinct(), "id", "left_semi")
+        first = circles.select(F.col("low").alias("id"), F.lit(True).alias("first")).distinct()
+        links = cut_lineage(links.join(first, "id", "left").select("id", "replies_to", F.when(F.col("first").isNull(), F.col("parent")).alias("parent")))

@@ -177,3 +177,15 @@ def test_empty_micro_batch_and_replay(spark, tmp_path):
     run_to_end(for_each_batch(archive_stream(spark, str(src)), handle, str(tmp_path / "cp")))
     handle(_records(spark, [b'{"id":1}', b'{"id":2}']), 99)
     assert spark.read.parquet(f"{table}/rows").count() == 2
+
+
+def test_replies_to_later_posts_and_in_circles(spark):
+    from geofeed.operators.graph import thread_roots
+
+    # Made-up replies: 5 answers the later 9; 20, 21 and 22 answer each other, 23 one of them; 30 answers itself.
+    links = {9: None, 5: 9, 3: 5, 4: 77, 20: 22, 21: 20, 22: 21, 23: 22, 30: 30}
+    links |= {100 + i: 99 + i for i in range(1, 40)} | {100: None}
+    posts = spark.createDataFrame(list(links.items()), "id long, in_reply_to_status_id long")
+    found = {r.id: (r.root_id, r.depth) for r in thread_roots(posts).collect()}
+    wanted = {9: (9, 0), 5: (9, 1), 3: (9, 2), 4: (4, 0), 20: (20, 0), 21: (20, 1), 22: (20, 2), 23: (20, 3), 30: (30, 0)}
+    assert found == wanted | {100 + i: (100, i) for i in range(40)}
