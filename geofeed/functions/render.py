@@ -18,9 +18,17 @@ def hashtags_to_text(hashtags) -> Column:
 def coordinates_to_text(point) -> Column:
     """Point numbers joined by ',', each the shortest decimal of its float32 value.
 
-    All numbers are kept, even one or three; a missing point gives null.
+    Very small and very large numbers are written out, without an exponent. All
+    numbers are kept, even one or three; a missing point gives null.
     """
-    return F.array_join(_col(point).cast("array<string>"), ",")
+    return F.array_join(F.transform(_col(point).cast("array<string>"), _without_exponent), ",")
+
+
+def _without_exponent(number: Column) -> Column:
+    # Decimals hold up to 38 digits; what lies beyond keeps its exponent.
+    written = F.regexp_replace(number.try_cast("decimal(38,19)").cast("string"), r"(\.\d+?)0+$", "$1")
+    exact = written.try_cast("float") == number.try_cast("float")
+    return F.when(number.contains("E") & exact, written).otherwise(number)
 
 
 def format_envelope(value_text, topic, offset, timestamp) -> Column:

@@ -34,26 +34,33 @@ def select_posts(records: DataFrame, match: str = "place", code: str = "UA") ->
     return serving.shape_serving(rows, keep=["id"])
 
 
-def store_winners(shaped: DataFrame, served_path: str, collided_path: str | None = None) -> None:
+def store_winners(shaped: DataFrame, served_path: str, collided_path: str | None = None, stored_ids: str | None = None) -> None:
     """Append one post per new event_time, the one with the lowest id, to the table at ``served_path``.
 
     ``shaped`` has serving rows with ``id``. Keys already stored are skipped and
     values cut to the widths, so a replay appends nothing. With
     ``collided_path`` that folder then holds every post that lost its time to
-    another, once.
+    another, once. ``stored_ids`` is a folder in which runs over growing data
+    note whose rows they append, so that ``collided_path`` names the post that
+    holds the time, even if one with a lower id came later.
     """
     spark = shaped.sparkSession
     shaped = cut_lineage(shaped.where(F.col("event_time").isNotNull()).dropDuplicates(["id"]))
     # A partly combined minimum: a time that very many posts share is no task's alone.
     winners = cut_lineage(serving.unique_by_key(shaped))
-    if collided_path:
-        kept = winners.where("candidates > 1").select("event_time", F.col("id").alias("kept_id"))
-        lost = shaped.select("id", "event_time").join(kept, "event_time").where(F.col("id") != F.col("kept_id"))
-        lost.select("id", "event_time", "kept_id").write.mode("overwrite").parquet(collided_path)
-    winners = winners.drop("id", "candidates")
     stored = read_existing(lambda: read_served(spark, served_path))
     fresh = winners if stored is None else new_keys_only(winners, stored)
-    write_served(serving.fit_column_widths(fresh), served_path)
+    holders = winners.where("candidates > 1").select("event_time", F.col("id").alias("kept_id"))
+    if stored_ids:
+        # Noted before the rows are appended: after a failure in between, the next run's later note holds.
+        fresh = cut_lineage(fresh)
+        fresh.select("event_time", "id", F.current_timestamp().alias("noted")).write.mode("append").parquet(stored_ids)
+        notes = spark.read.parquet(stored_ids).groupBy("event_time").agg(F.max_by("id", "noted").alias("held_by"))
+        holders = holders.join(notes, "event_time", "left").select("event_time", F.coalesce("held_by", "kept_id").alias("kept_id"))
+    if collided_path:
+        lost = shaped.select("id", "event_time").join(holders, "event_time").where(F.col("id") != F.col("kept_id"))
+        lost.select("id", "event_time", "kept_id").write.mode("overwrite").parquet(collided_path)
+    write_served(serving.fit_column_widths(fresh.drop("id", "candidates")), served_path)
 
 
 def serve_batch(

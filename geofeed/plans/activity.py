@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from geofeed.functions.time import parse_event_time, utc_day
+from geofeed.functions.time import parse_event_time, seconds_between, utc_day
 from geofeed.operators import graph, timelines
 from geofeed.operators.posts import posts
 from geofeed.plans.posts import DUCKDB_POSTS, duckdb_event_time
@@ -66,6 +67,33 @@ def account_location_history_incremental(spark: SparkSession, data_dir: str, bat
     return stored
 
 
+def account_posting_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account posts: amount, variety, hours of the day, median gap and busiest minute.
+
+    Rows are cut by hour, text and gap before they meet by author, so no busy account is sorted in one task.
+    """
+    rows = cut_lineage(_authored(read_records(spark, data_dir), "text").select(
+        "user_id", "id", "event_time", F.md5(F.col("text").cast("binary")).alias("text")
+    ))
+    texts = rows.where("text is not null").select("user_id", "text").distinct().groupBy("user_id").agg(F.count("*").alias("texts"))
+    seconds = rows.groupBy("user_id", F.unix_seconds("event_time").alias("second")).agg(F.count("*").alias("n"))
+    seconds = cut_lineage(seconds)
+    totals = seconds.groupBy("user_id").agg(
+        F.sum("n").alias("posts"), F.size(F.collect_set(F.pmod(F.floor(F.col("second") / 3600), F.lit(24)))).alias("active_hours")
+    )
+    timed = timelines.with_previous(rows, "user_id", ["event_time", "id"], ["event_time"], "event_time").where("_has_prev")
+    gaps = timed.groupBy("user_id", seconds_between("event_time", "prev_event_time").alias("gap")).agg(F.count("*").alias("n"))
+    gaps = gaps.groupBy("user_id").agg(F.percentile("gap", F.lit(0.5), F.col("n")).alias("median_gap"))
+    # A minute begins at a post. Posts of an hour's first minute also count for minutes that began in the hour before.
+    hour = F.floor(F.col("second") / 3600)
+    spread = seconds.withColumn("hour", F.explode(F.array_distinct(F.array(hour, F.floor((F.col("second") - 59) / 3600)))))
+    minute = W.partitionBy("user_id", "hour").orderBy("second").rangeBetween(0, 59)
+    peaks = spread.withColumn("within", F.sum("n").over(minute)).groupBy("user_id").agg(F.max("within").alias("peak_minute"))
+    return totals.join(texts, "user_id", "left").join(gaps, "user_id", "left").join(peaks, "user_id").select(
+        "user_id", "posts", F.coalesce("texts", F.lit(0).cast("long")).alias("texts"), "active_hours", "median_gap", "peak_minute"
+    )
+
+
 def moves_between_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, how often and by how many authors one tagged place was left for another.
 

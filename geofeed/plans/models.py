@@ -6,11 +6,12 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from geofeed.functions.geo import in_box
 from geofeed.operators import models as M
-from geofeed.operators.posts import distinct_posts
+from geofeed.operators.posts import distinct_posts, posts
 from geofeed.session import read_records, read_table, run_dir
 
 POINT = "coordinates.coordinates"
@@ -40,6 +41,19 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sample_posts_for_rating(spark: SparkSession, data_dir: str, per_language: int = 100) -> DataFrame:
+    """The next posts for the raters: ``per_language`` unrated ones from each language, the same in every run.
+
+    Posts are drawn in the order of a hash of their id, so each task passes on
+    no more than that many of a language, and a larger draw only adds posts.
+    """
+    rows = posts(read_records(spark, data_dir), "lang", "text").where(F.col("text").rlike(r"(?U)\S"))
+    rated = read_table(spark, data_dir, "rated_posts").select(F.col("post_id").alias("id"))
+    rows = rows.select("id", "lang", "text").dropDuplicates(["id"]).join(rated, "id", "left_anti")
+    turn = F.row_number().over(W.partitionBy("lang").orderBy(F.md5(F.col("id").cast("string").cast("binary"))))
+    return rows.withColumn("draw", turn).where(F.col("draw") <= per_language)
+
+
 def profile_country_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the country code of posts without a place from the author's profile location.
 

@@ -12,10 +12,14 @@ from geofeed.functions.render import format_envelope as envelope_line
 from geofeed.functions.time import parse_event_time, seconds_between, utc_day, utc_hour
 from geofeed.operators import offsets
 from geofeed.operators.fields import field_profile
-from geofeed.operators.posts import classify_records, first_records, with_parsed
+from geofeed.operators.filters import filter_place_country
+from geofeed.operators.posts import SERVING_PATHS, classify_records, first_records, flatten_preview, posts, with_parsed
+from geofeed.operators.timelines import with_previous
 from geofeed.schemas import post_schema
-from geofeed.session import cut_lineage, read_records, read_table, run_dir
+from geofeed.session import cut_lineage, read_records, read_table, run_dir, store, table_path
 from geofeed.sinks.console import write_console
+from geofeed.sources.topic import archive_in_batches
+from geofeed.streaming.spans import read_span
 
 RECORD_KEY = ["partition", "offset"]
 
@@ -45,9 +49,14 @@ def format_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record classified as post, other, corrupt or empty, with the post id."""
-    rows = classify_records(_records(spark, data_dir)).select("partition", "offset", "status", "id")
-    return rows.dropDuplicates(RECORD_KEY)
+    """Every record classified as post, other, corrupt or empty, with the post id.
+
+    The stored table also keeps the text of corrupt payloads, as ``corrupt_text``.
+    """
+    rows = classify_records(_records(spark, data_dir)).dropDuplicates(RECORD_KEY)
+    text = F.when(F.col("status") == "corrupt", F.col("corrupt_text")).alias("corrupt_text")
+    stored = store(rows.select("partition", "offset", "status", "id", text), os.path.join(run_dir(spark, "parse_posts"), "records"))
+    return stored.select("partition", "offset", "status", "id")
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +144,57 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_for_duration(spark: SparkSession, data_dir: str, start: str = DURATION_START, seconds: int = ONE_DAY) -> DataFrame:
-    """Records whose timestamp falls in the span ``[start, start + seconds)``."""
-    rows = offsets.within_span(_records(spark, data_dir), start, seconds)
-    return rows.select("partition", "offset", "timestamp", "value").dropDuplicates(RECORD_KEY)
+    """Records whose timestamp falls in the span ``[start, start + seconds)``, from a stream that stops when it has them all."""
+    shape = lambda rows: rows.select("partition", "offset", "timestamp", "value")
+    return _read_span(spark, data_dir, "read_for_duration", start, seconds, shape)
+
+
+def _read_span(spark: SparkSession, data_dir: str, job: str, start: str, seconds: int, shape, show=None) -> DataFrame:
+    base, path = run_dir(spark, job), table_path(data_dir, "topic_records")
+    stream = archive_in_batches(spark, path, os.path.join(base, "archive"))
+    return read_span(stream, _records(spark, data_dir), start, seconds, os.path.join(base, "span"), shape, show)
+
+
+def tail_live_topic(spark: SparkSession, data_dir: str, start: str = TAIL_START, seconds: int = ONE_DAY) -> DataFrame:
+    """Show the raw records that arrive from ``start`` on for ``seconds``, a line each, then stop.
+
+    Unlike :func:`tail_topic`, it follows the topic as a stream: every micro-batch's
+    lines are printed by the tasks that hold them as soon as they are read.
+    """
+    line = envelope_line(decode_text("value"), "topic", "offset", "timestamp").alias("line")
+    shape = lambda rows: rows.select("partition", "offset", line)
+    return _read_span(spark, data_dir, "tail_live_topic", start, seconds, shape, lambda rows: write_console(rows.select("line")))
+
+
+def preview_live_topic(spark: SparkSession, data_dir: str, start: str = TAIL_START, seconds: int = ONE_DAY, code: str = "UA") -> DataFrame:
+    """Show the posts placed in ``code`` that arrive from ``start`` on for ``seconds`` in the seven preview columns, then stop."""
+    shape = lambda rows: flatten_preview(filter_place_country(posts(rows, *SERVING_PATHS), code))
+    return _read_span(spark, data_dir, "preview_live_topic", start, seconds, shape, lambda rows: write_console(rows.drop("id")))
+
+
+def feed_silences(spark: SparkSession, data_dir: str, least_seconds: int = 600) -> DataFrame:
+    """Stretches of over ``least_seconds`` in which nothing reached the topic, and the landed posts that could fill them.
+
+    ``landed_posts`` counts the posts written within the silence that the landing
+    files hold and the topic lacks.
+    """
+    topic = _records(spark, data_dir)
+    times = topic.select(F.lit(0).alias("feed"), "timestamp").distinct()
+    times = with_previous(times, "feed", ["timestamp"], ["timestamp"], "timestamp")
+    seconds = seconds_between("timestamp", "prev_timestamp")
+    silences = cut_lineage(times.where(seconds > least_seconds).select(
+        F.col("prev_timestamp").alias("silent_from"), F.col("timestamp").alias("silent_to"), seconds.alias("seconds")
+    ))
+    landed = posts(read_table(spark, data_dir, "landed_feed"), "created_at")
+    landed = landed.select("id", parse_event_time("created_at").alias("event_time")).where("event_time is not null").distinct()
+    landed = landed.join(posts(topic).select("id"), "id", "left_anti")
+    # Posts meet the silences of their own hour only.
+    hour = lambda column: F.floor(F.unix_seconds(column) / 3600)
+    hourly = silences.select("silent_from", "silent_to", F.explode(F.sequence(hour("silent_from"), hour("silent_to"))).alias("hour"))
+    filling = landed.withColumn("hour", hour("event_time")).join(hourly, "hour")
+    filling = filling.where((F.col("event_time") > F.col("silent_from")) & (F.col("event_time") < F.col("silent_to")))
+    counts = filling.select("silent_from", "id").distinct().groupBy("silent_from").agg(F.count("*").alias("landed_posts"))
+    return silences.join(counts, "silent_from", "left").fillna(0, ["landed_posts"])
 
 
 def start_from_latest(spark: SparkSession, data_dir: str, start: str = RESTART_TIME) -> DataFrame:

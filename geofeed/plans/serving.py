@@ -62,7 +62,7 @@ def run_serving_stream(
     run_to_end(for_each_batch(source, lambda batch, epoch: log_candidates(batch, epoch, candidates, match), checkpoint))
     logged = read_existing(lambda: spark.read.parquet(candidates))
     if logged is not None:
-        store_winners(logged.drop("batch"), served, collided)
+        store_winners(logged.drop("batch"), served, collided, checkpoint.rstrip("/") + "-stored-ids")
 
 
 def stream_serving(spark: SparkSession, data_dir: str, match: str, job: str) -> DataFrame:
@@ -95,7 +95,8 @@ def serve_resume_from_commits(spark: SparkSession, data_dir: str, group: str = "
     Positions come from the commit history (-1 ignored; a partition without
     a commit starts at its first record). On a live topic the same table
     feeds ``startingOffsets``; on the archive it is a broadcast join.
-    The positions used are kept beside the table for the next restart.
+    Once the rows are stored, the positions reached are kept beside the table, in
+    ``reached``, for the next restart.
     """
     base, stored = _fresh_table(spark, data_dir, "serve_resume_from_commits")
     records = read_records(spark, data_dir)
@@ -104,6 +105,8 @@ def serve_resume_from_commits(spark: SparkSession, data_dir: str, group: str = "
     positions.write.mode("overwrite").parquet(os.path.join(base, "positions"))
     positions = spark.read.parquet(os.path.join(base, "positions"))
     serve_batch(offsets.from_positions(records, positions), os.path.join(base, "served"))
+    reached = offsets.partition_ends(records).withColumnRenamed("end_offset", "start_offset")
+    reached.write.mode("overwrite").parquet(os.path.join(base, "reached"))
     return _new_rows(spark, base, stored)
 
 

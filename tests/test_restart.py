@@ -58,3 +58,14 @@ def test_lowest_id_wins_whatever_the_batches(spark, tmp_path):
             run_serving_stream(spark, form, str(base / "served"), (base / "cp").as_uri(), collided=str(base / "lost"), max_files=files)
         assert [r.text for r in read_served(spark, str(base / "served")).collect()] == ["first"]
         assert sorted((r.id, r.kept_id) for r in spark.read.parquet(str(base / "lost")).collect()) == [(7, 5), (10, 5)]
+
+
+def test_log_names_the_post_that_holds_the_time(spark, tmp_path):
+    # Made-up posts: 10 is stored by the first run, 5 with the same time comes before the second.
+    post = lambda i: json.dumps({"id": i, "text": str(i), "created_at": "Mon Feb 02 13:45:12 +0000 2026", "place": {"country_code": "UA"}}).encode()
+    archive, served, lost = str(tmp_path / "archive"), str(tmp_path / "served"), str(tmp_path / "lost")
+    for i in (10, 5):
+        spark.createDataFrame([(None, bytearray(post(i)), "t", 0, i, None, 0)], ENVELOPE).coalesce(1).write.mode("append").parquet(archive)
+        run_serving_stream(spark, archive, served, str(tmp_path / "cp"), collided=lost)
+    assert [r.text for r in read_served(spark, served).collect()] == ["10"]
+    assert [(r.id, r.kept_id) for r in spark.read.parquet(lost).collect()] == [(5, 10)]
