@@ -10,7 +10,7 @@ from collections import Counter
 
 import numpy as np
 
-from geofeed.llm.cap_filters import near_vectors
+from geofeed.llm.cap_filters import caps, near_vectors, product_codes
 from geofeed.llm.components import connected_components
 from geofeed.llm.fingerprints import edited_text, likeness, with_next, with_spots
 from geofeed.llm.minhash import Shingles, near_duplicates, rarity, similarity
@@ -106,6 +106,19 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_at_the_threshold_share_a_cap():
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, aside = unit(rng.standard_normal((4000, 64))), rng.standard_normal((4000, 64))
+    b = 0.98 * a + (1 - 0.98**2) ** 0.5 * unit(aside - (aside * a).sum(1, keepdims=True) * a)
+    for size in (16, 100):
+        codes = product_codes(64, size)
+        held = [caps(x, codes) for x in (a, b)]
+        assert all(set(x) & set(y) for x, y in zip(*held))
+        # A vector lies in few of the caps, so that few others are compared with it.
+        assert sum(map(len, held[0])) / len(a) < 10 * size**0.5 / 4
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
