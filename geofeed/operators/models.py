@@ -7,9 +7,9 @@ collected to the driver, and trained models are saved under the shared folder.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,6 +87,38 @@ def predict_sentiment(model: PipelineModel, posts_df: DataFrame) -> DataFrame:
     return scored.select("id", "sentiment", F.array_max(vector_to_array("probability")).alias("score"))
 
 
+# Links and mentions say nothing about a text's language; each word is marked at both ends.
+LETTER_RUNS = r"""
+SELECT *, flatten(transform(array(1, 2, 3), n -> transform(
+    sequence(1, greatest(length(_plain) - n + 1, 1)), i -> substring(_plain, i, n)))) AS runs
+FROM (SELECT *, concat(' ', trim(regexp_replace(
+    regexp_replace(lower(text), 'https?://\\S+|@[\\p{L}\\p{N}_]+', ' '), '[^\\p{L}\\p{M}]+', ' ')), ' ') AS _plain FROM __THIS__)
+"""
+
+
+def train_language(labelled: DataFrame, num_features: int = 1 << 17) -> PipelineModel:
+    """Fit naive Bayes on runs of one to three letters to rows of (text, lang).
+
+    One pass adds up counts for each language, so the model's size depends on
+    the languages and ``num_features`` alone.
+    """
+    return Pipeline(stages=[
+        StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc"),
+        SQLTransformer(statement=LETTER_RUNS),
+        HashingTF(inputCol="runs", outputCol="features", numFeatures=num_features),
+        NaiveBayes(smoothing=0.1),
+    ]).fit(labelled.select("text", "lang"))
+
+
+def predict_language(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` (with a column ``text``) and ``language``, one of those the model was trained on."""
+    scored = rows
+    for stage in model.stages[1:]:
+        scored = stage.transform(scored)
+    named = IndexToString(inputCol="prediction", outputCol="language", labels=model.stages[0].labels).transform(scored)
+    return named.select(*rows.columns, "language")
+
+
 def country_lookup(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The profile-country model from (loc, code) training pairs.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geofeed.functions.geo import in_box
 from geofeed.operators import models as M
 from geofeed.operators.posts import distinct_posts, posts
-from geofeed.session import read_records, read_table, run_dir
+from geofeed.session import cut_lineage, read_records, read_table, run_dir
 
 POINT = "coordinates.coordinates"
 
@@ -41,6 +41,21 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def undetermined_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every post with a text, learned from the texts of posts whose language the feed names.
+
+    Returns ``id, declared, language``; ``declared`` is the feed's own label,
+    null or 'und' where it found none. Posts whose id bucket is below 2,000 of
+    10,000 are held out of training. The model is stored and read back.
+    """
+    path = os.path.join(run_dir(spark, "undetermined_languages"), "model")
+    rows = posts(read_records(spark, data_dir), "lang", "text").where(F.col("text").rlike(r"(?U)\S"))
+    rows = cut_lineage(rows.select("id", "lang", "text").dropDuplicates(["id"]))
+    M.train_language(rows.where((F.col("lang") != "und") & ~M.held_out("id"))).write().save(path)
+    found = M.predict_language(PipelineModel.load(path), rows)
+    return found.select("id", F.col("lang").alias("declared"), "language")
+
+
 def sample_posts_for_rating(spark: SparkSession, data_dir: str, per_language: int = 100) -> DataFrame:
     """The next posts for the raters: ``per_language`` unrated ones from each language, the same in every run.
 

@@ -74,3 +74,20 @@ def test_hotspots(spark, sf001):
     assert sum(r.posts for r in rows) == sum(brute.in_box(o) for o in posts.values())
     for r in rows:
         assert 22.0 <= r.center_lon <= 40.1 and 44.3 <= r.center_lat <= 52.4
+
+
+def test_languages_of_held_out_posts(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        d = os.path.join(data_root, name)
+        posts = {i: p for i, p in brute.distinct_posts(brute.table(d, "topic_records")).items() if (p.get("text") or "").strip()}
+        rows = M.undetermined_languages(spark, d).collect()
+        assert sorted(r.id for r in rows) == sorted(posts)
+        assert all(r.declared == posts[r.id].get("lang") for r in rows)
+        bucket = {r.id: int(hashlib.md5(str(r.id).encode()).hexdigest()[:8], 16) % 10_000 for r in rows}
+        labelled = [r for r in rows if r.declared not in (None, "und")]
+        trained = [r for r in labelled if bucket[r.id] >= 2000]
+        held = [r for r in labelled if bucket[r.id] < 2000]
+        assert {r.language for r in rows} <= {r.declared for r in trained}
+        judged = held if len(held) >= 100 else trained
+        share = sum(r.language == r.declared for r in judged) / len(judged)
+        assert share >= 0.8, (name, len(judged), share)
