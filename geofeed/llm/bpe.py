@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from geofeed.llm.frames import documents, map_batches, shared_value, word_tokenizer
 
@@ -33,6 +34,8 @@ WHOLE_WORD = 256
 NO_MERGE = 1 << 60
 #: White space to Python's str.split() but not to the tokenizer.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: First character behind the Latin letters, on whose classes all versions of Unicode agree.
+BEYOND_LATIN = "\u0250"
 
 
 def byte_alphabet() -> list[str]:
@@ -88,7 +91,10 @@ class Encoder(dict):
             self.ranks.setdefault(a << 20 | b, rank << 20 | merged)
         self.sizes = {i: len(t.removesuffix(end)) for t, i in self.vocab.items()}
         self.lookahead = sufficient_lookahead(merges, self.sizes)
-        self.words = regex.compile(spec_["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec_["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        self.other_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self.normalizer = Tokenizer.from_str(spec).normalizer
         self.special = {t["content"]: t["id"] for t in spec_["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
@@ -138,8 +144,8 @@ class Encoder(dict):
 
     def chunk(self, text: str) -> Iterator[bytes]:
         """Ids of a text without white space, in pieces."""
-        for match in self.words.finditer(self.normal(text)):
-            for ids in self.word(match.group().encode()):
+        for word in self.split(text):
+            for ids in self.word(word.encode()):
                 yield np.array(ids, "<u4").tobytes()
 
     def __missing__(self, text: str) -> bytes:
@@ -149,7 +155,7 @@ class Encoder(dict):
             text_ = text.lower()
             words = [text_] if text_.isalpha() else self.words.findall(text_)
         else:
-            words = self.words.findall(self.normal(text))
+            words = self.split(text)
         ids = self[text] = b"".join([self.short(w) for w in words])
         return ids
 
@@ -164,11 +170,15 @@ class Encoder(dict):
             ids = self.known[word] = pack(f"<{len(symbols)}I", *symbols)
         return ids
 
-    @staticmethod
-    def normal(text: str) -> str:
-        """Composed and in lower case, character by character: there is no special final sigma."""
-        text = unicodedata.normalize("NFC", text)
-        return text.lower() if "Σ" not in text else "".join("σ" if c == "Σ" else c.lower() for c in text)
+    def split(self, text: str) -> list[str]:
+        """Words, numbers and signs of a text without white space, composed and in lower case.
+
+        Beyond Latin letters the ``tokenizers`` library decides, since Python may
+        know another version of Unicode.
+        """
+        if max(text, default="") < BEYOND_LATIN:
+            return self.words.findall(unicodedata.normalize("NFC", text).lower())
+        return [word for word, _ in self.other_words.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def pieces(self, text: str) -> Iterator[bytes]:
         """Ids of a whole text as little-endian unsigned 32-bit integers, in bounded pieces."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -28,6 +29,16 @@ def test_same_ids_as_the_library(spec, tokenizer):
         assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_every_character_is_split_as_the_library_does(spec, tokenizer):
+    # Made-up words: each character between letters, and each mark behind another one.
+    library, encoder = Tokenizer.from_file(tokenizer), Encoder(spec)
+    plane = [chr(c) for c in range(0x21, 0x10000) if not 0xD800 <= c < 0xE000]
+    words = [f"a{c}b" for c in plane] + [f"a\u0301{c}\u0316b" for c in plane if unicodedata.combining(c) or unicodedata.category(c) == "Cn"]
+    for i in range(0, len(words), 500):
+        text = " ".join(words[i : i + 500])
+        assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids, hex(i)
+
+
 def test_long_words_pass_through_the_window(spec, tokenizer):
     library, encoder, rng = Tokenizer.from_file(tokenizer), Encoder(spec), random.Random(2)
     for alphabet in ("ab", "theinanre", "abcdefghijklmnopqrstuvwxyz"):
