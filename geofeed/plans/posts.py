@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from geofeed.functions.geo import has_point, in_box
 from geofeed.functions.render import coordinates_to_text, hashtags_to_text
 from geofeed.functions.sampling import hash_bucket
-from geofeed.functions.text import DEFAULT_TERMS, matched_terms
+from geofeed.functions.text import DEFAULT_TERMS, parse_terms
 from geofeed.functions.time import parse_event_time
 from geofeed.operators import filters, serving
+from geofeed.operators.phrases import terms_in_texts
 from geofeed.operators.posts import SERVING_PATHS, distinct_posts, flatten_preview, flatten_serving, posts
 from geofeed.session import cut_lineage, read_records, read_table, run_dir, store
 
@@ -68,19 +69,14 @@ def filter_keywords(spark: SparkSession, data_dir: str, terms=DEFAULT_TERMS) ->
 
 
 def keyword_match_counts(spark: SparkSession, data_dir: str, terms=DEFAULT_TERMS) -> DataFrame:
-    """Distinct posts matching each term; every term gets a row, zero included."""
-    from geofeed.functions.text import parse_terms
+    """Distinct posts matching each term; every term gets a row, zero included.
 
-    term_list = parse_terms(terms)
-    rows = posts(_records(spark, data_dir), "text").select("id", matched_terms("text", term_list).alias("t"))
-    # One column of 0/1 per term keeps this a single aggregation with no
-    # explode and no join; the result is reshaped to one row per term.
-    flags = rows.select(
-        "id", *[F.array_contains("t", F.lit(t)).cast("int").alias(f"m{i}") for i, t in enumerate(term_list)]
-    ).dropDuplicates(["id"])
-    sums = flags.agg(*[F.coalesce(F.sum(f"m{i}"), F.lit(0)).cast("bigint").alias(f"m{i}") for i in range(len(term_list))])
-    pairs = ", ".join(f"'{t}', m{i}" for i, t in enumerate(term_list))
-    return sums.selectExpr(f"stack({len(term_list)}, {pairs}) as (term, posts)")
+    Terms are joined to the posts' words, so a list may hold many thousands.
+    """
+    tracked = spark.createDataFrame([(t,) for t in dict.fromkeys(parse_terms(terms))], "term string")
+    found = terms_in_texts(posts(_records(spark, data_dir), "text").select("id", "text"), tracked)
+    counts = found.groupBy("term").agg(F.count("*").alias("posts"))
+    return tracked.join(counts, "term", "left").select("term", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))
 
 
 def sample_feed(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:

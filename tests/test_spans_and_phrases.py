@@ -15,7 +15,7 @@ import brute
 import pytest
 
 from geofeed.functions.render import coordinates_to_text
-from geofeed.operators.phrases import phrases_in_texts
+from geofeed.operators.phrases import phrases_in_texts, terms_in_texts
 from geofeed.plans import activity, models, places, records
 from geofeed.sources.topic import archive_stream, read_topic_archive
 from geofeed.streaming.spans import read_span
@@ -89,6 +89,30 @@ def test_phrases(spark):
     assert len(rows) == len(wanted) and set(rows) == wanted
 
 
+def test_thousands_of_tracked_terms(spark):
+    # Invented words; most of the 50,000 terms stand in no text.
+    rng = random.Random(6)
+    some = ["btc", "#btc", "ETH", "#eth", "new", "york", "#York", "київ", "a_b"]
+    texts = [(i, " ".join(rng.choice(some) + rng.choice(["", ",", "!"]) for _ in range(rng.randrange(8)))) for i in range(300)]
+    texts += [(900, None), (901, ""), (902, "##btc"), (903, "btcs")]
+    terms = ["btc", "#eth", "eth", "new york", "new #york", "#new york", "#btc eth київ", "a_b", "#", "", None]
+    tracked = terms + [f"term{k}" for k in range(50_000)]
+    found = terms_in_texts(spark.createDataFrame(texts, "id long, text string"), spark.createDataFrame([(t,) for t in tracked], "term string"))
+    tokens = lambda text: re.findall(r"#?\w+", (text or "").lower())
+    wanted = set()
+    for i, text in texts:
+        held = tokens(text)
+        for term in terms:
+            p = tokens(term)
+            fits = lambda j: len(held) >= j + len(p) and all(t in (w, "#" + w) for w, t in zip(p, held[j:]))
+            if p and any(map(fits, range(len(held)))):
+                wanted.add((i, term))
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(wanted) and set(rows) == wanted
+    # No text holds the hashtag #new.
+    assert {t for _, t in wanted} == {t for t in terms if t and t not in ("#", "#new york")}
+
+
 def test_places_named_in_text(spark, data):
     posts = brute.distinct_posts(brute.table(data, "topic_records"))
     names = {(brute.get(p, "place.url"), tuple(words(brute.get(p, "place.name") or ""))) for p in posts.values()}
