@@ -65,27 +65,60 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: tuple[i
     return [r["text"] for r in found], y, weight / max(weight.mean(), 1e-9) if len(y) else weight
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Coefficients, the intercept last, of a logistic regression by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    beta = np.zeros(x.shape[1])
-    penalty = ridge * np.eye(len(beta))
+def newton(sums: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], size: int, ridge: float) -> np.ndarray:
+    """Coefficients, the intercept last, that minimise a convex loss; ``sums`` gives its value, gradient and Hessian."""
+    beta = np.zeros(size)
+    penalty = ridge * np.eye(size)
     penalty[-1, -1] = 0.01
-
-    def loss(b: np.ndarray) -> float:
-        return float(weight @ (np.logaddexp(0, x @ b) - y * (x @ b)) + b @ penalty @ b / 2)
-
+    loss, gradient, hessian = sums(beta)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + penalty, x.T @ (weight * (y - p)) - penalty @ beta)
-        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+        step = np.linalg.solve(hessian + penalty, -gradient - penalty @ beta)
+        found = sums(beta + step)
+        while found[0] + (beta + step) @ penalty @ (beta + step) / 2 > loss + beta @ penalty @ beta / 2 and np.abs(step).max() > 1e-9:
             step /= 2
+            found = sums(beta + step)
         beta += step
+        loss, gradient, hessian = found
         if np.abs(step).max() < 1e-8:
             break
     return beta
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Coefficients, the intercept last, of a logistic regression by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x))])
+
+    def sums(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
+        return float(weight @ (np.logaddexp(0, x @ b) - y * (x @ b))), x.T @ (weight * (p - y)), (x.T * (weight * p * (1 - p))) @ x
+
+    return newton(sums, x.shape[1], ridge)
+
+
+def fit_logistic_table(table: DataFrame, features: list[str], label: str, weight: str, ridge: float = 0.1) -> np.ndarray:
+    """``fit_logistic`` for a table of any size: each step is one aggregation over all its rows."""
+    x, y, w = [*map(F.col, features), F.lit(1.0)], F.col(label), F.col(weight)
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+
+    def sums(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        z = sum((c * float(v) for c, v in zip(x, b)), F.lit(0.0))
+        seen = table.select(*(c.alias(f"x{i}") for i, c in enumerate(x)), y.alias("y"), w.alias("w"), z.alias("z"))
+        seen = seen.withColumn("p", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), "z")))))
+        loss = F.greatest("z", F.lit(0.0)) + F.log1p(F.exp(-F.abs("z"))) - F.col("y") * F.col("z")
+        row = seen.agg(
+            F.sum(F.col("w") * loss),
+            *(F.sum(F.col("w") * (F.col("p") - F.col("y")) * F.col(f"x{i}")) for i in range(len(x))),
+            *(F.sum(F.col("w") * F.col("p") * (1 - F.col("p")) * F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs),
+        ).first()
+        hessian = np.zeros((len(x), len(x)))
+        for (i, j), value in zip(pairs, row[1 + len(x) :]):
+            hessian[i, j] = hessian[j, i] = value
+        return row[0], np.array(row[1 : 1 + len(x)]), hessian
+
+    # Tasks end in any order, which changes the last digits of a sum.
+    return newton(sums, len(x), ridge).round(7)
+
+
 def count_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]]) -> DataFrame:
     """``word, n``: how often ``split`` yields each word over all whole texts.
 

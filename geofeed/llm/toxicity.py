@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,11 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import documents, fit_logistic, labelled_texts, shared_value
-from geofeed.session import read_table
+from geofeed.llm.frames import PENDING_WORDS, documents, fit_logistic_table, map_batches, shared_value
+from geofeed.session import cut_lineage, read_table
 
-#: Labelled documents to learn from at most, clean and toxic.
-SAMPLE = (6_000, 3_000)
 #: Letters that a sign may stand for.
 SIGNS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -37,6 +35,8 @@ QUOTES = "\"'([{<.,;:?-"
 SPACED = re.compile(r"(?<!\S)\w(?:[ ._-]{1,3}[\w@$!|+*]){2,}(?!\w)")
 SIGNED = re.compile(r"[^\W\d_].*[0-9@$!|+(€*#]|[0-9@$!|+(€*#].*[^\W\d_]")
 REPEATED = re.compile(r"([^\W\d_])\1")
+#: The first letter beyond the alphabets.
+IDEOGRAPHS = "\u2e80"
 #: Beginnings of a word that are features, by length, besides the whole word.
 BEGINNINGS = range(3, 9)
 MEMO_WORDS = 500_000
@@ -52,25 +52,29 @@ def words_of(text: str) -> set[str]:
 class CharacterModel:
     """Trigrams of letters in words, smoothed by adding a share of the single letters."""
 
-    def __init__(self, texts: list[str]) -> None:
-        self.three, self.two, self.one = Counter(), Counter(), Counter()
-        for i in range(0, len(texts), 500):
-            self._add(Counter(w for text in texts[i : i + 500] for w in words_of(text) if w.isalpha()))
+    def __init__(self, triples: dict[str, int]) -> None:
+        self.three, self.two, self.one = Counter(triples), Counter(), Counter()
+        for triple, n in triples.items():
+            self.two[triple[:2]] += n
+            self.one[triple[2]] += n
         self.total = sum(self.one.values()) + 1
 
-    def _add(self, words: Counter) -> None:
-        for word, n in words.items():
-            word = f"^^{word}^"
-            for i in range(2, len(word)):
-                self.three[word[i - 2 : i + 1]] += n
-                self.two[word[i - 2 : i]] += n
-                self.one[word[i]] += n
-
     def log_probability(self, before: str, letter: str) -> float:
         single = (self.one[letter] + 0.01) / self.total
         return math.log((self.three[before + letter] + 2 * single) / (self.two[before] + 2))
 
 
+def letter_triples(words: Counter) -> Counter:
+    """Three letters in a row, ``^`` around a word, in counted words of alphabets; signs hide no ideographs."""
+    triples: Counter = Counter()
+    for word, n in words.items():
+        if word.isalpha() and max(word) < IDEOGRAPHS:
+            word = f"^^{word}^"
+            for i in range(len(word) - 2):
+                triples[word[i : i + 3]] += n
+    return triples
+
+
 def restore(span: str, letters: CharacterModel, breaks: bool = False) -> str:
     """The likeliest word behind a disguised string, or with ``breaks`` words parted by spaces.
 
@@ -153,46 +157,102 @@ class Scorer(dict):
         return [w for w, _ in hits] + [0.0] * (STRONGEST - len(hits)), [t for _, t in hits]
 
 
-def word_weights(texts: list[str], y: np.ndarray) -> dict[str, float]:
-    """Log odds of beginnings that are surely commoner in toxic texts than chance would have it."""
-    # Words are split anew for each pass: kept for all texts, they would outweigh the texts many times.
-    toxic_in, clean_in = Counter(), Counter()
-    for text in (t for t, v in zip(texts, y) if v):
-        toxic_in.update({b for w in words_of(text) for b in beginnings(w)})
-    distinct = len(toxic_in)
-    toxic_in = {b: k for b, k in toxic_in.items() if k >= 3}
-    for text in (t for t, v in zip(texts, y) if not v):
-        clean_in.update({b for w in words_of(text) for b in beginnings(w) if b in toxic_in})
-    clean, toxic = max((y == 0).sum(), 1), max((y == 1).sum(), 1)
+def labelled_halves(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic, half`` of every labelled document; one that is marked twice is toxic if either mark says so.
+
+    Rows without an id, text or label are left out. ``half`` is 0 or 1 by the id.
+    """
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Ids and marks go to the texts, which are far larger and stay where they are.
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(marks), "doc_id")
+    return texts.select("text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+
+
+def count_evidence(texts: DataFrame) -> DataFrame:
+    """``kind, item, toxic0, clean0, toxic1, clean1``: how many texts of each label and half hold each item.
+
+    Items are beginnings of words (``kind`` 'word'), each text itself ('text') and
+    letter triples ('letters', whose one count is in ``clean0``). A task
+    passes its counts on whenever ``PENDING_WORDS`` differ.
+    """
+
+    def table(seen: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (kind, toxic, half), items in seen.items():
+            columns = [pa.array([kind] * len(items)), pa.array(items.keys(), pa.string())]
+            columns += [pa.array([toxic] * len(items), pa.int32()), pa.array([half] * len(items), pa.int32()), pa.array(items.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "item", "toxic", "half", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple, Counter] = defaultdict(Counter)
+        for batch in batches:
+            every: Counter = Counter()
+            for text, toxic, half in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "half"))):
+                words = words_of(text)
+                every.update(words)
+                seen["text", toxic, half][""] += 1
+                seen["word", toxic, half].update({b for w in words for b in beginnings(w)})
+                if sum(map(len, seen.values())) > PENDING_WORDS:
+                    yield from table(seen)
+                    seen.clear()
+            seen["letters", 0, 0].update(letter_triples(every))
+        yield from table(seen)
+
+    counted = map_batches(texts, count, "kind string, item string, toxic int, half int, n long")
+    sums = [
+        F.sum(F.when((F.col("toxic") == v) & (F.col("half") == h), F.col("n")).otherwise(0)).alias(f"{name}{h}")
+        for h in (0, 1)
+        for v, name in ((1, "toxic"), (0, "clean"))
+    ]
+    return counted.groupBy("kind", "item").agg(*sums)
+
+
+def word_weights(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Log odds of beginnings that are surely commoner in toxic texts than chance would have it.
+
+    ``counts`` has ``item`` and how many of the ``toxic`` and ``clean`` texts hold it.
+    """
+    clean, toxic = max(clean, 1), max(toxic, 1)
     share = toxic / (toxic + clean)
     # Chance explains a beginning as toxic as this less than once among all beginnings.
-    needed = math.log(distinct + 1)
-    weights = {}
-    for b, k in toxic_in.items():
-        n = k + clean_in[b]
-        if k / n <= share:
-            continue
-        sure = k * math.log(k / n / share) + ((n - k) * math.log((n - k) / n / (1 - share)) if n > k else 0)
-        if sure > needed:
-            weights[b] = math.log((k + 0.5) / toxic / ((n - k + 0.5) / clean))
-    return {b: w for b, w in weights.items() if w > 1}
+    needed = math.log(counts.where("toxic > 0").count() + 1)
+    k, rest = F.col("toxic"), F.col("clean")
+    n = k + rest
+    sure = k * F.log(k / n / share) + F.when(rest > 0, rest * F.log(rest / n / (1 - share))).otherwise(0)
+    weight = F.log((k + 0.5) / toxic / ((rest + 0.5) / clean))
+    telling = counts.where((k >= 3) & (k / n > share)).where(sure > needed).select("item", weight.alias("weight")).where("weight > 1")
+    return {r["item"]: r["weight"] for r in telling.collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from labelled documents, ``SAMPLE`` at most; ``labels`` has ``doc_id`` and ``toxic``.
+    """Learn from every labelled document; ``labels`` has ``doc_id`` and ``toxic``.
 
     Half of the texts weigh the words whose evidence the other half calibrates;
-    the final weights come from all.
+    the final weights come from all. Only telling words, letter triples and sums
+    reach the driver.
     """
-    texts, y, weight = labelled_texts(docs, labels, "toxic", SAMPLE)
-    letters = CharacterModel(texts)
-    turn = np.arange(len(y)) % 2 == 0
-    half = Scorer(ToxicityModel(word_weights([s for s, t in zip(texts, turn) if t], y[turn]), letters, np.zeros(STRONGEST + 1)))
-    other = np.flatnonzero(~turn)
-    if not len(other):
+    texts = labelled_halves(docs, labels)
+    counts = cut_lineage(count_evidence(texts))
+    letters = CharacterModel({r["item"]: r["clean0"] for r in counts.where("kind = 'letters'").select("item", "clean0").collect()})
+    held = counts.where("kind = 'text'").first()
+    if held is None or not held["toxic1"] + held["clean1"]:
         return ToxicityModel({}, letters, np.array([0.0] * STRONGEST + [-3.0]))
-    x = np.array([half.evidence(texts[i])[0] for i in other])
-    return ToxicityModel(word_weights(texts, y), letters, fit_logistic(x, y[other], weight[other]))
+    words = counts.where("kind = 'word'")
+    first = word_weights(words.select("item", F.col("toxic0").alias("toxic"), F.col("clean0").alias("clean")), held["toxic0"], held["clean0"])
+    both = words.select("item", F.expr("toxic0 + toxic1").alias("toxic"), F.expr("clean0 + clean1").alias("clean"))
+    weights = word_weights(both, held["toxic0"] + held["toxic1"], held["clean0"] + held["clean1"])
+    shared = shared_value(docs, ToxicityModel(first, letters, np.zeros(STRONGEST + 1)))
+    names = [f"w{i}" for i in range(STRONGEST)]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            x = np.array([scorer.evidence(t)[0] for t in batch.column("text").to_pylist()]).reshape(-1, STRONGEST)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, x.T.copy())], ["toxic", *names])
+
+    evidence = map_batches(texts.where("half = 1").select("text", "toxic"), weigh, "toxic int, " + ", ".join(f"{c} double" for c in names))
+    evidence = cut_lineage(evidence.groupBy("toxic", *names).agg(F.count("*").alias("texts")))
+    return ToxicityModel(weights, letters, fit_logistic_table(evidence, names, "toxic", "texts"))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:

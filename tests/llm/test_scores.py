@@ -7,11 +7,13 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from geofeed.llm.frames import fit_logistic, fit_logistic_table
 from geofeed.llm.ngram_scores import BACKOFF, backoff_scores, tokens
 from geofeed.llm.quality import fit_quality, quality_score
-from geofeed.llm.toxicity import Scorer, fit_toxicity, toxicity
+from geofeed.llm.toxicity import Scorer, count_evidence, fit_toxicity, labelled_halves, toxicity
 from geofeed.llm.url_lists import judge_captures
 
 
@@ -51,6 +53,25 @@ def test_toxicity_sees_through_disguises(spark, make_docs, odd_rows):
     assert odd.where(toxicity(odd, model)["score"] < 0.5).count() == len(odd_rows)
 
 
+def test_toxicity_learns_from_every_labelled_text(make_docs, spark):
+    # "zorgfump" and "blikwarp" are insults invented for this test; the second stands in few of many toxic texts.
+    rows = [(i, f"rain on stone {'zorgfump' if i % 2 else 'river'}" + (" blikwarp" if i % 500 == 1 else "")) for i in range(20_000)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    counts = {(r["kind"], r["item"]): r for r in count_evidence(labelled_halves(make_docs(rows), labels)).collect()}
+    assert sum(counts["text", ""][c] for c in ("toxic0", "toxic1", "clean0", "clean1")) == 20_000
+    assert sum(counts["word", "blikwarp$"][c] for c in ("toxic0", "toxic1")) == 40
+    assert {"zorgfump$", "blikwarp$"} <= set(fit_toxicity(make_docs(rows), labels).weights)
+
+
+def test_logistic_regression_over_a_table_matches_the_one_in_memory(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(500, 2))
+    y = (x[:, 0] + rng.normal(size=500) > 0.5).astype(int)
+    weight = rng.integers(1, 4, 500)
+    table = spark.createDataFrame([(*map(float, a), int(b), int(c)) for a, b, c in zip(x, y, weight)], "a double, b double, y int, n long")
+    assert np.allclose(fit_logistic_table(table, ["a", "b"], "y", "n"), fit_logistic(x, y, weight), atol=1e-6)
+
+
 def plain_scores(rows):
     """The scores by counts held in memory."""
     words = [(i, tokens(t)) for i, t in rows]
