@@ -17,11 +17,12 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import common_words, documents, map_batches, shared_value, word_tokenizer
+from geofeed.llm.frames import count_words, documents, map_batches, shared_value, word_tokenizer
 from geofeed.session import run_dir, store
 
 #: BM25's saturation of repeated terms and its correction for length.
@@ -30,8 +31,8 @@ K1, B = 1.2, 0.75
 QUERY_TERMS = 24
 #: Words that place a document among the others, and how many words are known for it.
 TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
-#: Documents, about, from which the words' frequencies are estimated for the order.
-TOPIC_SAMPLE = 20_000
+#: Cells that count words, in blocks that are added up apart, before the common ones are counted one by one.
+CELLS, BLOCKS = 1 << 20, 256
 #: Distinct words whose ids a worker remembers between groups of texts.
 MEMO_WORDS = 600_000
 #: Punctuation that the vocabulary splits from the letters before it.
@@ -177,18 +178,62 @@ def different_words(text: str | None) -> set[str]:
     return {w.strip(MARKS) for w in set((text or "").lower().split())} - {""}
 
 
+def cell(word: str) -> int:
+    return xxhash.xxh32_intdigest(word) % CELLS
+
+
+def count_cells(docs: DataFrame) -> np.ndarray:
+    """How many different words of all documents fall into each cell, which no word of that cell exceeds."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(CELLS, np.int32)
+        for batch in batches:
+            cells = [cell(w) for text in batch.column("text").to_pylist() for w in different_words(text)]
+            np.add.at(held, np.array(cells, np.int64), 1)
+        blocks = [part.tobytes() for part in held.reshape(BLOCKS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(CELLS // BLOCKS, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.int32)
+        return pa.table({"block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    parts = map_batches(docs.select("text"), count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
+    found = np.zeros((BLOCKS, CELLS // BLOCKS), np.int64)
+    for row in parts.collect():
+        found[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    return found.ravel()
+
+
+def known_words(docs: DataFrame) -> list[tuple[str, int]]:
+    """The commonest words, ``TOPIC_VOCABULARY`` at most, with the number of documents that hold each.
+
+    They are all words from some count on. Few cells reach that count, so that
+    only their words are counted one by one.
+    """
+    cells = count_cells(docs)
+    first_left_out = np.partition(cells, -TOPIC_VOCABULARY - 1)[-TOPIC_VOCABULARY - 1]
+    # A word that a single document holds leads to no neighbour.
+    least = max(int(first_left_out) + 1, 2)
+    full = shared_value(docs, cells >= least)
+
+    def common(text: str | None) -> list[str]:
+        reached = full.value
+        return [w for w in different_words(text) if reached[cell(w)]]
+
+    # Several words of one cell may be common.
+    found = count_words(docs, common).where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(TOPIC_VOCABULARY)
+    return [(r["word"], r["n"]) for r in found.collect()]
+
+
 def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
     """``doc_id, text`` in ``shards`` partitions of similar size, documents with the same telling words together."""
-    every = -(-rows // TOPIC_SAMPLE)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    top, _ = common_words(sample, different_words, TOPIC_VOCABULARY)
-    # A word that a single document holds leads to no neighbour.
-    known = shared_value(docs, [(word, n) for word, n in top if n > 1])
-    sampled = max(rows / every, 1)
+    known = shared_value(docs, known_words(docs))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = {word: i for i, (word, _) in enumerate(known.value)}
-        idf = np.log1p(sampled / np.array([n for _, n in known.value] or [1], float))
+        idf = np.log1p(rows / np.array([n for _, n in known.value] or [1], float))
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             topics = []

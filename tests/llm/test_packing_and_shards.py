@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from geofeed.llm.packing import pack
+from geofeed.llm.packing import known_words, pack
 from geofeed.llm.sharding import difference, shard_documents
 
 
@@ -56,6 +56,13 @@ def test_neighbours_meet_across_a_table_of_many_shards(make_docs, tokenizer):
     assert same > 0.6 * sum(map(len, groups.values()))
 
 
+def test_topic_words_are_counted_in_every_document(make_docs):
+    # Invented texts: more than any part of them that could stand for all.
+    rows = [(i, f"Stone, stone {'river' if i % 3 else 'cloud'} only{i}" + (" seldom." if i % 20_000 == 7 else "")) for i in range(60_000)]
+    assert known_words(make_docs(rows)) == [("stone", 60_000), ("river", 40_000), ("cloud", 20_000), ("seldom", 3)]
+    assert known_words(make_docs([])) == []
+
+
 def test_shards_balance_bytes_and_keep_copies_together(make_docs, odd_rows):
     rows = shard_documents(make_docs([r for r in odd_rows if r[0] != 34]), shards=3).collect()
     assert len(rows) == len(odd_rows) - 1
