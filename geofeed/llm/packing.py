@@ -10,7 +10,6 @@ window, so that windows are full but for a shard's last one.
 from __future__ import annotations
 
 import json
-import re
 import string
 from collections.abc import Iterator
 from unicodedata import normalize
@@ -38,11 +37,11 @@ MEMO_WORDS = 600_000
 #: Punctuation that the vocabulary splits from the letters before it.
 MARKS = string.punctuation
 #: Special tokens, and separators that only Python splits at: texts that bypass the memo.
-UNUSUAL = re.compile(r"<\||[\x1c-\x1f]")
+UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of whole texts by ``tokenizers``, which sees each distinct word once.
 
     The vocabulary splits words from punctuation, so a word's ids are those of
@@ -52,7 +51,7 @@ class WordIds(dict):
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
         self.whole = Tokenizer.from_str(spec)
         self.whole.no_truncation()
@@ -74,22 +73,26 @@ class WordIds(dict):
         split, new = [], set()
         for word in words:
             if len(word) > 200:
-                self[word] = self.exact(word)
+                self.words[word] = self.exact(word)
                 continue
             form = word.lower()
+            if form.isalpha() and form.isascii():
+                split.append((word, form, ""))
+                new.add(form)
+                continue
             letters = form.rstrip(MARKS)
-            if letters.isascii() and (letters.isalpha() or not letters):
-                marks = form[len(letters) :]
-                split.append((word, letters, marks))
-                new.add(letters)
-                new.add(marks)
-            elif "Σ" not in word and (letters := normalize("NFC", word).lower().rstrip(MARKS)).isalpha():
-                marks = form[len(form.rstrip(MARKS)) :]
+            marks = form[len(letters) :]
+            if not letters.isascii() and "Σ" not in word:
+                letters = normalize("NFC", word).lower().rstrip(MARKS)
+            elif not letters.isascii():
+                self.words[word] = self.exact(word)
+                continue
+            if letters.isalpha() or not letters:
                 split.append((word, letters, marks))
                 new.add(letters)
                 new.add(marks)
             else:
-                self[word] = self.exact(word)
+                self.words[word] = self.exact(word)
         listed = [part for part in new if part not in self.parts]
         for i in range(0, len(listed), 2000):
             some = listed[i : i + 2000]
@@ -99,18 +102,19 @@ class WordIds(dict):
                 self.parts[part] = data[at:end]
                 at = end
         for word, letters, marks in split:
-            self[word] = self.parts[letters] + self.parts[marks]
+            self.words[word] = self.parts[letters] + self.parts[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self) > MEMO_WORDS:
-            self.clear()
+        if len(self.words) > MEMO_WORDS:
+            self.words.clear()
             self.parts = {"": b""}
         out: list[bytes] = []
         for i in range(0, len(texts), 100):
-            split = [None if UNUSUAL.search(t) else t.split() for t in texts[i : i + 100]]
-            self.learn({word for words in split if words for word in set(words) if word not in self})
-            out += [self.exact(t) if w is None else b"".join(map(self.__getitem__, w)) for t, w in zip(texts[i:], split)]
+            some = texts[i : i + 100]
+            split = [None if any(sign in t for sign in UNUSUAL) else t.split() for t in some]
+            self.learn(set().union(*filter(None, split)).difference(self.words))
+            out += [self.exact(t) if w is None else b"".join(map(self.words.__getitem__, w)) for t, w in zip(some, split)]
         return out
 
 
