@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Iterator
-from unicodedata import normalize
+from itertools import islice
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +34,8 @@ QUERY_TERMS = 24
 TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
 #: Cells that count words, in blocks that are added up apart, before the common ones are counted one by one.
 CELLS, BLOCKS = 1 << 20, 256
-#: Distinct words whose ids a worker remembers between groups of texts.
-MEMO_WORDS = 600_000
+#: Distinct words whose ids a worker remembers between groups of texts, and characters of such a group.
+MEMO_WORDS, GROUP_CHARS = 900_000, 4_000_000
 #: Punctuation that the vocabulary splits from the letters before it.
 MARKS = string.punctuation
 #: Special tokens, and separators that only Python splits at: texts that bypass the memo.
@@ -51,8 +53,7 @@ class WordIds:
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
         self.whole = Tokenizer.from_str(spec)
         self.whole.no_truncation()
         self.whole.no_padding()
@@ -68,55 +69,74 @@ class WordIds:
         """Ids of a text by the unchanged tokenizer."""
         return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Add words without white space to the memo."""
-        split, new = [], set()
-        for word in words:
-            if len(word) > 200:
-                self.words[word] = self.exact(word)
+    def learn(self, new: list[str]) -> None:
+        """Add words without white space to the memo, those of ASCII characters in lower case."""
+        words, joined = self.words, []
+        parts = {w for w in new if w.isalpha() and w.isascii() and len(w) <= 200}
+        for word in new:
+            if word in parts:
                 continue
-            form = word.lower()
-            if form.isalpha() and form.isascii():
-                split.append((word, form, ""))
-                new.add(form)
-                continue
-            letters = form.rstrip(MARKS)
-            marks = form[len(letters) :]
-            if not letters.isascii() and "Σ" not in word:
-                letters = normalize("NFC", word).lower().rstrip(MARKS)
-            elif not letters.isascii():
-                self.words[word] = self.exact(word)
-                continue
-            if letters.isalpha() or not letters:
-                split.append((word, letters, marks))
-                new.add(letters)
-                new.add(marks)
+            letters = word.rstrip(MARKS)
+            marks = word[len(letters) :]
+            if not letters.isascii() and "Σ" not in letters:
+                letters = normalize("NFC", letters).lower()
+            if len(word) <= 200 and "Σ" not in letters and (letters.isalpha() or not letters):
+                joined.append((word, letters, marks))
+                parts.update(part for part in (letters, marks) if part not in words)
             else:
-                self.words[word] = self.exact(word)
-        listed = [part for part in new if part not in self.parts]
-        for i in range(0, len(listed), 2000):
-            some = listed[i : i + 2000]
+                words[word] = self.exact(word)
+        listed = list(parts)
+        for i in range(0, len(listed), 5000):
+            some = listed[i : i + 5000]
             ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             data, at = ids.tobytes(), 0
             for part, end in zip(some, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-                self.parts[part] = data[at:end]
+                words[part] = data[at:end]
                 at = end
-        for word, letters, marks in split:
-            self.words[word] = self.parts[letters] + self.parts[marks]
+        for word, letters, marks in joined:
+            words[word] = words[letters] + words[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > MEMO_WORDS:
-            self.words.clear()
-            self.parts = {"": b""}
+            # Common words tend to come first.
+            self.words = dict(islice(self.words.items(), MEMO_WORDS // 2))
         out: list[bytes] = []
-        for i in range(0, len(texts), 100):
-            some = texts[i : i + 100]
-            split = [None if any(sign in t for sign in UNUSUAL) else t.split() for t in some]
-            self.learn(set().union(*filter(None, split)).difference(self.words))
-            out += [self.exact(t) if w is None else b"".join(map(self.words.__getitem__, w)) for t, w in zip(some, split)]
+        first, chars = 0, 0
+        for i, text in enumerate(texts, 1):
+            chars += len(text)
+            if chars > GROUP_CHARS or i == len(texts):
+                out += self.encode_group(texts[first:i])
+                first, chars = i, 0
         return out
 
+    def encode_group(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, put together from those of the group's distinct words."""
+        unusual = [any(sign in text for sign in UNUSUAL) for text in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if u else lower_words(t) for t, u in zip(texts, unusual)], pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.words.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self.learn([words[i] for i in new])
+        for i in new:
+            found[i] = self.words[words[i]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        # Where each word's ids begin among those of the distinct words, and among those of the texts.
+        source, ends = np.cumsum(sizes) - sizes, np.append(0, np.cumsum(sizes[word]))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(source[word] - ends[:-1], sizes[word])].tobytes()
+        borders = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [self.exact(t) if u else ids[a:b] for t, u, a, b in zip(texts, unusual, borders, borders[1:])]
+
+
+def lower_words(text: str) -> str:
+    """The text in lower case, but for words beyond ASCII whose normal form has to be found one by one."""
+    lower = text.lower()
+    if text.isascii() or ("Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)):
+        return lower
+    return " ".join([w.lower() if w.isascii() else w for w in text.split()])
+
 
 class Neighbours:
     """BM25 inverted index over the token ids of a shard's documents."""

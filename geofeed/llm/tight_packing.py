@@ -153,7 +153,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int = 1)
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids"])
 
-    pieces = map_batches(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = map_batches(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary", rows=1000)
     return store(pieces.withColumn("piece_id", F.monotonically_increasing_id()), run_dir(docs.sparkSession, "tight-packing"))
 
 

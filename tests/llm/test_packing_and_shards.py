@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from geofeed.llm.packing import known_words, pack
+from geofeed.llm.packing import WordIds, known_words, pack
 from geofeed.llm.sharding import difference, shard_documents
 
 
@@ -34,6 +34,17 @@ def test_pieces_join_to_the_documents(make_docs, odd_rows, tokenizer):
     assert pack(make_docs([]), tokenizer).count() == 0
 
 
+def test_words_have_the_ids_of_the_library(tokenizer):
+    # Words made up for the test: marks, case and normal forms that the memo must not mix up.
+    words = ["a\u037eB", "\u037e", "ΟΔΟΣ", "J\u030cO", "\u01f0", "İstanbul", "a.,", "Word.", "word,", "don't", "12ab", "x" * 250, "e\u0301", "<|", "\x1c"]
+    rng = random.Random(7)
+    texts = ["", " ", *words, *("".join(rng.choice(words) + rng.choice(["", " ", "\u2003\n"]) for _ in range(9)) for _ in range(500))]
+    library = Tokenizer.from_file(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        found = WordIds(file.read()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_neighbours_share_a_window(make_docs, tokenizer):
     topics = ["apples pears cherries orchard", "engines pistons gearbox diesel"]
     docs = make_docs([(i, " ".join([topics[i % 2]] * 15)) for i in range(16)])
