@@ -119,6 +119,11 @@ def fit_logistic_table(table: DataFrame, features: list[str], label: str, weight
     return newton(sums, len(x), ridge).round(7)
 
 
+def word_counts(seen: Counter) -> pa.RecordBatch:
+    """What ``seen`` counted, as ``word, n``."""
+    return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+
 def count_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]]) -> DataFrame:
     """``word, n``: how often ``split`` yields each word over all whole texts.
 
@@ -126,18 +131,15 @@ def count_words(docs: DataFrame, split: Callable[[str | None], Iterable[str]]) -
     differ, so its memory does not grow with the vocabulary.
     """
 
-    def table(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 seen.update(split(text))
                 if len(seen) > PENDING_WORDS:
-                    yield table(seen)
+                    yield word_counts(seen)
                     seen = Counter()
-        yield table(seen)
+        yield word_counts(seen)
 
     return map_batches(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import string
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 from unicodedata import is_normalized, normalize
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import count_words, documents, map_batches, shared_value, word_tokenizer
+from geofeed.llm.frames import PENDING_WORDS, documents, map_batches, shared_value, word_counts, word_tokenizer
 from geofeed.session import run_dir, store
 
 #: BM25's saturation of repeated terms and its correction for length.
@@ -34,6 +35,8 @@ QUERY_TERMS = 24
 TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
 #: Cells that count words, in blocks that are added up apart, before the common ones are counted one by one.
 CELLS, BLOCKS = 1 << 20, 256
+#: Texts that are split into words at once.
+TEXTS = 1000
 #: Distinct words whose ids a worker remembers between groups of texts, and characters of such a group.
 MEMO_WORDS, GROUP_CHARS = 900_000, 4_000_000
 #: Punctuation that the vocabulary splits from the letters before it.
@@ -198,23 +201,40 @@ def fill(sizes: list[int], scores, window: int) -> Iterator[tuple[int, int, int,
             ranked = scores(doc) * unused
 
 
-def different_words(text: str | None) -> set[str]:
-    return {w.strip(MARKS) for w in set((text or "").lower().split())} - {""}
+def word_places(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words of some texts in lower case and without marks around them, and the text and word of each occurrence."""
+    split = pc.utf8_split_whitespace(pa.array([(text or "").lower() for text in texts], pa.string()))
+    raw = split.flatten().dictionary_encode()
+    bare = pc.utf8_trim(raw.dictionary, MARKS).dictionary_encode()
+    words, word = bare.dictionary.to_numpy(zero_copy_only=False).tolist(), bare.indices.to_numpy()[raw.indices.to_numpy()]
+    text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    if "" in words:
+        some = word != words.index("")
+        text, word = text[some], word[some]
+    return words, text, word
 
 
-def cell(word: str) -> int:
-    return xxhash.xxh32_intdigest(word) % CELLS
+def documents_with(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """Distinct words of some texts and how many of the texts hold each."""
+    words, text, word = word_places(texts)
+    held = np.sort(text * len(words) + word)
+    held = held[np.diff(held, prepend=-1) > 0]
+    return words, np.bincount(held % max(len(words), 1), minlength=len(words))
+
+
+def cells_of(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % CELLS
 
 
 def count_cells(docs: DataFrame) -> np.ndarray:
     """How many different words of all documents fall into each cell, which no word of that cell exceeds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(CELLS, np.int32)
+        held = np.zeros(CELLS, np.int64)
         for batch in batches:
-            cells = [cell(w) for text in batch.column("text").to_pylist() for w in different_words(text)]
-            np.add.at(held, np.array(cells, np.int64), 1)
-        blocks = [part.tobytes() for part in held.reshape(BLOCKS, -1)]
+            words, n = documents_with(batch.column("text").to_pylist())
+            np.add.at(held, cells_of(words), n)
+        blocks = [part.tobytes() for part in held.astype(np.int32).reshape(BLOCKS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -223,7 +243,7 @@ def count_cells(docs: DataFrame) -> np.ndarray:
             total += np.frombuffer(counts.as_buffer(), np.int32)
         return pa.table({"block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    parts = map_batches(docs.select("text"), count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
+    parts = map_batches(docs.select("text"), count, "block int, counts binary", TEXTS).groupBy("block").applyInArrow(add, "block int, counts binary")
     found = np.zeros((BLOCKS, CELLS // BLOCKS), np.int64)
     for row in parts.collect():
         found[row["block"]] = np.frombuffer(row["counts"], np.int64)
@@ -242,15 +262,40 @@ def known_words(docs: DataFrame) -> list[tuple[str, int]]:
     least = max(int(first_left_out) + 1, 2)
     full = shared_value(docs, cells >= least)
 
-    def common(text: str | None) -> list[str]:
-        reached = full.value
-        return [w for w in different_words(text) if reached[cell(w)]]
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached, seen = full.value, Counter()
+        for batch in batches:
+            words, n = documents_with(batch.column("text").to_pylist())
+            common = np.flatnonzero(reached[cells_of(words)] & (n > 0))
+            for word, more in zip(map(words.__getitem__, common.tolist()), n[common].tolist()):
+                seen[word] += more
+            if len(seen) > PENDING_WORDS:
+                yield word_counts(seen)
+                seen = Counter()
+        yield word_counts(seen)
+
+    counted = map_batches(docs.select("text"), count, "word string, n long", TEXTS).groupBy("word").agg(F.sum("n").alias("n"))
     # Several words of one cell may be common.
-    found = count_words(docs, common).where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(TOPIC_VOCABULARY)
+    found = counted.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(TOPIC_VOCABULARY)
     return [(r["word"], r["n"]) for r in found.collect()]
 
 
+def telling_words(texts: list[str | None], rank: dict[str, int], idf: np.ndarray) -> np.ndarray:
+    """For each text the ranks, from 1 and ascending, of its ``TOPIC_WORDS`` most telling words, then zeros."""
+    words, text, word = word_places(texts)
+    ranks = np.fromiter((rank.get(w, -1) for w in words), np.int64, len(words))[word]
+    pairs, times = np.unique((text << 16 | ranks)[ranks >= 0], return_counts=True)
+    text, ranks = pairs >> 16, pairs & 0xFFFF
+    order = np.lexsort((-idf[ranks] * times / (times + K1), text))
+    text, ranks = text[order], ranks[order]
+    turn = np.arange(len(text)) - np.searchsorted(text, text)
+    most = turn < TOPIC_WORDS
+    found = np.full((len(texts), TOPIC_WORDS), 1 << 16)
+    found[text[most], turn[most]] = ranks[most] + 1
+    found.sort(axis=1)
+    return np.where(found < 1 << 16, found, 0)
+
+
 def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
     """``doc_id, text`` in ``shards`` partitions of similar size, documents with the same telling words together."""
     known = shared_value(docs, known_words(docs))
@@ -260,20 +305,15 @@ def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
         idf = np.log1p(rows / np.array([n for _, n in known.value] or [1], float))
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            topics = []
-            for text in batch.column("text").to_pylist():
-                held = np.array([rank[w] for w in (s.strip(MARKS) for s in (text or "").lower().split()) if w in rank], np.int64)
-                word, times = np.unique(held, return_counts=True)
-                weight = idf[word] * times / (times + K1)
-                telling = np.sort(word[np.argsort(-weight, kind="stable")[:TOPIC_WORDS]])
-                topics.append(telling.astype(">u2").tobytes())
-            columns = [batch.column("doc_id"), batch.column("text"), pa.array(topics, pa.binary()), pa.array(rng.random(batch.num_rows))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "topic", "turn"])
-
-    placed = map_batches(docs.select("doc_id", "text"), place, "doc_id long, text string, topic binary, turn double")
-    # Stored, since the order is sampled before the rows are dealt; ``turn`` parts the many documents of one topic.
+            topics = telling_words(batch.column("text").to_pylist(), rank, idf).astype(">u2")
+            # A random end parts the many documents of one topic.
+            places = [topic.tobytes() + rng.bytes(8) for topic in topics]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(places, pa.binary())], ["doc_id", "text", "place"])
+
+    placed = map_batches(docs.select("doc_id", "text"), place, "doc_id long, text string, place binary", TEXTS)
+    # Stored, since the order is sampled before the rows are dealt.
     placed = store(placed, run_dir(docs.sparkSession, "packing"))
-    return placed.repartitionByRange(shards, "topic", "turn").select("doc_id", "text")
+    return placed.repartitionByRange(shards, "place").select("doc_id", "text")
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, shard_docs: int = 1000) -> DataFrame:
