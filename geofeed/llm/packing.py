@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofeed.llm.frames import PENDING_WORDS, documents, map_batches, shared_value, word_counts, word_tokenizer
-from geofeed.session import run_dir, store
+from geofeed.session import cut_lineage, run_dir, store
 
 #: BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
@@ -37,6 +37,8 @@ TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
 CELLS, BLOCKS = 1 << 20, 256
 #: Texts that are split into words at once.
 TEXTS = 1000
+#: A document's place in the order: its most telling words and eight random bytes.
+PLACE = f"S{2 * TOPIC_WORDS + 8}"
 #: Distinct words whose ids a worker remembers between groups of texts, and characters of such a group.
 MEMO_WORDS, GROUP_CHARS = 900_000, 4_000_000
 #: Punctuation that the vocabulary splits from the letters before it.
@@ -296,8 +298,26 @@ def telling_words(texts: list[str | None], rank: dict[str, int], idf: np.ndarray
     return np.where(found < 1 << 16, found, 0)
 
 
+def shard_borders(places: DataFrame, rows: int, shards: int) -> np.ndarray:
+    """The ``place`` at which each shard but the first begins, so that their numbers of rows differ by one at most."""
+    ordered = cut_lineage(places.orderBy("place").withColumn("run", F.spark_partition_id()))
+    before, held = {}, 0
+    for run, count in sorted(tuple(r) for r in ordered.groupBy("run").count().collect()):
+        before[run], held = held, held + count
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, at = np.arange(1, shards) * rows // shards, None
+        for batch in batches:
+            if batch.num_rows:
+                at = before[batch.column("run")[0].as_py()] if at is None else at
+                yield batch.select(["place"]).take(pa.array(first[(first >= at) & (first < at + batch.num_rows)] - at))
+                at += batch.num_rows
+
+    return np.array(sorted(bytes(r["place"]) for r in ordered.mapInArrow(pick, "place binary").collect()), PLACE)
+
+
 def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
-    """``doc_id, text`` in ``shards`` partitions of similar size, documents with the same telling words together."""
+    """``doc_id, text`` in ``shards`` partitions of equal size, documents with the same telling words together."""
     known = shared_value(docs, known_words(docs))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,9 +331,15 @@ def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(places, pa.binary())], ["doc_id", "text", "place"])
 
     placed = map_batches(docs.select("doc_id", "text"), place, "doc_id long, text string, place binary", TEXTS)
-    # Stored, since the order is sampled before the rows are dealt.
+    # Stored, since the places are put in order before the rows are dealt.
     placed = store(placed, run_dir(docs.sparkSession, "packing"))
-    return placed.repartitionByRange(shards, "place").select("doc_id", "text")
+    borders = shared_value(docs, shard_borders(placed.select("place"), rows, shards))
+
+    @F.arrow_udf("int")
+    def shard(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders.value, np.array(places.to_pylist(), PLACE), "right"), pa.int32())
+
+    return placed.repartitionById(shards, shard("place")).select("doc_id", "text")
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, shard_docs: int = 1000) -> DataFrame:

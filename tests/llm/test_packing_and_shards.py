@@ -6,9 +6,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geofeed.llm.packing import WordIds, known_words, pack
+from geofeed.llm.packing import WordIds, by_topic, known_words, pack
 from geofeed.llm.sharding import difference, shard_documents
 
 
@@ -74,6 +75,13 @@ def test_topic_words_are_counted_in_every_document(make_docs):
     assert known_words(make_docs([])) == []
 
 
+def test_topics_are_cut_into_shards_of_equal_size(make_docs):
+    # Invented texts: one topic fills half of the table.
+    docs = make_docs([(i, f"stone w{i % 997}" if i % 2 else "river cloud") for i in range(30_007)])
+    held = [r["count"] for r in by_topic(docs, 30_007, 20).groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(held) == [1500] * 13 + [1501] * 7
+
+
 def test_shards_balance_bytes_and_keep_copies_together(make_docs, odd_rows):
     rows = shard_documents(make_docs([r for r in odd_rows if r[0] != 34]), shards=3).collect()
     assert len(rows) == len(odd_rows) - 1
