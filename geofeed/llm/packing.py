@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import string
-from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 from unicodedata import is_normalized, normalize
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofeed.llm.frames import PENDING_WORDS, documents, map_batches, shared_value, word_counts, word_tokenizer
+from geofeed.llm.frames import documents, map_batches, shared_value, word_tokenizer
 from geofeed.session import cut_lineage, run_dir, store
 
 #: BM25's saturation of repeated terms and its correction for length.
@@ -33,8 +32,8 @@ K1, B = 1.2, 0.75
 QUERY_TERMS = 24
 #: Words that place a document among the others, and how many words are known for it.
 TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
-#: Cells that count words, in blocks that are added up apart, before the common ones are counted one by one.
-CELLS, BLOCKS = 1 << 20, 256
+#: Words that a task counts before it passes its counts on, and documents for each further part that adds counts up.
+PENDING_WORDS, PART_DOCS = 3_000_000, 10_000
 #: Texts that are split into words at once.
 TEXTS = 1000
 #: A document's place in the order: its most telling words and eight random bytes.
@@ -103,22 +102,27 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > MEMO_WORDS:
-            # Common words tend to come first.
-            self.words = dict(islice(self.words.items(), MEMO_WORDS // 2))
-        out: list[bytes] = []
-        first, chars = 0, 0
-        for i, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars > GROUP_CHARS or i == len(texts):
-                out += self.encode_group(texts[first:i])
-                first, chars = i, 0
-        return out
+        return [ids for group in text_groups(texts) for ids in self.encode_group(group)]
 
     def encode_group(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, put together from those of the group's distinct words."""
         unusual = [any(sign in text for sign in UNUSUAL) for text in texts]
-        split = pc.utf8_split_whitespace(pa.array(["" if u else lower_words(t) for t, u in zip(texts, unusual)], pa.string()))
+        found = self.encode_words(split_words(["" if u else lower_words(t) for t, u in zip(texts, unusual)]))
+        return [self.exact(t) if u else ids for t, u, ids in zip(texts, unusual, found)]
+
+    def encode_split(self, texts: list[str], lower: list[str], split: pa.ListArray) -> list[bytes]:
+        """Ids of each text, whose words in lower case are ``split`` already."""
+        found = self.encode_words(split)
+        other = [i for i, t in enumerate(texts) if any(sign in t for sign in UNUSUAL) or not t.isascii() and lower_words(t) != lower[i]]
+        for i, ids in zip(other, self.encode_group([texts[i] for i in other]) if other else []):
+            found[i] = ids
+        return found
+
+    def encode_words(self, split: pa.ListArray) -> list[bytes]:
+        """Ids of each list of words."""
+        if len(self.words) > MEMO_WORDS:
+            # Common words tend to come first.
+            self.words = dict(islice(self.words.items(), MEMO_WORDS // 2))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.words.get, words))
@@ -132,7 +136,21 @@ class WordIds:
         source, ends = np.cumsum(sizes) - sizes, np.append(0, np.cumsum(sizes[word]))
         ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(source[word] - ends[:-1], sizes[word])].tobytes()
         borders = (4 * ends[split.offsets.to_numpy()]).tolist()
-        return [self.exact(t) if u else ids[a:b] for t, u, a, b in zip(texts, unusual, borders, borders[1:])]
+        return [ids[a:b] for a, b in zip(borders, borders[1:])]
+
+
+def text_groups(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in groups of ``GROUP_CHARS`` characters, about."""
+    first, chars = 0, 0
+    for i, text in enumerate(texts, 1):
+        chars += len(text)
+        if chars > GROUP_CHARS or i == len(texts):
+            yield texts[first:i]
+            first, chars = i, 0
+
+
+def split_words(texts: list[str]) -> pa.ListArray:
+    return pc.utf8_split_whitespace(pa.array(texts, pa.string()))
 
 
 def lower_words(text: str) -> str:
@@ -148,10 +166,11 @@ class Neighbours:
 
     def __init__(self, docs: list[np.ndarray]) -> None:
         self.n = len(docs)
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
-        sizes = np.array([len(d) for d in docs], float)
-        owner = np.repeat(np.arange(self.n), [len(t) for t in terms])
-        term, tf = np.concatenate(terms), np.concatenate(counts)
+        lengths, tokens = np.array([len(d) for d in docs]), np.concatenate(docs)
+        sizes, different = lengths.astype(float), int(tokens.max()) + 1
+        kind = np.uint32 if self.n * different < 1 << 32 else np.int64
+        pairs, tf = np.unique(np.repeat(np.arange(self.n, dtype=kind) * kind(different), lengths) + tokens.astype(kind), return_counts=True)
+        owner, term = (pairs // different).astype(np.int64), (pairs % different).astype(tokens.dtype)
         df = np.bincount(term)
         idf = np.log1p((self.n - df + 0.5) / (df + 0.5))
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owner] / sizes.mean()))
@@ -159,10 +178,10 @@ class Neighbours:
         self.owner, self.weight = owner[order], weight[order]
         self.first = np.concatenate([[0], np.cumsum(df)])
         # A document's query: its tokens of the largest weight; its own end mark says nothing.
-        starts = np.cumsum([0, *map(len, terms)])
+        starts = np.searchsorted(owner, np.arange(self.n + 1)).tolist()
         self.queries = [
-            t[np.argpartition(-weight[a:b], QUERY_TERMS)[:QUERY_TERMS]] if b - a > QUERY_TERMS else t
-            for t, a, b in zip(terms, starts, starts[1:])
+            term[a:b][np.argpartition(-weight[a:b], QUERY_TERMS)[:QUERY_TERMS]] if b - a > QUERY_TERMS else term[a:b]
+            for a, b in zip(starts, starts[1:])
         ]
 
     def scores(self, doc: int) -> np.ndarray:
@@ -203,96 +222,104 @@ def fill(sizes: list[int], scores, window: int) -> Iterator[tuple[int, int, int,
             ranked = scores(doc) * unused
 
 
-def word_places(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct words of some texts in lower case and without marks around them, and the text and word of each occurrence."""
-    split = pc.utf8_split_whitespace(pa.array([(text or "").lower() for text in texts], pa.string()))
+def word_places(split: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of some texts without marks around them, and the text and word of each occurrence."""
     raw = split.flatten().dictionary_encode()
     bare = pc.utf8_trim(raw.dictionary, MARKS).dictionary_encode()
-    words, word = bare.dictionary.to_numpy(zero_copy_only=False).tolist(), bare.indices.to_numpy()[raw.indices.to_numpy()]
-    text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-    if "" in words:
-        some = word != words.index("")
+    word = bare.indices.to_numpy()[raw.indices.to_numpy()]
+    text = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
+    empty = pc.index(bare.dictionary, "").as_py()
+    if empty >= 0:
+        some = word != empty
         text, word = text[some], word[some]
-    return words, text, word
+    return bare.dictionary, text, word
 
 
-def documents_with(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Distinct words of some texts and how many of the texts hold each."""
-    words, text, word = word_places(texts)
+def documents_with(texts: list[str | None]) -> pa.Table:
+    """Each distinct ``word`` of some texts in lower case and in how many, ``n``, of them it is."""
+    words, text, word = word_places(split_words([(text or "").lower() for text in texts]))
     held = np.sort(text * len(words) + word)
     held = held[np.diff(held, prepend=-1) > 0]
-    return words, np.bincount(held % max(len(words), 1), minlength=len(words))
-
-
-def cells_of(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % CELLS
-
+    n = np.bincount(held % max(len(words), 1), minlength=len(words))
+    return pa.table({"word": words, "n": n}).filter(pa.array(n > 0))
 
-def count_cells(docs: DataFrame) -> np.ndarray:
-    """How many different words of all documents fall into each cell, which no word of that cell exceeds."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            words, n = documents_with(batch.column("text").to_pylist())
-            np.add.at(held, cells_of(words), n)
-        blocks = [part.tobytes() for part in held.astype(np.int32).reshape(BLOCKS, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(CELLS // BLOCKS, np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.int32)
-        return pa.table({"block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    parts = map_batches(docs.select("text"), count, "block int, counts binary", TEXTS).groupBy("block").applyInArrow(add, "block int, counts binary")
-    found = np.zeros((BLOCKS, CELLS // BLOCKS), np.int64)
-    for row in parts.collect():
-        found[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return found.ravel()
+def add_up(counts: list[pa.Table]) -> pa.Table:
+    total = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"word": total.column("word"), "n": total.column("n_sum")}).combine_chunks()
 
 
 def known_words(docs: DataFrame) -> list[tuple[str, int]]:
     """The commonest words, ``TOPIC_VOCABULARY`` at most, with the number of documents that hold each.
 
-    They are all words from some count on. Few cells reach that count, so that
-    only their words are counted one by one.
+    A task joins the words of each part to one string, so that few rows are dealt.
     """
-    cells = count_cells(docs)
-    first_left_out = np.partition(cells, -TOPIC_VOCABULARY - 1)[-TOPIC_VOCABULARY - 1]
-    # A word that a single document holds leads to no neighbour.
-    least = max(int(first_left_out) + 1, 2)
-    full = shared_value(docs, cells >= least)
+    parts = 32 + docs.count() // PART_DOCS
+
+    def dealt(counts: list[pa.Table]) -> pa.RecordBatch:
+        total = add_up(counts)
+        words = total.column("word").combine_chunks()
+        part = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % parts
+        order = np.argsort(part, kind="stable")
+        borders = np.searchsorted(part[order], np.arange(parts + 1))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), words.take(pa.array(order))), " ")
+        n = total.column("n").to_numpy()[order]
+        numbers = pa.array([n[a:b].astype("<i4").tobytes() for a, b in zip(borders, borders[1:])], pa.binary())
+        found = pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), joined, numbers], ["part", "words", "counts"])
+        return found.filter(pa.array(np.diff(borders) > 0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached, seen = full.value, Counter()
+        held, size = [], 0
         for batch in batches:
-            words, n = documents_with(batch.column("text").to_pylist())
-            common = np.flatnonzero(reached[cells_of(words)] & (n > 0))
-            for word, more in zip(map(words.__getitem__, common.tolist()), n[common].tolist()):
-                seen[word] += more
-            if len(seen) > PENDING_WORDS:
-                yield word_counts(seen)
-                seen = Counter()
-        yield word_counts(seen)
-
-    counted = map_batches(docs.select("text"), count, "word string, n long", TEXTS).groupBy("word").agg(F.sum("n").alias("n"))
-    # Several words of one cell may be common.
-    found = counted.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(TOPIC_VOCABULARY)
+            held.append(documents_with(batch.column("text").to_pylist()))
+            size += held[-1].num_rows
+            if size > PENDING_WORDS:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    def add(table: pa.Table) -> pa.Table:
+        counts = [
+            pa.table({"word": pc.split_pattern(pa.array([words.as_py()]), " ").flatten(), "n": np.frombuffer(n.as_buffer(), "<i4").astype(np.int64)})
+            for words, n in zip(table.column("words"), table.column("counts"))
+        ]
+        # A word that a single document holds leads to no neighbour.
+        total = add_up(counts).filter(pc.field("n") > 1)
+        if total.num_rows > TOPIC_VOCABULARY:
+            total = total.take(pc.select_k_unstable(total, TOPIC_VOCABULARY, [("n", "descending"), ("word", "ascending")]))
+        return total
+
+    counted = map_batches(docs.select("text"), count, "part int, words string, counts binary", TEXTS)
+    found = cut_lineage(counted.groupBy("part").applyInArrow(add, "word string, n long"))
+    # Only words of the magnitudes that fill the list reach the driver.
+    magnitude, least, held = F.floor(F.log2("n") * 8), 0, 0
+    for level, words in sorted((tuple(r) for r in found.groupBy(magnitude).count().collect()), reverse=True):
+        least, held = level, held + words
+        if held >= TOPIC_VOCABULARY:
+            break
+    found = found.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(TOPIC_VOCABULARY)
     return [(r["word"], r["n"]) for r in found.collect()]
 
 
-def telling_words(texts: list[str | None], rank: dict[str, int], idf: np.ndarray) -> np.ndarray:
+def telling_words(split: pa.ListArray, known: pa.Array, idf: np.ndarray) -> np.ndarray:
     """For each text the ranks, from 1 and ascending, of its ``TOPIC_WORDS`` most telling words, then zeros."""
-    words, text, word = word_places(texts)
-    ranks = np.fromiter((rank.get(w, -1) for w in words), np.int64, len(words))[word]
-    pairs, times = np.unique((text << 16 | ranks)[ranks >= 0], return_counts=True)
-    text, ranks = pairs >> 16, pairs & 0xFFFF
-    order = np.lexsort((-idf[ranks] * times / (times + K1), text))
+    words, text, word = word_places(split)
+    ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()[word]
+    some = ranks >= 0
+    pairs, times = np.unique(text[some].astype(np.uint32) << 16 | ranks[some].astype(np.uint32), return_counts=True)
+    text, ranks = (pairs >> 16).astype(np.int64), pairs & 0xFFFF
+    score = idf[ranks] * times / (times + K1)
+    # Only words that reach a text's last place are put in order.
+    borders = np.searchsorted(text, np.arange(len(split) + 1)).tolist()
+    least = [np.partition(score[a:b], -TOPIC_WORDS)[-TOPIC_WORDS] if b - a > TOPIC_WORDS else 0 for a, b in zip(borders, borders[1:])]
+    high = score >= np.array(least)[text]
+    text, ranks, score = text[high], ranks[high], score[high]
+    order = np.lexsort((-score, text))
     text, ranks = text[order], ranks[order]
     turn = np.arange(len(text)) - np.searchsorted(text, text)
     most = turn < TOPIC_WORDS
-    found = np.full((len(texts), TOPIC_WORDS), 1 << 16)
+    found = np.full((len(split), TOPIC_WORDS), 1 << 16)
     found[text[most], turn[most]] = ranks[most] + 1
     found.sort(axis=1)
     return np.where(found < 1 << 16, found, 0)
@@ -316,30 +343,51 @@ def shard_borders(places: DataFrame, rows: int, shards: int) -> np.ndarray:
     return np.array(sorted(bytes(r["place"]) for r in ordered.mapInArrow(pick, "place binary").collect()), PLACE)
 
 
-def by_topic(docs: DataFrame, rows: int, shards: int) -> DataFrame:
-    """``doc_id, text`` in ``shards`` partitions of equal size, documents with the same telling words together."""
-    known = shared_value(docs, known_words(docs))
+def by_topic(docs: DataFrame, rows: int, shards: int, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id, ids`` in ``shards`` partitions of equal size, documents with the same telling words together.
+
+    ``ids`` are as wide as ``id_kind`` says. Texts are encoded where they are
+    placed, so that they are split into words once for both.
+    """
+    with open(tokenizer or word_tokenizer(), encoding="utf-8") as file:
+        text = file.read()
+    spec, kind = shared_value(docs, text), id_kind(text)
+    known = shared_value(docs, known_words(docs) if shards > 1 else [])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = {word: i for i, (word, _) in enumerate(known.value)}
+        encoder = worker_memo(spec.value)
+        listed = pa.array([word for word, _ in known.value], pa.string())
         idf = np.log1p(rows / np.array([n for _, n in known.value] or [1], float))
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            topics = telling_words(batch.column("text").to_pylist(), rank, idf).astype(">u2")
-            # A random end parts the many documents of one topic.
-            places = [topic.tobytes() + rng.bytes(8) for topic in topics]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(places, pa.binary())], ["doc_id", "text", "place"])
-
-    placed = map_batches(docs.select("doc_id", "text"), place, "doc_id long, text string, place binary", TEXTS)
+            ids, places = [], []
+            for texts in text_groups([t or "" for t in batch.column("text").to_pylist()]):
+                lower = [t.lower() for t in texts]
+                split = split_words(lower)
+                ids += [np.frombuffer(x, "<u4").astype(kind).tobytes() for x in encoder.encode_split(texts, lower, split)]
+                # A random end parts the many documents of one topic.
+                places += [topic.tobytes() + rng.bytes(8) for topic in telling_words(split, listed, idf).astype(">u2")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(places, pa.binary())], ["doc_id", "ids", "place"])
+
+    placed = map_batches(docs.select("doc_id", "text"), place, "doc_id long, ids binary, place binary", TEXTS)
+    if shards == 1:
+        return placed.select("doc_id", "ids").repartition(1)
     # Stored, since the places are put in order before the rows are dealt.
-    placed = store(placed, run_dir(docs.sparkSession, "packing"))
+    placed = store(placed, run_dir(docs.sparkSession, "packing"), compression="zstd")
     borders = shared_value(docs, shard_borders(placed.select("place"), rows, shards))
 
     @F.arrow_udf("int")
     def shard(places: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(borders.value, np.array(places.to_pylist(), PLACE), "right"), pa.int32())
 
-    return placed.repartitionById(shards, shard("place")).select("doc_id", "text")
+    return placed.repartitionById(shards, shard("place")).select("doc_id", "ids")
+
+
+def id_kind(spec: str) -> str:
+    """The narrowest little-endian integers that hold every id of a vocabulary."""
+    spec_ = json.loads(spec)
+    most = max([*spec_["model"]["vocab"].values(), *(t["id"] for t in spec_["added_tokens"])])
+    return "<u2" if most < 1 << 16 else "<u4"
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, shard_docs: int = 1000) -> DataFrame:
@@ -353,18 +401,16 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, s
     ``shard_docs`` documents, so a task's memory does not grow with the table.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        spec = shared_value(docs, file.read())
+        kind = id_kind(file.read())
     rows = docs.count()
     shards = -(-rows // shard_docs) or 1
 
     def pack_shard(table: pa.Table, shard: int) -> pa.Table:
-        words = worker_memo(spec.value)
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        end = np.array([end_id], "<u4").tobytes()
-        ids = [x + end for x in words.encode([t or "" for t in table.column("text").to_pylist()])]
-        arrays = [np.frombuffer(x, "<u4") for x in ids]
-        small = [a.astype(np.uint16) if not len(a) or a.max() < 1 << 16 else a for a in arrays]
-        pieces = list(fill([len(a) for a in arrays], Neighbours(small).scores, window))
+        table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        end = np.array([end_id], kind if end_id < 1 << 16 else "<u4")
+        arrays = [np.append(np.frombuffer(x, kind), end) for x in table.column("ids").to_pylist()]
+        ids = [a.astype("<u4").tobytes() for a in arrays]
+        pieces = list(fill([len(a) for a in arrays], Neighbours(arrays).scores, window))
         doc_ids = table.column("doc_id").to_pylist()
         rows = [
             (doc_ids[d], start, n, ids[d][4 * start : 4 * (start + n)], len(arrays[d]), (shard << 32) + seq, offset)
@@ -379,8 +425,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, s
         if held:
             yield from pack_shard(pa.Table.from_batches(held), TaskContext.get().partitionId()).to_batches()
 
-    dealt = by_topic(docs, rows, shards) if shards > 1 else docs.select("doc_id", "text").repartition(1)
-    return dealt.mapInArrow(pack_partition, SCHEMA)
+    return by_topic(docs, rows, shards, tokenizer).mapInArrow(pack_partition, SCHEMA)
 
 
 _memo: dict[int, WordIds] = {}

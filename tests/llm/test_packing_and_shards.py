@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geofeed.llm.packing import WordIds, by_topic, known_words, pack
+from geofeed.llm.packing import WordIds, by_topic, id_kind, known_words, pack
 from geofeed.llm.sharding import difference, shard_documents
 
 
@@ -82,6 +82,18 @@ def test_topics_are_cut_into_shards_of_equal_size(make_docs):
     assert sorted(held) == [1500] * 13 + [1501] * 7
 
 
+def test_texts_are_encoded_where_they_are_placed(make_docs, tokenizer):
+    # Texts made up for the test: marks, case, normal forms and special tokens beside plain words.
+    words = ["Stone,", "river", "don't", "ΟΔΟΣ", "J\u030cO", "É", "<|endoftext|>", "a\x1cb", "12ab"]
+    texts = [" ".join(words[i % 9 : i % 9 + 1 + i % 4]) for i in range(90)]
+    library = Tokenizer.from_file(tokenizer)
+    found = by_topic(make_docs([*enumerate(texts), (90, None)]), 91, 4, tokenizer).collect()
+    kind = id_kind(library.to_str())
+    assert kind == "<u2" and len(found) == 91
+    for r in found:
+        assert np.frombuffer(r["ids"], kind).tolist() == library.encode([*texts, ""][r["doc_id"]], add_special_tokens=False).ids
+
+
 def test_shards_balance_bytes_and_keep_copies_together(make_docs, odd_rows):
     rows = shard_documents(make_docs([r for r in odd_rows if r[0] != 34]), shards=3).collect()
     assert len(rows) == len(odd_rows) - 1
