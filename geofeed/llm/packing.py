@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
 from unicodedata import is_normalized, normalize
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +34,20 @@ QUERY_TERMS = 24
 TOPIC_WORDS, TOPIC_VOCABULARY = 8, (1 << 16) - 1
 #: Words that a task counts before it passes its counts on, and documents for each further part that adds counts up.
 PENDING_WORDS, PART_DOCS = 3_000_000, 10_000
+#: Shards that a task packs one after the other, since starting a task takes much of the time that packing one does.
+TASK_SHARDS = 4
 #: Texts that are split into words at once.
-TEXTS = 1000
+TEXTS = 2000
 #: A document's place in the order: its most telling words and eight random bytes.
 PLACE = f"S{2 * TOPIC_WORDS + 8}"
 #: Distinct words whose ids a worker remembers between groups of texts, and characters of such a group.
-MEMO_WORDS, GROUP_CHARS = 900_000, 4_000_000
+MEMO_WORDS, GROUP_CHARS = 900_000, 8_000_000
+#: New words that are encoded at once.
+TOGETHER = 500
 #: Punctuation that the vocabulary splits from the letters before it.
 MARKS = string.punctuation
+#: Whether a byte is an ASCII letter or digit, which no token joins to a mark behind it.
+PLAIN = np.array([chr(byte).isalnum() and byte < 128 for byte in range(256)])
 #: Special tokens, and separators that only Python splits at: texts that bypass the memo.
 UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -85,18 +91,20 @@ class WordIds:
             if not letters.isascii() and "Σ" not in letters:
                 letters = normalize("NFC", letters).lower()
             if len(word) <= 200 and "Σ" not in letters and (letters.isalpha() or not letters):
-                joined.append((word, letters, marks))
-                parts.update(part for part in (letters, marks) if part not in words)
+                if letters not in words:
+                    parts.add(letters)
+                if marks not in words:
+                    parts.add(marks)
+                if marks or letters != word:
+                    joined.append((word, letters, marks))
             else:
                 words[word] = self.exact(word)
         listed = list(parts)
-        for i in range(0, len(listed), 5000):
-            some = listed[i : i + 5000]
+        for i in range(0, len(listed), TOGETHER):
+            some = listed[i : i + TOGETHER]
             ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            data, at = ids.tobytes(), 0
-            for part, end in zip(some, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-                words[part] = data[at:end]
-                at = end
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            words.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
         for word, letters, marks in joined:
             words[word] = words[letters] + words[marks]
 
@@ -107,36 +115,41 @@ class WordIds:
     def encode_group(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, put together from those of the group's distinct words."""
         unusual = [any(sign in text for sign in UNUSUAL) for text in texts]
-        found = self.encode_words(split_words(["" if u else lower_words(t) for t, u in zip(texts, unusual)]))
+        found = self.encode_words(*distinct_words(["" if u else lower_words(t) for t, u in zip(texts, unusual)]))
         return [self.exact(t) if u else ids for t, u, ids in zip(texts, unusual, found)]
 
-    def encode_split(self, texts: list[str], lower: list[str], split: pa.ListArray) -> list[bytes]:
-        """Ids of each text, whose words in lower case are ``split`` already."""
-        found = self.encode_words(split)
-        other = [i for i, t in enumerate(texts) if any(sign in t for sign in UNUSUAL) or not t.isascii() and lower_words(t) != lower[i]]
+    def encode_split(self, texts: list[str], lower: list[str], split: tuple[pa.StringArray, pa.Array, np.ndarray]) -> list[bytes]:
+        """Ids of each text, whose ``distinct_words`` in lower case are ``split`` already."""
+        found = self.encode_words(*split)
+        other = [i for i, (t, low) in enumerate(zip(texts, lower)) if any(sign in t for sign in UNUSUAL) or not (t.isascii() or composed(t, low))]
         for i, ids in zip(other, self.encode_group([texts[i] for i in other]) if other else []):
             found[i] = ids
         return found
 
-    def encode_words(self, split: pa.ListArray) -> list[bytes]:
-        """Ids of each list of words."""
+    def encode_words(self, words: pa.StringArray, word: pa.Array, borders: np.ndarray) -> list[bytes]:
+        """Ids of each text, given as ``distinct_words`` does."""
         if len(self.words) > MEMO_WORDS:
             # Common words tend to come first.
             self.words = dict(islice(self.words.items(), MEMO_WORDS // 2))
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.words.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        self.learn([words[i] for i in new])
-        for i in new:
-            found[i] = self.words[words[i]]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        word = coded.indices.to_numpy()
-        # Where each word's ids begin among those of the distinct words, and among those of the texts.
-        source, ends = np.cumsum(sizes) - sizes, np.append(0, np.cumsum(sizes[word]))
-        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(source[word] - ends[:-1], sizes[word])].tobytes()
-        borders = (4 * ends[split.offsets.to_numpy()]).tolist()
-        return [ids[a:b] for a, b in zip(borders, borders[1:])]
+        halves = cut_marks(words).dictionary_encode()
+        parts = halves.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.words.get, parts))
+        if None in found:
+            new = [i for i, ids in enumerate(found) if ids is None]
+            self.learn([parts[i] for i in new])
+            for i in new:
+                found[i] = self.words[parts[i]]
+        # The ids of a word's two halves follow each other, as do those of a text's words.
+        ends, ids = joined_ids(pa.array(found, pa.large_binary()).take(halves.indices))
+        ends, ids = joined_ids(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends[::2].copy()), ids]).take(word))
+        ids, ends = ids.to_pybytes(), ends[borders].tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def joined_ids(ids: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each value begins and the last one ends, and the bytes of all."""
+    _, ends, data = ids.buffers()
+    return np.frombuffer(ends, np.int64, len(ids) + 1), data or pa.py_buffer(b"")
 
 
 def text_groups(texts: list[str]) -> Iterator[list[str]]:
@@ -149,14 +162,36 @@ def text_groups(texts: list[str]) -> Iterator[list[str]]:
             first, chars = i, 0
 
 
-def split_words(texts: list[str]) -> pa.ListArray:
-    return pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+def distinct_words(texts: list[str]) -> tuple[pa.StringArray, pa.Array, np.ndarray]:
+    """Distinct words of some texts, which of them each occurrence is, and the occurrences at which texts begin and end."""
+    split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, words.indices, split.offsets.to_numpy()
+
+
+def cut_marks(words: pa.StringArray) -> pa.StringArray:
+    """Two strings for each word: the marks behind its last letter or digit, if that is an ASCII one, are the second."""
+    if not len(words):
+        return words
+    _, borders, data = words.buffers()
+    borders = np.frombuffer(borders, np.int32, len(words) + 1)
+    cut = borders[:-1] + pc.binary_length(pc.utf8_rtrim(words, MARKS)).to_numpy()
+    # The zero stands before the first word.
+    last = np.append(np.frombuffer(data or b"", np.uint8), 0)[cut - 1]
+    cut = np.where(PLAIN[last], cut, borders[1:])
+    halves = np.append(np.column_stack([borders[:-1], cut]), borders[-1]).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(halves), data)
+
+
+def composed(text: str, lower: str) -> bool:
+    """Whether the tokenizer, too, turns a text into ``lower``."""
+    return "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
 
 
 def lower_words(text: str) -> str:
     """The text in lower case, but for words beyond ASCII whose normal form has to be found one by one."""
     lower = text.lower()
-    if text.isascii() or ("Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)):
+    if text.isascii() or composed(text, lower):
         return lower
     return " ".join([w.lower() if w.isascii() else w for w in text.split()])
 
@@ -222,26 +257,18 @@ def fill(sizes: list[int], scores, window: int) -> Iterator[tuple[int, int, int,
             ranked = scores(doc) * unused
 
 
-def word_places(split: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words of some texts without marks around them, and the text and word of each occurrence."""
-    raw = split.flatten().dictionary_encode()
-    bare = pc.utf8_trim(raw.dictionary, MARKS).dictionary_encode()
-    word = bare.indices.to_numpy()[raw.indices.to_numpy()]
-    text = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
-    empty = pc.index(bare.dictionary, "").as_py()
-    if empty >= 0:
-        some = word != empty
-        text, word = text[some], word[some]
-    return bare.dictionary, text, word
-
-
 def documents_with(texts: list[str | None]) -> pa.Table:
-    """Each distinct ``word`` of some texts in lower case and in how many, ``n``, of them it is."""
-    words, text, word = word_places(split_words([(text or "").lower() for text in texts]))
-    held = np.sort(text * len(words) + word)
-    held = held[np.diff(held, prepend=-1) > 0]
-    n = np.bincount(held % max(len(words), 1), minlength=len(words))
-    return pa.table({"word": words, "n": n}).filter(pa.array(n > 0))
+    """Each distinct ``word`` of some texts in lower case, without marks around it, and in how many, ``n``, of them it is."""
+    words, word, borders = distinct_words([(text or "").lower() for text in texts])
+    bare = pc.utf8_trim(words, MARKS).dictionary_encode()
+    bits = len(texts).bit_length()
+    kind = np.uint32 if len(words) < 1 << 32 - bits else np.int64
+    text = np.repeat(np.arange(len(texts), dtype=kind), np.diff(borders))
+    held = (bare.indices.to_numpy().astype(kind) << kind(bits))[word.to_numpy()] | text
+    held.sort()
+    first = np.append(True, held[1:] != held[:-1])[: len(held)]
+    n = np.bincount(held[first] >> kind(bits), minlength=len(bare.dictionary))
+    return pa.table({"word": bare.dictionary, "n": n}).filter(pc.field("word") != "")
 
 
 def add_up(counts: list[pa.Table]) -> pa.Table:
@@ -259,7 +286,7 @@ def known_words(docs: DataFrame) -> list[tuple[str, int]]:
     def dealt(counts: list[pa.Table]) -> pa.RecordBatch:
         total = add_up(counts)
         words = total.column("word").combine_chunks()
-        part = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % parts
+        part = np.fromiter(map(crc32, words.cast(pa.binary()).to_pylist()), np.int64, len(words)) % parts
         order = np.argsort(part, kind="stable")
         borders = np.searchsorted(part[order], np.arange(parts + 1))
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), words.take(pa.array(order))), " ")
@@ -302,16 +329,18 @@ def known_words(docs: DataFrame) -> list[tuple[str, int]]:
     return [(r["word"], r["n"]) for r in found.collect()]
 
 
-def telling_words(split: pa.ListArray, known: pa.Array, idf: np.ndarray) -> np.ndarray:
+def telling_words(split: tuple[pa.StringArray, pa.Array, np.ndarray], known: pa.Array, idf: np.ndarray) -> np.ndarray:
     """For each text the ranks, from 1 and ascending, of its ``TOPIC_WORDS`` most telling words, then zeros."""
-    words, text, word = word_places(split)
-    ranks = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()[word]
+    words, word, borders = split
+    texts = len(borders) - 1
+    ranks = pc.index_in(pc.utf8_trim(words, MARKS), value_set=known).fill_null(-1).to_numpy()[word.to_numpy()]
+    text = np.repeat(np.arange(texts), np.diff(borders))
     some = ranks >= 0
     pairs, times = np.unique(text[some].astype(np.uint32) << 16 | ranks[some].astype(np.uint32), return_counts=True)
     text, ranks = (pairs >> 16).astype(np.int64), pairs & 0xFFFF
     score = idf[ranks] * times / (times + K1)
     # Only words that reach a text's last place are put in order.
-    borders = np.searchsorted(text, np.arange(len(split) + 1)).tolist()
+    borders = np.searchsorted(text, np.arange(texts + 1)).tolist()
     least = [np.partition(score[a:b], -TOPIC_WORDS)[-TOPIC_WORDS] if b - a > TOPIC_WORDS else 0 for a, b in zip(borders, borders[1:])]
     high = score >= np.array(least)[text]
     text, ranks, score = text[high], ranks[high], score[high]
@@ -319,7 +348,7 @@ def telling_words(split: pa.ListArray, known: pa.Array, idf: np.ndarray) -> np.n
     text, ranks = text[order], ranks[order]
     turn = np.arange(len(text)) - np.searchsorted(text, text)
     most = turn < TOPIC_WORDS
-    found = np.full((len(split), TOPIC_WORDS), 1 << 16)
+    found = np.full((texts, TOPIC_WORDS), 1 << 16)
     found[text[most], turn[most]] = ranks[most] + 1
     found.sort(axis=1)
     return np.where(found < 1 << 16, found, 0)
@@ -363,7 +392,7 @@ def by_topic(docs: DataFrame, rows: int, shards: int, tokenizer: str | None = No
             ids, places = [], []
             for texts in text_groups([t or "" for t in batch.column("text").to_pylist()]):
                 lower = [t.lower() for t in texts]
-                split = split_words(lower)
+                split = distinct_words(lower)
                 ids += [np.frombuffer(x, "<u4").astype(kind).tobytes() for x in encoder.encode_split(texts, lower, split)]
                 # A random end parts the many documents of one topic.
                 places += [topic.tobytes() + rng.bytes(8) for topic in telling_words(split, listed, idf).astype(">u2")]
@@ -373,7 +402,7 @@ def by_topic(docs: DataFrame, rows: int, shards: int, tokenizer: str | None = No
     if shards == 1:
         return placed.select("doc_id", "ids").repartition(1)
     # Stored, since the places are put in order before the rows are dealt.
-    placed = store(placed, run_dir(docs.sparkSession, "packing"), compression="zstd")
+    placed = store(placed, run_dir(docs.sparkSession, "packing"), compression="snappy")
     borders = shared_value(docs, shard_borders(placed.select("place"), rows, shards))
 
     @F.arrow_udf("int")
@@ -420,12 +449,21 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, s
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            yield from pack_shard(pa.Table.from_batches(held), TaskContext.get().partitionId()).to_batches()
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task gets its shards one behind the other; a batch may hold rows of two.
+        runs = (run for batch in batches for run in shard_runs(batch))
+        for shard, held in groupby(runs, lambda run: run.column("shard")[0].as_py()):
+            yield from pack_shard(pa.Table.from_batches(held), shard).to_batches()
+
+    dealt = by_topic(docs, rows, shards, tokenizer).withColumn("shard", F.spark_partition_id())
+    return dealt.coalesce(-(-shards // TASK_SHARDS)).mapInArrow(pack_shards, SCHEMA)
+
 
-    return by_topic(docs, rows, shards, tokenizer).mapInArrow(pack_partition, SCHEMA)
+def shard_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of each shard in a batch, whose shards are not mixed."""
+    shard = batch.column("shard").to_numpy()
+    borders = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+    return (batch.slice(a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
 
 
 _memo: dict[int, WordIds] = {}

@@ -46,6 +46,29 @@ def test_words_have_the_ids_of_the_library(tokenizer):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_word_is_learned_once_whatever_marks_follow_it(tokenizer):
+    # Texts made up for the test; marks behind other signs than plain letters and digits may belong to one token with them.
+    texts = ["Stone, stone. STONE!", "stone...", "\u2026, \u00e9, \x00; 7)", "", ","]
+    library = Tokenizer.from_file(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    assert encoder.encode(["", " "]) == [b"", b""]
+    encoder.encode(texts[:2])
+    assert set(encoder.words) == {"", "stone", ",", ".", "!", "..."}
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_task_packs_several_shards(make_docs, tokenizer):
+    # Invented texts.
+    docs = make_docs([(i, f"stone w{i % 97} river") for i in range(400)])
+    pieces = pack(docs, tokenizer, window=64, shard_docs=20)
+    assert pieces.rdd.getNumPartitions() == 5
+    held = defaultdict(set)
+    for r in pieces.collect():
+        held[r["sequence_id"] >> 32].add(r["doc_id"])
+    assert [len(held[shard]) for shard in range(20)] == [20] * 20 and len(held) == 20
+
+
 def test_neighbours_share_a_window(make_docs, tokenizer):
     topics = ["apples pears cherries orchard", "engines pistons gearbox diesel"]
     docs = make_docs([(i, " ".join([topics[i % 2]] * 15)) for i in range(16)])
